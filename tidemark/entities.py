@@ -26,6 +26,11 @@ class EntitySpec:
     def key(self) -> str:
         return self.columns[0][0]
 
+    @property
+    def surrogate_key(self) -> str:
+        """Dimension surrogate key column, e.g. ``category_key``."""
+        return self.key.replace("_id", "_key")
+
     @property
     def column_names(self) -> list[str]:
         return [c for c, _ in self.columns]
