@@ -22,24 +22,37 @@ INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 OBJ, TXT, OK = "_obj", "_txt", "_ok"
 
 
-def with_parsed_line(df: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``_ok``, ``_obj`` and ``_txt`` for the text column ``line``."""
-    wrapped = F.expr(f"try_parse_json(concat('[', `{line}`, ']'))")
-    arr = F.expr("try_variant_get(_wrapped, '$', 'array<variant>')")
-    obj = F.expr("try_variant_get(_wrapped, '$[0]', 'map<string,variant>')")
-    return (df.withColumn("_wrapped", wrapped)
-              .withColumn(OK, F.coalesce((F.size(arr) == 1) & obj.isNotNull(), F.lit(False)))
-              .withColumn(OBJ, F.when(F.col(OK), obj))
-              .withColumn(TXT, F.when(F.col(OK), F.from_json(F.col(line), "map<string,string>")))
-              .drop("_wrapped"))
+def with_parsed_line(df: DataFrame, line: str = "line", kinds: bool = True) -> DataFrame:
+    """Add ``_ok``, ``_txt`` and (with ``kinds``) ``_obj`` for the text column ``line``.
+
+    Parse results come out of ``Generate`` nodes (``inline`` of a one-element
+    array).  Catalyst cannot push a filter below a generator's output, so a
+    later filter on a parsed field never inlines a parse into itself: every
+    line is parsed exactly once, wherever the filters end up.
+
+    Validity needs no map conversion: the wrapped array parses (no repeated
+    keys, no trailing text), has no second element, and ``from_json`` read an
+    object from the line.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(line), F.lit("]")))
+    parsed = df.select("*", F.inline(F.array(F.struct(
+        wrapped.alias("_wrapped"),
+        F.from_json(F.col(line), "map<string,string>").alias("_txt0")))))
+    ok = (F.col("_wrapped").isNotNull() & F.col("_txt0").isNotNull()
+          & F.try_variant_get(F.col("_wrapped"), "$[1]", "variant").isNull())
+    parsed = parsed.withColumn(OK, ok).withColumn(TXT, F.when(F.col(OK), F.col("_txt0")))
+    if kinds:
+        obj = F.try_variant_get(F.col("_wrapped"), "$[0]", "map<string,variant>")
+        parsed = parsed.select("*", F.inline(F.array(F.struct(
+            F.when(F.col(OK), obj).alias(OBJ)))))
+    return parsed.drop("_wrapped", "_txt0")
 
 
 def is_well_formed(line: Column) -> Column:
     """True when ``line`` is one JSON object without repeated keys."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
-    arr = F.try_variant_get(wrapped, "$", "array<variant>")
-    obj = F.try_variant_get(wrapped, "$[0]", "map<string,variant>")
-    return F.coalesce((F.size(arr) == 1) & obj.isNotNull(), F.lit(False))
+    return (wrapped.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+            & F.from_json(line, "map<string,string>").isNotNull())
 
 
 def _kind_ok_sql(var_sql: str, type_name: str) -> str:

@@ -54,7 +54,7 @@ def parse_pos_lines(lines: DataFrame) -> DataFrame:
     Corrupt lines keep their text in ``_rescued_data`` with every field NULL.
     ``txn_date`` and ``txn_hour`` come from the ``date=`` / ``hour=`` folders.
     """
-    parsed = jf.with_parsed_line(lines)
+    parsed = jf.with_parsed_line(lines, kinds=False)
     ok = F.col(jf.OK)
     fields = [F.when(ok, jf.text_field(f)).alias(f) for f in POS_FIELDS if f != "new_column"]
     return parsed.select(
@@ -71,7 +71,7 @@ def parse_pos_lines(lines: DataFrame) -> DataFrame:
 
 def parse_store_lines(lines: DataFrame, fields: tuple[str, ...] = STORE_FIELDS) -> DataFrame:
     """Store master lines as text columns; corrupt lines go to ``_rescued_data``."""
-    parsed = jf.with_parsed_line(lines)
+    parsed = jf.with_parsed_line(lines, kinds=False)
     ok = F.col(jf.OK)
     return parsed.select(
         "file_path", "file_ts", "line_no",

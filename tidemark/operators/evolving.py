@@ -20,8 +20,8 @@ def discover_fields(lines: DataFrame, known: list[str], limit: int = MAX_NEW_FIE
     Only the distinct names reach the driver; more than ``limit`` new names is
     refused rather than widening a table without bound.
     """
-    parsed = jf.with_parsed_line(lines).where(F.col(jf.OK))
-    names = (parsed.select(F.explode(jf.field_names()).alias("k"))
+    parsed = jf.with_parsed_line(lines, kinds=False).where(F.col(jf.OK))
+    names = (parsed.select(F.explode(F.map_keys(F.col(jf.TXT))).alias("k"))
              .where(~F.col("k").isin(*known)).distinct().orderBy("k").limit(limit + 1).collect())
     found = [r.k for r in names]
     if len(found) > limit:
@@ -31,7 +31,7 @@ def discover_fields(lines: DataFrame, known: list[str], limit: int = MAX_NEW_FIE
 
 def project_all_text(lines: DataFrame, fields: list[str]) -> DataFrame:
     """Every field as text; corrupt lines keep their text in ``_corrupt_record``."""
-    parsed = jf.with_parsed_line(lines)
+    parsed = jf.with_parsed_line(lines, kinds=False)
     ok = F.col(jf.OK)
     return parsed.select("file_path", "file_ts", "line_no",
                          *[F.when(ok, jf.text_field(f)).alias(f) for f in fields],
@@ -40,8 +40,8 @@ def project_all_text(lines: DataFrame, fields: list[str]) -> DataFrame:
 
 def unknown_fields_per_file(lines: DataFrame, allowed: list[str]) -> DataFrame:
     """Per landing file: sorted distinct field names outside ``allowed``."""
-    parsed = jf.with_parsed_line(lines)
-    unknown = F.filter(F.coalesce(jf.field_names(), F.array().cast("array<string>")),
+    parsed = jf.with_parsed_line(lines, kinds=False)
+    unknown = F.filter(F.coalesce(F.map_keys(F.col(jf.TXT)), F.array().cast("array<string>")),
                        lambda k: ~k.isin(*allowed))
     per_line = parsed.select("file_path", "file_ts", unknown.alias("_u"))
     return per_line.groupBy("file_path", "file_ts").agg(

@@ -71,8 +71,8 @@ def store_field_names(lines: DataFrame, first: tuple[str, ...] = ("store_id", "c
 
     Only the distinct names reach the driver, at most ``limit`` of them.
     """
-    parsed = jf.with_parsed_line(lines).where(F.col(jf.OK))
-    names = (parsed.select(F.explode(jf.field_names()).alias("k")).distinct()
+    parsed = jf.with_parsed_line(lines, kinds=False).where(F.col(jf.OK))
+    names = (parsed.select(F.explode(F.map_keys(F.col(jf.TXT))).alias("k")).distinct()
              .orderBy("k").limit(limit + 1).collect())
     found = [r.k for r in names]
     if len(found) > limit:

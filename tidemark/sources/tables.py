@@ -19,11 +19,26 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer input splits than cores.
+
+    A small table stored as one Parquet row group is scanned by one task, which
+    would then also do all the per-line JSON work.  Large inputs already have
+    many splits and are returned unchanged, so no shuffle is added at scale.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Batch scan of one table."""
-    return spark.read.parquet(table_path(root, name))
+    """Batch scan of one table (spread over the cores when it is tiny)."""
+    return spread(spark.read.parquet(table_path(root, name)))
 
 
 def read_feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
     """Lines of one entity change feed (``feed`` column pushed to the scan)."""
-    return read_table(spark, root, "entity_changes").where(F.col("feed") == F.lit(feed))
+    scan = spark.read.parquet(table_path(root, "entity_changes")).where(F.col("feed") == F.lit(feed))
+    return spread(scan)
