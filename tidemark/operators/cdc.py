@@ -45,6 +45,9 @@ def fold_changes(events: DataFrame, spec: EntitySpec) -> DataFrame:
     UNKNOWN_OP, UNKNOWN_KEY, KEY_EXISTS, NO_CHANGE) and ``_state``: a struct of
     the business columns, ``op``, ``is_deleted`` and ``record_hash`` after the
     event, NULL while the key is absent.
+
+    Rows with ``_stored = true`` are stored state rows (see
+    :func:`stored_as_events`): they seed their key ahead of every event.
     """
     key = spec.key
     by_key = Window.partitionBy(key)
@@ -52,15 +55,19 @@ def fold_changes(events: DataFrame, spec: EntitySpec) -> DataFrame:
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
+    if "_stored" not in events.columns:
+        events = events.withColumn("_stored", F.lit(False))
     op = F.col("op")
+    stored = F.col("_stored")
     ordv = order_struct()
-    seed = F.min(F.when(op == "INSERT", ordv)).over(by_key)
+    seed = F.min(F.when((op == "INSERT") | stored, ordv)).over(by_key)
     e = events.withColumn("_ord", ordv).withColumn("_seed", seed)
     after_seed = F.col("_seed").isNotNull() & (F.col("_ord") >= F.col("_seed"))
     is_seed = F.col("_seed").isNotNull() & (F.col("_ord") == F.col("_seed"))
     non_delete = is_seed | (after_seed & (op == "UPDATE"))
     prev_hash = F.last(F.when(non_delete, F.col("record_hash")), ignorenulls=True).over(before)
-    action = (F.when(~op.isin(*VALID_OPS) | op.isNull(), F.lit("UNKNOWN_OP"))
+    action = (F.when(stored, F.lit("STORED"))
+              .when(~op.isin(*VALID_OPS) | op.isNull(), F.lit("UNKNOWN_OP"))
               .when(~after_seed, F.lit("UNKNOWN_KEY"))
               .when(is_seed, F.lit("INSERTED"))
               .when(op == "INSERT", F.lit("KEY_EXISTS"))
@@ -68,9 +75,9 @@ def fold_changes(events: DataFrame, spec: EntitySpec) -> DataFrame:
               .when(F.col("record_hash") == prev_hash, F.lit("NO_CHANGE"))
               .otherwise(F.lit("UPDATED")))
     e = e.withColumn("action", action)
-    effective = F.col("action").isin(*APPLIED)
+    effective = F.col("action").isin(*APPLIED, "STORED")
     values = F.struct(*[F.col(c) for c in spec.column_names], F.col("record_hash"))
-    last_values = F.last(F.when(effective & (F.col("action") != "DELETED"), values),
+    last_values = F.last(F.when(F.col("action").isin("INSERTED", "UPDATED", "STORED"), values),
                          ignorenulls=True).over(upto)
     last_op = F.last(F.when(effective, op), ignorenulls=True).over(upto)
     e = e.withColumn("_vals", last_values).withColumn("_last_op", last_op)
@@ -83,14 +90,32 @@ def fold_changes(events: DataFrame, spec: EntitySpec) -> DataFrame:
     return e.withColumn("_state", state).drop("_vals", "_last_op", "_seed")
 
 
+def stored_as_events(state: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Stored state rows shaped as seed events that sort before any change."""
+    return state.select(
+        *spec.column_names, "op", "record_hash",
+        F.lit(-1).alias("_phase"), F.lit("1970-01-01 00:00:00").cast("timestamp").alias("_ts"),
+        F.lit("").alias("_path"), F.lit(0).alias("_line"),
+        F.lit(None).cast("string").alias("file_path"),
+        F.lit(None).cast("timestamp").alias("file_ts"), F.lit(None).cast("int").alias("line_no"),
+        F.lit(True).alias("_stored"),
+        F.col("created_ts").alias("_created"), F.col("updated_ts").alias("_updated"))
+
+
 def final_state(folded: DataFrame, spec: EntitySpec) -> DataFrame:
     """One row per stored key: the state after its last event.
 
     A ``max_by`` aggregate (map-side combined), not a second window.
     """
+    if "_created" not in folded.columns:
+        folded = folded.withColumn("_created", F.lit(None).cast("timestamp")) \
+                       .withColumn("_updated", F.lit(None).cast("timestamp"))
     last = F.max_by(F.col("_state"), F.col("_ord")).alias("_s")
-    created = F.min(F.when(F.col("action") == "INSERTED", F.col("_event_ts"))).alias("created_ts")
-    updated = F.max(F.when(F.col("action").isin(*APPLIED), F.col("_event_ts"))).alias("updated_ts")
+    t = F.col("_event_ts")
+    created = F.coalesce(F.min("_created"),
+                         F.min(F.when(F.col("action") == "INSERTED", t))).alias("created_ts")
+    updated = F.greatest(F.max("_updated"),
+                         F.max(F.when(F.col("action").isin(*APPLIED), t))).alias("updated_ts")
     agg = (folded.withColumn("_event_ts", event_time())
                  .groupBy(spec.key).agg(last, created, updated))
     return agg.where(F.col("_s").isNotNull()).select(
@@ -98,6 +123,26 @@ def final_state(folded: DataFrame, spec: EntitySpec) -> DataFrame:
         "created_ts", "updated_ts")
 
 
+def apply_to_state(state: DataFrame, events: DataFrame, spec: EntitySpec) -> DataFrame:
+    """New state after applying ``events`` to a stored ``state``.
+
+    Only keys the events touch are folded; the rest of the state passes
+    through unchanged (an anti join), so a small batch costs a scan of the
+    state plus a fold of its own keys.
+    """
+    touched = events.select(spec.key).distinct()
+    seeds = stored_as_events(state.join(touched, spec.key, "left_semi"), spec)
+    ev = events.select(*[c for c in seeds.columns if c in events.columns])
+    for c in seeds.columns:
+        if c not in ev.columns:
+            ev = ev.withColumn(c, F.lit(None).cast(seeds.schema[c].dataType))
+    ev = ev.withColumn("_stored", F.lit(False))
+    folded = fold_changes(seeds.unionByName(ev.select(*seeds.columns)), spec)
+    changed = final_state(folded, spec)
+    untouched = state.join(touched, spec.key, "left_anti")
+    return untouched.unionByName(changed.select(*state.columns))
+
+
 def event_time(initial_load_time: str = "2025-12-31 00:00:00") -> Column:
     """When an event took effect: its file time, or the initial load time."""
     return F.coalesce(F.col("file_ts"), F.lit(initial_load_time).cast("timestamp"))

@@ -42,3 +42,20 @@ def read_feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
     """Lines of one entity change feed (``feed`` column pushed to the scan)."""
     scan = spark.read.parquet(table_path(root, "entity_changes")).where(F.col("feed") == F.lit(feed))
     return spread(scan)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def stream_table(spark: SparkSession, root: str, name: str, schema: str,
+                 max_files_per_trigger: int = 1) -> DataFrame:
+    """A table as a file stream: its folder, or its single file within ``root``."""
+    path = table_path(root, name)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
