@@ -62,10 +62,22 @@ def shared_dir(spark: SparkSession) -> str:
     return current
 
 
+def local_path(path: str) -> str:
+    """A ``file:`` URI as a plain path (for Python code writing files in tasks)."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    if "://" in path:
+        raise ValueError(f"{path} is not a mounted path; Python tasks cannot write to it")
+    return path
+
+
 def new_run_dir(spark: SparkSession, name: str, base: str | None = None) -> str:
     """A fresh, uniquely named folder for one run of job ``name``."""
     root = base or shared_dir(spark)
     path = f"{root.rstrip('/')}/tidemark/{name}-{uuid.uuid4().hex[:12]}"
     if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+        path = local_path(path)
+        os.makedirs(path, exist_ok=True)
     return path
