@@ -68,29 +68,38 @@ def _spark_type(df: DataFrame, column: str):
     return df.schema[column].dataType
 
 
-def validate(events: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Add diagnostics; ``error_category`` is NULL for valid events.
+def rule_failure(spec: EntitySpec, extra_required: tuple[str, ...] = ()) -> tuple[Column, Column]:
+    """``(failed_column, failed_rule)`` of the first failing rule; NULL when all pass.
 
     A row whose op is exactly ``DELETE`` only needs its key; any other row
     needs every required column and non-negative amounts.  NULL rule results
-    count as failures.  ``failed_column`` names the first failing rule.
+    count as failures.
     """
     is_delete = F.col("op").eqNullSafe("DELETE")
     checks: list[tuple[Column, str, str]] = []
-    for c in spec.required:
+    for c in list(spec.required) + [c for c in extra_required if c not in spec.required]:
         checks.append((F.col(c).isNull(), c, f"{c} IS NOT NULL"))
     for c in spec.non_negative:
         checks.append((F.coalesce(F.col(c) < 0, F.lit(False)), c, f"{c} >= 0"))
     key_null = F.col(spec.key).isNull()
-    rule_col = F.when(is_delete, F.when(key_null, F.lit(spec.key)))
-    rule_text = F.when(is_delete, F.when(key_null, F.lit(f"{spec.key} IS NOT NULL")))
     first_col = F.lit(None).cast("string")
     first_rule = F.lit(None).cast("string")
     for cond, c, r in reversed(checks):
         first_col = F.when(cond, F.lit(c)).otherwise(first_col)
         first_rule = F.when(cond, F.lit(r)).otherwise(first_rule)
-    failed_column = F.coalesce(rule_col, F.when(~is_delete, first_col))
-    failed_rule = F.coalesce(rule_text, F.when(~is_delete, first_rule))
+    failed_column = F.when(is_delete, F.when(key_null, F.lit(spec.key))).otherwise(first_col)
+    failed_rule = F.when(is_delete, F.when(key_null, F.lit(f"{spec.key} IS NOT NULL"))) \
+        .otherwise(first_rule)
+    return failed_column, failed_rule
+
+
+def validate(events: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Add diagnostics; ``error_category`` is NULL for valid events.
+
+    Corrupt lines come first, then drifted lines (rescued fields), then rule
+    failures; ``failed_column`` names the first failing rule.
+    """
+    failed_column, failed_rule = rule_failure(spec)
     corrupt = F.col("_corrupt_record").isNotNull()
     drift = F.col("_rescued_data").isNotNull()
 
