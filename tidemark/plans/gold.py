@@ -209,3 +209,21 @@ def monthly_revenue_by_state(spark: SparkSession, root: str) -> DataFrame:
     agg = j.groupBy("year", "month", "customer_state").agg(
         F.sum("orders").alias("orders"), F.sum("revenue").cast("decimal(20,2)").alias("revenue"))
     return agg.withColumn("avg_order", (F.col("revenue") / F.col("orders")).cast("double"))
+
+
+# DuckDB statement of the calendar (DuckDB numbers Sunday 0, so one is added).
+CALENDAR_SQL = r"""
+WITH dates AS (
+  SELECT TRY_CAST(substr(order_date, 1, 10) AS DATE) AS d FROM src_orders
+  WHERE regexp_matches(order_date, '^\d{4}-\d{2}-\d{2}')
+), bounds AS (
+  SELECT least(DATE '2012-01-01', coalesce(min(d), DATE '2012-01-01')) AS lo,
+         greatest(DATE '2027-12-31', coalesce(max(d), DATE '2027-12-31')) AS hi FROM dates
+)
+SELECT CAST(strftime(g.d, '%Y%m%d') AS INTEGER) AS date_key, CAST(g.d AS DATE) AS full_date,
+       year(g.d) AS year, quarter(g.d) AS quarter, month(g.d) AS month,
+       monthname(g.d) AS month_name, weekofyear(g.d) AS week_of_year,
+       day(g.d) AS day_of_month, dayofweek(g.d) + 1 AS day_of_week, dayname(g.d) AS day_name,
+       dayofweek(g.d) IN (0, 6) AS is_weekend
+FROM bounds, generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY) AS g(d)
+"""
