@@ -1,6 +1,6 @@
 """Change-data-capture apply: hash-guarded upserts with soft deletes.
 
-The reference behaviour is a sequential fold over each key's events:
+The behaviour is a sequential fold over each key's events in arrival order:
 
 =========  =========================  =======================================
 state      event                      result
@@ -17,12 +17,22 @@ any        other op                   ignored (UNKNOWN_OP)
 It needs no loop.  A key becomes present at its first INSERT (the *seed*) and
 never becomes absent again, so everything before the seed is UNKNOWN_KEY and
 every later INSERT is KEY_EXISTS.  An UPDATE after the seed is ignored exactly
-when its hash equals the hash of the previous non-delete event (the seed or an
-UPDATE): an ignored UPDATE already carries the stored hash, so "previous
-non-delete event" and "stored hash" agree.  The state after any event is then
-the last effective non-delete event's values plus whether the last effective
-event was a DELETE.  These are running ``last(..., ignorenulls)`` windows over
-the key's events in arrival order: one shuffle by key, no Python.
+when its hash equals the hash of the previous non-delete event - the seed or
+an UPDATE - because an ignored UPDATE already carries the stored hash.  Since
+UPDATEs before the seed also come before it, "previous non-delete event" is
+the later of (the seed, the last UPDATE so far).  So every event's action
+follows from two prefix summaries of the events before it:
+
+* ``S1`` - the minimum ``(order, hash)`` over INSERT (and stored) events: the seed;
+* ``S2`` - the maximum ``(order, hash)`` over UPDATE events: the last update.
+
+Both are associative, so they are computed in two levels and no task ever
+holds all events of one key: a window per (key, chunk) over contiguous runs
+of events (one landing file, or a slice of a large one), a per-key window
+over the chunk summaries (one row per chunk), and an equi-join that carries
+each chunk's prefix back to its events.  The state after an event is again a
+pair of prefix maxima (last effective values, last effective op), computed
+the same way; the final state needs only aggregates.
 """
 
 from __future__ import annotations
@@ -36,58 +46,117 @@ from tidemark.operators.change_log import ORDER_COLS, order_struct
 VALID_OPS = ("INSERT", "UPDATE", "DELETE")
 APPLIED = ("INSERTED", "UPDATED", "DELETED")
 STATE_COLS = ("op", "is_deleted", "record_hash")
+CHUNK_LINES = 10000          # events of one file per chunk, at most
+SEED_PREFIX = 2              # initial-load chunks: first hex digits of the hash
 
 
-def fold_changes(events: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Annotate each change-log event with ``action`` and the key's state after it.
+def chunk_of(chunk_lines: int = CHUNK_LINES) -> Column:
+    """Contiguous runs of a key's events in arrival order.
+
+    Change lines of one file form one chunk (sliced every ``chunk_lines``
+    lines); initial-load rows, ordered by hash, are sliced by hash prefix.
+    The chunk struct orders the chunks as the events are ordered.
+    """
+    line_slice = F.floor(F.col("_line") / F.lit(chunk_lines)).cast("long")
+    hash_slice = F.when(F.col("_phase") <= 0, F.substring("record_hash", 1, SEED_PREFIX)) \
+        .otherwise(F.lit(""))
+    return F.struct(F.col("_phase").alias("p"), F.col("_ts").alias("t"),
+                    F.col("_path").alias("f"), line_slice.alias("l"), hash_slice.alias("h"))
+
 
-    Adds ``action`` (INSERTED, UPDATED, DELETED, or a rejection reason
-    UNKNOWN_OP, UNKNOWN_KEY, KEY_EXISTS, NO_CHANGE) and ``_state``: a struct of
-    the business columns, ``op``, ``is_deleted`` and ``record_hash`` after the
-    event, NULL while the key is absent.
+def _two_level(df: DataFrame, key: str, specs: dict[str, tuple[str, Column, bool]]
+               ) -> DataFrame:
+    """Prefix min/max per key in arrival order without a per-key task.
 
+    ``specs`` maps an output column to ``(kind, value, inclusive)``: ``kind`` is
+    ``min`` or ``max``, ``value`` a comparable expression (NULL is skipped),
+    ``inclusive`` whether the current event counts.  ``df`` needs ``_chunk``
+    and ``_ord``.
+    """
+    local_w = Window.partitionBy(key, "_chunk").orderBy("_ord")
+    out = df
+    for name, (kind, value, inclusive) in specs.items():
+        frame = local_w.rowsBetween(Window.unboundedPreceding,
+                                    Window.currentRow if inclusive else -1)
+        agg = F.min if kind == "min" else F.max
+        out = out.withColumn(f"_v_{name}", value).withColumn(
+            f"_l_{name}", agg(f"_v_{name}").over(frame))
+    summary = out.groupBy(key, "_chunk").agg(*[
+        (F.min if k == "min" else F.max)(f"_v_{n}").alias(f"_c_{n}")
+        for n, (k, _, _) in specs.items()])
+    carry_w = Window.partitionBy(key).orderBy("_chunk").rowsBetween(
+        Window.unboundedPreceding, -1)
+    carry = summary.select(key, "_chunk", *[
+        (F.min if k == "min" else F.max)(f"_c_{n}").over(carry_w).alias(f"_p_{n}")
+        for n, (k, _, _) in specs.items()])
+    joined = out.join(carry, [key, "_chunk"], "left")
+    for name, (kind, _, _) in specs.items():
+        pick = F.least if kind == "min" else F.greatest
+        joined = joined.withColumn(name, pick(f"_l_{name}", f"_p_{name}")).drop(
+            f"_v_{name}", f"_l_{name}", f"_p_{name}")
+    return joined
+
+
+def annotate_actions(events: DataFrame, spec: EntitySpec,
+                     chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """Add ``action``: INSERTED, UPDATED, DELETED, STORED or a rejection reason.
+
+    Rejection reasons are UNKNOWN_OP, UNKNOWN_KEY, KEY_EXISTS and NO_CHANGE.
     Rows with ``_stored = true`` are stored state rows (see
-    :func:`stored_as_events`): they seed their key ahead of every event.
+    :func:`stored_as_events`); they seed their key ahead of every event.
     """
-    key = spec.key
-    by_key = Window.partitionBy(key)
-    ordered = Window.partitionBy(key).orderBy(*[F.col(c) for c in ORDER_COLS])
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
     if "_stored" not in events.columns:
         events = events.withColumn("_stored", F.lit(False))
-    op = F.col("op")
-    stored = F.col("_stored")
-    ordv = order_struct()
-    seed = F.min(F.when((op == "INSERT") | stored, ordv)).over(by_key)
-    e = events.withColumn("_ord", ordv).withColumn("_seed", seed)
-    after_seed = F.col("_seed").isNotNull() & (F.col("_ord") >= F.col("_seed"))
-    is_seed = F.col("_seed").isNotNull() & (F.col("_ord") == F.col("_seed"))
-    non_delete = is_seed | (after_seed & (op == "UPDATE"))
-    prev_hash = F.last(F.when(non_delete, F.col("record_hash")), ignorenulls=True).over(before)
+    op, stored = F.col("op"), F.col("_stored")
+    e = events.withColumn("_ord", order_struct()).withColumn("_chunk", chunk_of(chunk_lines))
+    pair = F.struct(F.col("_ord").alias("o"), F.col("record_hash").alias("h"))
+    e = _two_level(e, spec.key, {
+        "_seed": ("min", F.when((op == "INSERT") | stored, pair), False),
+        "_upd": ("max", F.when(op == "UPDATE", pair), False),
+    })
+    seed_before = F.col("_seed").isNotNull()
+    prev_hash = F.when(F.col("_upd").isNotNull() & (F.col("_upd.o") > F.col("_seed.o")),
+                       F.col("_upd.h")).otherwise(F.col("_seed.h"))
     action = (F.when(stored, F.lit("STORED"))
               .when(~op.isin(*VALID_OPS) | op.isNull(), F.lit("UNKNOWN_OP"))
-              .when(~after_seed, F.lit("UNKNOWN_KEY"))
-              .when(is_seed, F.lit("INSERTED"))
-              .when(op == "INSERT", F.lit("KEY_EXISTS"))
+              .when(op == "INSERT", F.when(seed_before, F.lit("KEY_EXISTS"))
+                    .otherwise(F.lit("INSERTED")))
+              .when(~seed_before, F.lit("UNKNOWN_KEY"))
               .when(op == "DELETE", F.lit("DELETED"))
               .when(F.col("record_hash") == prev_hash, F.lit("NO_CHANGE"))
               .otherwise(F.lit("UPDATED")))
-    e = e.withColumn("action", action)
+    return e.withColumn("action", action).drop("_seed", "_upd")
+
+
+def _values(spec: EntitySpec) -> Column:
+    return F.struct(*[F.col(c) for c in spec.column_names], F.col("record_hash"))
+
+
+def _state_from(vals: str, last: str, spec: EntitySpec) -> Column:
+    return F.when(F.col(vals).isNotNull(), F.struct(
+        *[F.col(f"{vals}.v.{c}").alias(c) for c in spec.column_names],
+        F.col(f"{last}.op").alias("op"),
+        (F.col(f"{last}.op") == "DELETE").alias("is_deleted"),
+        F.col(f"{vals}.v.record_hash").alias("record_hash")))
+
+
+def fold_changes(events: DataFrame, spec: EntitySpec,
+                 chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """Annotate each change-log event with ``action`` and the key's state after it.
+
+    ``_state`` is a struct of the business columns, ``op``, ``is_deleted`` and
+    ``record_hash`` after the event, NULL while the key is absent.
+    """
+    e = annotate_actions(events, spec, chunk_lines)
+    keeps_values = F.col("action").isin("INSERTED", "UPDATED", "STORED")
     effective = F.col("action").isin(*APPLIED, "STORED")
-    values = F.struct(*[F.col(c) for c in spec.column_names], F.col("record_hash"))
-    last_values = F.last(F.when(F.col("action").isin("INSERTED", "UPDATED", "STORED"), values),
-                         ignorenulls=True).over(upto)
-    last_op = F.last(F.when(effective, op), ignorenulls=True).over(upto)
-    e = e.withColumn("_vals", last_values).withColumn("_last_op", last_op)
-    state = F.when(F.col("_vals").isNotNull(), F.struct(
-        *[F.col(f"_vals.{c}").alias(c) for c in spec.column_names],
-        F.col("_last_op").alias("op"),
-        (F.col("_last_op") == "DELETE").alias("is_deleted"),
-        F.col("_vals.record_hash").alias("record_hash"),
-    ))
-    return e.withColumn("_state", state).drop("_vals", "_last_op", "_seed")
+    e = _two_level(e, spec.key, {
+        "_vals": ("max", F.when(keeps_values, F.struct(F.col("_ord").alias("o"),
+                                                       _values(spec).alias("v"))), True),
+        "_last": ("max", F.when(effective, F.struct(F.col("_ord").alias("o"),
+                                                    F.col("op").alias("op"))), True),
+    })
+    return e.withColumn("_state", _state_from("_vals", "_last", spec)).drop("_vals", "_last")
 
 
 def stored_as_events(state: DataFrame, spec: EntitySpec) -> DataFrame:
@@ -102,25 +171,31 @@ def stored_as_events(state: DataFrame, spec: EntitySpec) -> DataFrame:
         F.col("created_ts").alias("_created"), F.col("updated_ts").alias("_updated"))
 
 
-def final_state(folded: DataFrame, spec: EntitySpec) -> DataFrame:
+def final_state(annotated: DataFrame, spec: EntitySpec) -> DataFrame:
     """One row per stored key: the state after its last event.
 
-    A ``max_by`` aggregate (map-side combined), not a second window.
+    Plain aggregates over the annotated events (map-side combined): the last
+    effective values and the last effective op per key.
     """
-    if "_created" not in folded.columns:
-        folded = folded.withColumn("_created", F.lit(None).cast("timestamp")) \
-                       .withColumn("_updated", F.lit(None).cast("timestamp"))
-    last = F.max_by(F.col("_state"), F.col("_ord")).alias("_s")
+    if "_created" not in annotated.columns:
+        annotated = annotated.withColumn("_created", F.lit(None).cast("timestamp")) \
+                             .withColumn("_updated", F.lit(None).cast("timestamp"))
+    action = F.col("action")
+    vals = F.max(F.when(action.isin("INSERTED", "UPDATED", "STORED"),
+                        F.struct(F.col("_ord").alias("o"), _values(spec).alias("v")))).alias("_vals")
+    last = F.max(F.when(action.isin(*APPLIED, "STORED"),
+                        F.struct(F.col("_ord").alias("o"), F.col("op").alias("op")))).alias("_last")
     t = F.col("_event_ts")
     created = F.coalesce(F.min("_created"),
-                         F.min(F.when(F.col("action") == "INSERTED", t))).alias("created_ts")
+                         F.min(F.when(action == "INSERTED", t))).alias("created_ts")
     updated = F.greatest(F.max("_updated"),
-                         F.max(F.when(F.col("action").isin(*APPLIED), t))).alias("updated_ts")
-    agg = (folded.withColumn("_event_ts", event_time())
-                 .groupBy(spec.key).agg(last, created, updated))
-    return agg.where(F.col("_s").isNotNull()).select(
-        *[F.col(f"_s.{c}").alias(c) for c in spec.column_names + list(STATE_COLS)],
-        "created_ts", "updated_ts")
+                         F.max(F.when(action.isin(*APPLIED), t))).alias("updated_ts")
+    agg = (annotated.withColumn("_event_ts", event_time())
+                    .groupBy(spec.key).agg(vals, last, created, updated))
+    st = _state_from("_vals", "_last", spec)
+    return agg.where(F.col("_vals").isNotNull()).select(st.alias("_s"), "created_ts", "updated_ts") \
+        .select(*[F.col(f"_s.{c}").alias(c) for c in spec.column_names + list(STATE_COLS)],
+                "created_ts", "updated_ts")
 
 
 def apply_to_state(state: DataFrame, events: DataFrame, spec: EntitySpec) -> DataFrame:
@@ -137,8 +212,8 @@ def apply_to_state(state: DataFrame, events: DataFrame, spec: EntitySpec) -> Dat
         if c not in ev.columns:
             ev = ev.withColumn(c, F.lit(None).cast(seeds.schema[c].dataType))
     ev = ev.withColumn("_stored", F.lit(False))
-    folded = fold_changes(seeds.unionByName(ev.select(*seeds.columns)), spec)
-    changed = final_state(folded, spec)
+    annotated = annotate_actions(seeds.unionByName(ev.select(*seeds.columns)), spec)
+    changed = final_state(annotated, spec)
     untouched = state.join(touched, spec.key, "left_anti")
     return untouched.unionByName(changed.select(*state.columns))
 
@@ -150,7 +225,7 @@ def event_time(initial_load_time: str = "2025-12-31 00:00:00") -> Column:
 
 def apply_changes(events: DataFrame, spec: EntitySpec) -> DataFrame:
     """Current state of an entity from its change-log events."""
-    return final_state(fold_changes(events, spec), spec)
+    return final_state(annotate_actions(events, spec), spec)
 
 
 def rejected_events(folded: DataFrame, spec: EntitySpec) -> DataFrame:

@@ -156,8 +156,8 @@ def rejected_changes(spark: SparkSession, root: str) -> DataFrame:
     """Every change event the current-state upsert ignores, with the reason."""
     parts = []
     for spec in ENTITIES.values():
-        folded = cdc.fold_changes(change_log(spark, root, spec), spec)
-        parts.append(cdc.rejected_events(folded, spec))
+        annotated = cdc.annotate_actions(change_log(spark, root, spec), spec)
+        parts.append(cdc.rejected_events(annotated, spec))
     return reduce(DataFrame.unionByName, parts).drop("payload")
 
 
