@@ -1,39 +1,60 @@
 """Surrogate keys: dense, gap-free and reproducible, without a single-task window.
 
-A global ``row_number()`` sorts everything in one task.  Instead the rows are
-range-partitioned on the ordering columns and sorted within each partition; a
-row's key is ``start + (rows in earlier partitions) + (position in its
-partition)``.  The per-partition counts are a table with one row per partition,
-so the prefix sum over it and its broadcast are bounded by the partition count,
-not by the data.  The result equals ``row_number() OVER (ORDER BY cols)``.
+A global ``row_number()`` sorts everything in one task.  Instead rows are put
+in ordered buckets by comparing their ordering key with boundaries taken from
+a bounded sample, numbered within each bucket, and shifted by the number of
+rows in earlier buckets.  The bucket of a row is a pure function of the row,
+so every branch of the plan agrees on it however tasks are laid out; the
+boundary sample and the per-bucket counts are both bounded by the bucket
+count, not by the data.  The result equals ``row_number() OVER (ORDER BY
+cols)`` offset by ``start``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
+SAMPLE_PER_BUCKET = 20
+
+
+def _literal(row, df: DataFrame, cols: list[str]) -> Column:
+    return F.struct(*[F.lit(row[c]).cast(df.schema[c].dataType).alias(c) for c in cols])
 
 
 def dense_keys(df: DataFrame, order_cols: list[str], key_col: str, start: int = 1,
-               partitions: int | None = None) -> DataFrame:
+               buckets: int | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ascending order of ``order_cols``.
 
-    ``order_cols`` must identify a row; ties would be numbered in an
-    unspecified order.
+    ``order_cols`` must identify a row (no ties); NULLs sort first.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
-                .withColumn("_mid", F.monotonically_increasing_id()))
-    ranged = ranged.select("*", F.shiftright("_mid", LOCAL_BITS).alias("_pid"),
-                           F.col("_mid").bitwiseAND((1 << LOCAL_BITS) - 1).alias("_pos"))
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: the running total is over at most ``n`` rows.
-    offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")
-                                                      .rowsBetween(Window.unboundedPreceding, -1)))
-                            .alias("_off"))
-    out = ranged.join(F.broadcast(offsets), "_pid")
-    return out.withColumn(key_col, (F.lit(start) + F.coalesce("_off", F.lit(0)) + F.col("_pos"))
-                          .cast("bigint")).drop("_mid", "_pid", "_pos", "_off")
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key = F.struct(*[F.col(c) for c in order_cols])
+    total = df.count()
+    bounds: list = []
+    if total > 0 and n > 1:
+        fraction = min(1.0, SAMPLE_PER_BUCKET * n / total)
+        sample = (df.select(*order_cols).sample(fraction=fraction, seed=7)
+                  .orderBy(*order_cols).collect())
+        step = max(1, len(sample) // n)
+        picked = sample[step::step][: n - 1]
+        bounds = [r for i, r in enumerate(picked) if i == 0 or tuple(r) != tuple(picked[i - 1])]
+    if bounds:
+        bucket = reduce(lambda a, b: a + b,
+                        [F.when(key >= _literal(b, df, order_cols), 1).otherwise(0)
+                         for b in bounds])
+    else:
+        bucket = F.lit(0)
+    tagged = df.withColumn("_bucket", bucket.cast("int"))
+    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per bucket: the running total is over at most ``n`` rows.
+    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("_off"))
+    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_cols))
+    out = tagged.withColumn("_pos", within).join(F.broadcast(offsets), "_bucket")
+    return out.withColumn(key_col, (F.lit(start - 1) + F.col("_off") + F.col("_pos"))
+                          .cast("bigint")).drop("_bucket", "_pos", "_off")

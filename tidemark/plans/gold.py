@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tidemark.operators import cdc, facts, scd2
 from tidemark.operators.calendar import date_dimension as calendar_dimension
 from tidemark.operators.keys import dense_keys
 from tidemark.plans.silver import change_log, live_state
+from tidemark.session import new_run_dir
 from tidemark.sources.tables import read_table
 
 EXISTING_CUSTOMER_KEY = 1000
@@ -74,49 +77,98 @@ def number_customer_versions(spark: SparkSession, root: str,
 
 
 class Star:
-    """The star schema of one landing root, built lazily and shared by reports."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+    """The star schema of one landing root, shared by the facts and reports.
+
+    The independent components - live order and item states, the four type-2
+    dimensions and the calendar - are built concurrently (one Spark job each,
+    submitted from a thread pool) and each is written once as Parquet to a
+    fresh folder under the session's shared checkpoint folder, then read back.
+    Later plans start from those files: they are small, a lost executor
+    cannot force a recomputation from the landing tables, and Catalyst sees
+    the real size of every dimension when it decides on broadcast joins.
+    """
+
+    COMPONENTS = ("live_orders", "live_order_items", "customers", "products", "categories",
+                  "departments", "calendar")
+
+    def __init__(self, spark: SparkSession, root: str, materialize: bool = True,
+                 workers: int = len(COMPONENTS)):
+        self.spark, self.root, self.materialize, self.workers = spark, root, materialize, workers
         self._cache: dict[str, DataFrame] = {}
-
-    def _get(self, name: str, build) -> DataFrame:
+        self._dir: str | None = None
+
+    def _builder(self, name: str):
+        builders = {
+            "live_orders": lambda: live_state(self.spark, self.root, "orders"),
+            "live_order_items": lambda: live_state(self.spark, self.root, "order_items"),
+            "customers": lambda: dim_customers_history(self.spark, self.root),
+            "products": lambda: dim_products_history(self.spark, self.root),
+            "categories": lambda: dim_categories_history(self.spark, self.root),
+            "departments": lambda: dim_departments_history(self.spark, self.root),
+            "calendar": lambda: date_dimension(self.spark, self.root),
+        }
+        return builders[name]
+
+    def _store(self, name: str, df: DataFrame) -> DataFrame:
+        if not self.materialize:
+            return df
+        if self._dir is None:
+            self._dir = new_run_dir(self.spark, "star")
+        path = f"{self._dir}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def build(self) -> "Star":
+        """Build every missing component, concurrently."""
+        todo = [n for n in self.COMPONENTS if n not in self._cache]
+        if self.materialize and self._dir is None:
+            self._dir = new_run_dir(self.spark, "star")
+        with ThreadPoolExecutor(max_workers=max(1, min(self.workers, len(todo) or 1))) as pool:
+            done = dict(zip(todo, pool.map(lambda n: self._store(n, self._builder(n)()), todo)))
+        self._cache.update(done)
+        return self
+
+    def _get(self, name: str, build=None) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = build()
+            if name in self.COMPONENTS:
+                self.build()
+            else:
+                self._cache[name] = self._store(name, build())
         return self._cache[name]
 
+    def live(self, entity: str) -> DataFrame:
+        return self._get(f"live_{entity}")
+
     @property
     def calendar(self) -> DataFrame:
-        return self._get("calendar", lambda: date_dimension(self.spark, self.root))
+        return self._get("calendar")
 
     @property
     def customers(self) -> DataFrame:
-        return self._get("customers", lambda: dim_customers_history(self.spark, self.root))
+        return self._get("customers")
 
     @property
     def products(self) -> DataFrame:
-        return self._get("products", lambda: dim_products_history(self.spark, self.root))
+        return self._get("products")
 
     @property
     def categories(self) -> DataFrame:
-        return self._get("categories", lambda: dim_categories_history(self.spark, self.root))
+        return self._get("categories")
 
     @property
     def departments(self) -> DataFrame:
-        return self._get("departments", lambda: dim_departments_history(self.spark, self.root))
+        return self._get("departments")
 
     @property
     def item_facts(self) -> DataFrame:
         return self._get("item_facts", lambda: facts.fact_order_items(
-            live_state(self.spark, self.root, "order_items"),
-            live_state(self.spark, self.root, "orders"),
-            self.customers, self.products, self.categories, self.departments, self.calendar))
+            self.live("order_items"), self.live("orders"), self.customers, self.products,
+            self.categories, self.departments, self.calendar))
 
     @property
     def order_facts(self) -> DataFrame:
         return self._get("order_facts", lambda: facts.fact_orders(
-            live_state(self.spark, self.root, "orders"), self.customers, self.calendar,
-            self.item_facts))
+            self.live("orders"), self.customers, self.calendar, self.item_facts))
 
 
 def fact_order_items(spark: SparkSession, root: str) -> DataFrame:
