@@ -242,3 +242,23 @@ def scd2_history(log, spec):
                 versions.append(v)
                 current[k] = v
     return versions
+
+
+def history_from_log(log, spec):
+    """Versions straight from logged events (no hash guard): list of dicts."""
+    current, versions = {}, []
+    for e in log:
+        k, op = e[spec.key], e["op"]
+        t = INITIAL_TIME if e["phase"] == 0 else e["file_ts"]
+        if op not in ("INSERT", "UPDATE", "DELETE"):
+            continue
+        if op == "INSERT" and k in current:
+            continue
+        if op in ("UPDATE", "DELETE") and k in current:
+            current.pop(k)["effective_to"] = t
+        if op in ("INSERT", "UPDATE"):
+            v = dict({c: e[c] for c in spec.dimension_columns}, effective_from=t,
+                     effective_to=None, file_path=e["file_path"], line_no=e["line_no"])
+            versions.append(v)
+            current[k] = v
+    return versions

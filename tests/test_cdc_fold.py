@@ -107,3 +107,32 @@ def test_stored_state_seeds_later_batches(spark):
     for k, s in want.items():
         for c in cdc.state_columns(SPEC):
             assert got[k][c] == s[c], (k, c)
+
+
+@pytest.mark.parametrize("chunk_lines", [1, 10000])
+def test_history_from_log_with_hot_key(spark, chunk_lines):
+    log = _events(seed=5, keys=15, hot_events=400, files=30)
+    df = _frame(spark, log)
+    got = scd2.history_from_log(df, SPEC, chunk_lines=chunk_lines).collect()
+    want = po.history_from_log(log, SPEC)
+    key = lambda v: (v["department_id"], v["file_path"] or "", v["line_no"] or 0)
+    assert sorted(key(v) for v in got) == sorted(key(v) for v in want)
+    g = {key(v): v for v in got}
+    for v in want:
+        assert g[key(v)]["effective_to"] == v["effective_to"]
+        assert g[key(v)]["effective_from"] == v["effective_from"]
+        assert g[key(v)]["department_name"] == v["department_name"]
+
+
+def test_second_latest_with_hot_key(spark):
+    from tidemark.operators.profiling import second_latest
+    log = _events(seed=9, keys=10, hot_events=300, files=12)
+    df = _frame(spark, log)
+    got = {r.department_id: (r.file_path, r.line_no, r.record_hash)
+           for r in second_latest(df, "department_id").collect()}
+    per_key = {}
+    for r in log:
+        per_key.setdefault(r["department_id"], []).append(r)
+    want = {k: (rs[-2]["file_path"], rs[-2]["line_no"], rs[-2]["record_hash"])
+            for k, rs in per_key.items() if len(rs) >= 2}
+    assert got == want

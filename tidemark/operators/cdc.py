@@ -64,28 +64,35 @@ def chunk_of(chunk_lines: int = CHUNK_LINES) -> Column:
                     F.col("_path").alias("f"), line_slice.alias("l"), hash_slice.alias("h"))
 
 
-def _two_level(df: DataFrame, key: str, specs: dict[str, tuple[str, Column, bool]]
-               ) -> DataFrame:
-    """Prefix min/max per key in arrival order without a per-key task.
+def _two_level(df: DataFrame, key: str, specs: dict[str, tuple[str, Column, bool]],
+               backward: bool = False) -> DataFrame:
+    """Prefix (or, with ``backward``, suffix) min/max per key without a per-key task.
 
     ``specs`` maps an output column to ``(kind, value, inclusive)``: ``kind`` is
     ``min`` or ``max``, ``value`` a comparable expression (NULL is skipped),
     ``inclusive`` whether the current event counts.  ``df`` needs ``_chunk``
-    and ``_ord``.
+    and ``_ord``.  Level one runs per (key, chunk); level two runs per key over
+    one summary row per chunk; an equi-join on (key, chunk) carries the result
+    of earlier (or later) chunks back to the events.
     """
     local_w = Window.partitionBy(key, "_chunk").orderBy("_ord")
     out = df
     for name, (kind, value, inclusive) in specs.items():
-        frame = local_w.rowsBetween(Window.unboundedPreceding,
-                                    Window.currentRow if inclusive else -1)
+        if backward:
+            frame = local_w.rowsBetween(Window.currentRow if inclusive else 1,
+                                        Window.unboundedFollowing)
+        else:
+            frame = local_w.rowsBetween(Window.unboundedPreceding,
+                                        Window.currentRow if inclusive else -1)
         agg = F.min if kind == "min" else F.max
         out = out.withColumn(f"_v_{name}", value).withColumn(
             f"_l_{name}", agg(f"_v_{name}").over(frame))
     summary = out.groupBy(key, "_chunk").agg(*[
         (F.min if k == "min" else F.max)(f"_v_{n}").alias(f"_c_{n}")
         for n, (k, _, _) in specs.items()])
-    carry_w = Window.partitionBy(key).orderBy("_chunk").rowsBetween(
-        Window.unboundedPreceding, -1)
+    chunk_w = Window.partitionBy(key).orderBy("_chunk")
+    carry_w = (chunk_w.rowsBetween(1, Window.unboundedFollowing) if backward
+               else chunk_w.rowsBetween(Window.unboundedPreceding, -1))
     carry = summary.select(key, "_chunk", *[
         (F.min if k == "min" else F.max)(f"_c_{n}").over(carry_w).alias(f"_p_{n}")
         for n, (k, _, _) in specs.items()])
@@ -97,6 +104,13 @@ def _two_level(df: DataFrame, key: str, specs: dict[str, tuple[str, Column, bool
     return joined
 
 
+def two_level_scan(df: DataFrame, key: str, specs: dict[str, tuple[str, Column, bool]],
+                   backward: bool = False, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """Per-key prefix/suffix min or max over change-log events in arrival order."""
+    e = df.withColumn("_ord", order_struct()).withColumn("_chunk", chunk_of(chunk_lines))
+    return _two_level(e, key, specs, backward)
+
+
 def annotate_actions(events: DataFrame, spec: EntitySpec,
                      chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Add ``action``: INSERTED, UPDATED, DELETED, STORED or a rejection reason.

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.entities import EntitySpec
-from tidemark.operators.cdc import event_time, state_columns
-from tidemark.operators.change_log import INITIAL_LOAD_TIME, ORDER_COLS
+from tidemark.operators.cdc import CHUNK_LINES, event_time, state_columns, two_level_scan
+from tidemark.operators.change_log import INITIAL_LOAD_TIME, order_struct
 
 BATCH_COLS = ("_phase", "_batch_ts", "_batch_path")
 
@@ -54,31 +54,35 @@ def history_from_states(folded: DataFrame, spec: EntitySpec,
 
 
 def history_from_log(log: DataFrame, spec: EntitySpec,
-                     initial_time: str = INITIAL_LOAD_TIME) -> DataFrame:
+                     initial_time: str = INITIAL_LOAD_TIME,
+                     chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Versions straight from change-log events (no hash guard).
 
     INSERT opens a version unless one is current; UPDATE closes the current
     version, if any, and opens a new one; DELETE closes it.  A version is
     current before an event exactly when the key's previous valid event was an
-    INSERT or an UPDATE, so one ``lag`` decides openings and one forward
-    ``first(..., ignorenulls)`` finds each version's closing time.
+    INSERT or an UPDATE, and a version closes at the next UPDATE or DELETE.
+    Both are two-level scans (previous op: prefix maximum; closing time: suffix
+    minimum), so a key with a huge number of events is never one task.
     """
     key = spec.key
     op = F.col("op")
     valid = log.where(op.isin("INSERT", "UPDATE", "DELETE")).withColumn(
         "_t", event_time(initial_time))
-    w = Window.partitionBy(key).orderBy(*[F.col(c) for c in ORDER_COLS])
-    prev_op = F.lag(op).over(w)
-    closes_at = F.first(F.when(op.isin("UPDATE", "DELETE"), F.col("_t")), ignorenulls=True) \
-        .over(w.rowsBetween(1, Window.unboundedFollowing))
-    e = valid.select("*", prev_op.alias("_prev_op"), closes_at.alias("_to"))
-    current_before = F.coalesce(F.col("_prev_op").isin("INSERT", "UPDATE"), F.lit(False))
+    pair = F.struct(order_struct().alias("o"), op.alias("op"))
+    closing = F.when(op.isin("UPDATE", "DELETE"),
+                     F.struct(order_struct().alias("o"), F.col("_t").alias("t")))
+    e = two_level_scan(valid, key, {"_prev": ("max", pair, False)}, chunk_lines=chunk_lines)
+    e = e.drop("_ord", "_chunk")
+    e = two_level_scan(e, key, {"_next": ("min", closing, False)}, backward=True,
+                       chunk_lines=chunk_lines)
+    current_before = F.coalesce(F.col("_prev.op").isin("INSERT", "UPDATE"), F.lit(False))
     opens = (op == "UPDATE") | ((op == "INSERT") & ~current_before)
-    current = F.col("_to").isNull()
+    current = F.col("_next").isNull()
     return e.where(opens).select(
         "file_path", "line_no", *spec.dimension_columns,
         current.alias("is_active"), current.alias("is_current"),
-        F.col("_t").alias("effective_from"), F.col("_to").alias("effective_to"))
+        F.col("_t").alias("effective_from"), F.col("_next.t").alias("effective_to"))
 
 
 def latest_versions(dim: DataFrame, natural_key: str) -> DataFrame:
