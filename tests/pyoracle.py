@@ -262,3 +262,42 @@ def history_from_log(log, spec):
             versions.append(v)
             current[k] = v
     return versions
+
+
+def repair(src_rows, lines, spec):
+    """{(file_path, line_no): (error_category, status, key, record_hash)} for change lines."""
+    out, candidates = {}, []
+    for ln in sorted(lines, key=lambda x: (x["file_ts"], x["file_path"], x["line_no"])):
+        b = bronze_row(ln["line"], spec)
+        row = {c: cast(b[c], t) for c, t in spec.columns}
+        row["op"] = b["op"]
+        if b["_corrupt_record"] is not None:
+            category = "CORRUPT_RECORD"
+        elif b["_rescued_data"] is not None:
+            category = "SCHEMA_DRIFT"
+        elif fails(row, spec):
+            category = "RULE_VIOLATION"
+        else:
+            continue
+        pos = (ln["file_path"], ln["line_no"])
+        rescued = b["_rescued_data"]
+        if rescued is not None:
+            for c, t in spec.columns:
+                if row[c] is None and rescued.get(c) is not None:
+                    raw = json_text(rescued[c])
+                    if c in spec.repair_trim:
+                        raw = raw.strip()
+                    row[c] = cast(raw, t)
+            ok = not fails(row, spec) and all(row[c] is not None for c in spec.repair_required
+                                              if row["op"] != "DELETE")
+            if ok:
+                candidates.append((pos, row))
+        out[pos] = [category, "INVALID", row[spec.key], None]
+    seen = set()
+    for pos, row in candidates:
+        if row[spec.key] in seen:
+            continue
+        seen.add(row[spec.key])
+        out[pos][1] = "FIXED"
+        out[pos][3] = record_hash(row, spec.hash_columns)
+    return {k: tuple(v) for k, v in out.items()}
