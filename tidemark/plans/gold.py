@@ -279,3 +279,59 @@ SELECT CAST(strftime(g.d, '%Y%m%d') AS INTEGER) AS date_key, CAST(g.d AS DATE) A
        dayofweek(g.d) IN (0, 6) AS is_weekend
 FROM bounds, generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY) AS g(d)
 """
+
+
+# The reports stated as DuckDB SQL over the star tables (fact_orders,
+# fact_order_items, dim_customers, dim_products, dim_departments,
+# date_dimension), used to check the report logic given a built star.
+ORDER_REPORT_OVER_STAR_SQL = """
+SELECT f.order_id, d.full_date, c.customer_fname || ' ' || c.customer_lname AS customer_name,
+       f.order_status, f.total_items, f.total_order_amount
+FROM fact_orders f
+JOIN date_dimension d ON f.order_date_key = d.date_key
+JOIN dim_customers c ON f.customer_key = c.customer_key
+WHERE c.customer_fname LIKE 'Mar%'
+ORDER BY f.order_id LIMIT 10
+"""
+
+TOP_PRODUCTS_OVER_STAR_SQL = """
+WITH per_product AS (
+  SELECT p.product_id, p.product_name, sum(f.subtotal) AS revenue,
+         CAST(sum(f.quantity) AS BIGINT) AS units, count(DISTINCT f.order_id) AS orders
+  FROM fact_order_items f JOIN dim_products p ON f.product_key = p.product_key
+  GROUP BY p.product_id, p.product_name
+)
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, product_id) AS INTEGER) AS rank,
+       product_id, product_name, revenue, units, orders
+FROM per_product ORDER BY revenue DESC, product_id LIMIT 10
+"""
+
+CUSTOMER_SUMMARY_OVER_STAR_SQL = """
+SELECT c.customer_id, count(*) AS orders,
+       CAST(sum(f.total_order_amount) AS DECIMAL(20,2)) AS total_amount,
+       CAST(sum(f.total_items) AS BIGINT) AS total_items,
+       min(d.full_date) AS first_order, max(d.full_date) AS last_order
+FROM fact_orders f
+JOIN date_dimension d ON f.order_date_key = d.date_key
+JOIN dim_customers c ON f.customer_key = c.customer_key
+GROUP BY c.customer_id
+"""
+
+DAILY_DEPARTMENT_SALES_OVER_STAR_SQL = """
+SELECT d.full_date, p.department_id, p.department_name, count(*) AS items,
+       CAST(sum(f.quantity) AS BIGINT) AS units, sum(f.subtotal) AS revenue
+FROM fact_order_items f
+JOIN date_dimension d ON f.order_date_key = d.date_key
+JOIN dim_departments p ON f.department_key = p.department_key
+GROUP BY d.full_date, p.department_id, p.department_name
+"""
+
+MONTHLY_REVENUE_OVER_STAR_SQL = """
+SELECT d.year, d.month, c.customer_state, count(*) AS orders,
+       CAST(sum(f.total_order_amount) AS DECIMAL(20,2)) AS revenue,
+       CAST(sum(f.total_order_amount) AS DOUBLE) / count(*) AS avg_order
+FROM fact_orders f
+JOIN date_dimension d ON f.order_date_key = d.date_key
+JOIN dim_customers c ON f.customer_key = c.customer_key
+GROUP BY d.year, d.month, c.customer_state
+"""
