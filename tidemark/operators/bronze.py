@@ -93,13 +93,14 @@ def add_lineage(bronze: DataFrame, run_id: str, batch_id: int, source_system: st
     cols = business or [c for c in bronze.columns
                         if c not in ("file_path", "file_ts", "line_no", "_corrupt_record",
                                      "_rescued_data", "source_file_name")]
-    return bronze.select(
-        "*",
-        F.to_json(F.struct(*[F.col(c) for c in cols])).alias("raw_data"),
-        ts.cast("timestamp").alias("ingestion_ts"),
-        ts.cast("date").alias("ingestion_dt"),
-        F.lit(run_id).alias("run_id"),
-        F.lit(batch_id).cast("bigint").alias("batch_id"),
-        F.lit(source_system).alias("source_system"),
-        F.lit(False).alias("replay_flag"),
-    )
+    stamps = {
+        "raw_data": F.to_json(F.struct(*[F.col(c) for c in cols])),
+        "ingestion_ts": ts.cast("timestamp"),
+        "ingestion_dt": ts.cast("date"),
+        "run_id": F.lit(run_id),
+        "batch_id": F.lit(batch_id).cast("bigint"),
+        "source_system": F.lit(source_system),
+        "replay_flag": F.lit(False),
+    }
+    # Columns the parser already set (POS and store rows carry source_system) are kept.
+    return bronze.select("*", *[e.alias(n) for n, e in stamps.items() if n not in bronze.columns])
