@@ -160,23 +160,28 @@ def build_change_log(src: DataFrame, bronze: DataFrame, spec: EntitySpec
     return log, quarantine
 
 
-def quarantine_rows(quarantine: DataFrame, spec: EntitySpec, rejected_at: Column | None = None
-                    ) -> DataFrame:
-    """Quarantine table rows: original text, diagnostics, status ``NEW``.
+def quarantine_id(spec: EntitySpec) -> Column:
+    """Deterministic id of a rejected event from its lineage and original content.
 
-    ``quarantine_id`` is derived from the row's lineage and content, so a
-    replayed batch produces the same ids and close-out can match on it.
+    A replayed batch produces the same ids, and repair closes rows by this id,
+    never by business key.
     """
+    text_cols = [F.col(f"_raw_{c}").alias(c) for c in spec.column_names]
+    return F.sha2(F.concat_ws("|", F.lit(spec.name), F.coalesce("file_path", F.lit("")),
+                              F.coalesce(F.col("line_no").cast("string"), F.lit("")),
+                              F.to_json(F.struct(*text_cols)),
+                              F.coalesce("_corrupt_record", F.lit("")),
+                              F.coalesce("_rescued_data", F.lit("")), F.col("op")), 256)
+
+
+def quarantine_rows(quarantine: DataFrame, spec: EntitySpec, rejected_at: Column | None = None
+                    ) -> DataFrame:
+    """Quarantine table rows: original text, diagnostics, status ``NEW``."""
     at = rejected_at if rejected_at is not None else F.current_timestamp()
     text_cols = [F.col(f"_raw_{c}").alias(c) for c in spec.column_names]
-    qid = F.sha2(F.concat_ws("|", F.lit(spec.name), F.coalesce("file_path", F.lit("")),
-                             F.coalesce(F.col("line_no").cast("string"), F.lit("")),
-                             F.to_json(F.struct(*text_cols)),
-                             F.coalesce("_corrupt_record", F.lit("")),
-                             F.coalesce("_rescued_data", F.lit("")), F.col("op")), 256)
     return quarantine.select(
-        qid.alias("quarantine_id"), *text_cols, "op", "_rescued_data", "_corrupt_record",
-        "file_path", "file_ts", "line_no",
+        quarantine_id(spec).alias("quarantine_id"), *text_cols, "op", "_rescued_data",
+        "_corrupt_record", "file_path", "file_ts", "line_no",
         "error_category", "error_reason", "failed_column", "validation_rule",
         F.lit("NEW").alias("quarantine_status"), at.alias("rejected_at"),
         F.lit(None).cast("timestamp").alias("reprocessed_at"),
