@@ -27,6 +27,12 @@ def test_dense_keys_same_on_every_layout(spark):
     assert a == b and sorted(a.values()) == list(range(1, 3001))
 
 
+def test_dense_keys_with_thousands_of_partitions(spark):
+    df = spark.range(9000).select((F.col("id") * 7919 % 9000).alias("x"))
+    got = dense_keys(df, ["x"], "k", start=0, buckets=3000)
+    assert got.count() == 9000 and got.where("k <> x").count() == 0
+
+
 def test_calendar_covers_range_and_widens(spark):
     cover = spark.createDataFrame([(dt.date(2001, 3, 4),), (None,)], "d date")
     cal = date_dimension(spark, "2012-01-01", "2012-01-10", cover=cover).collect()

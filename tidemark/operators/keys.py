@@ -1,60 +1,41 @@
 """Surrogate keys: dense, gap-free and reproducible, without a single-task window.
 
-A global ``row_number()`` sorts everything in one task.  Instead rows are put
-in ordered buckets by comparing their ordering key with boundaries taken from
-a bounded sample, numbered within each bucket, and shifted by the number of
-rows in earlier buckets.  The bucket of a row is a pure function of the row,
-so every branch of the plan agrees on it however tasks are laid out; the
-boundary sample and the per-bucket counts are both bounded by the bucket
-count, not by the data.  The result equals ``row_number() OVER (ORDER BY
-cols)`` offset by ``start``.
+A global ``row_number()`` sorts everything in one task.  Here the rows are
+range-partitioned and sorted by their ordering key and written once, each with
+its partition and its place in it.  The number of rows in earlier partitions,
+one small row per partition, turns the place into the global position.  The
+result equals ``row_number() OVER (ORDER BY cols)`` offset by ``start``, on any
+number of partitions.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SAMPLE_PER_BUCKET = 20
-
+from tidemark.sources.scratch import store
 
-def _literal(row, df: DataFrame, cols: list[str]) -> Column:
-    return F.struct(*[F.lit(row[c]).cast(df.schema[c].dataType).alias(c) for c in cols])
+#: ``monotonically_increasing_id`` keeps the row's place in its partition in the lower 33 bits.
+PLACE_BITS = 33
 
 
 def dense_keys(df: DataFrame, order_cols: list[str], key_col: str, start: int = 1,
                buckets: int | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ascending order of ``order_cols``.
 
-    ``order_cols`` must identify a row (no ties); NULLs sort first.
+    ``order_cols`` must identify a row (no ties); NULLs sort first.  ``buckets``
+    sets the number of range partitions, which the session decides by default.
     """
-    spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key = F.struct(*[F.col(c) for c in order_cols])
-    total = df.count()
-    bounds: list = []
-    if total > 0 and n > 1:
-        fraction = min(1.0, SAMPLE_PER_BUCKET * n / total)
-        sample = (df.select(*order_cols).sample(fraction=fraction, seed=7)
-                  .orderBy(*order_cols).collect())
-        step = max(1, len(sample) // n)
-        picked = sample[step::step][: n - 1]
-        bounds = [r for i, r in enumerate(picked) if i == 0 or tuple(r) != tuple(picked[i - 1])]
-    if bounds:
-        bucket = reduce(lambda a, b: a + b,
-                        [F.when(key >= _literal(b, df, order_cols), 1).otherwise(0)
-                         for b in bounds])
-    else:
-        bucket = F.lit(0)
-    tagged = df.withColumn("_bucket", bucket.cast("int"))
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per bucket: the running total is over at most ``n`` rows.
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(
-        Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)).alias("_off"))
-    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_cols))
-    out = tagged.withColumn("_pos", within).join(F.broadcast(offsets), "_bucket")
-    return out.withColumn(key_col, (F.lit(start - 1) + F.col("_off") + F.col("_pos"))
-                          .cast("bigint")).drop("_bucket", "_pos", "_off")
+    ranged = (df.repartitionByRange(buckets, *order_cols) if buckets
+              else df.repartitionByRange(*order_cols))
+    rows = store(ranged.sortWithinPartitions(*order_cols)
+                 .withColumn("_at", F.monotonically_increasing_id()), "numbered")
+    part = F.shiftright("_at", PLACE_BITS)
+    counts = rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    place = F.col("_at").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    # One row per partition, whatever the data: always small enough to broadcast.
+    return (rows.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+            .withColumn(key_col, (F.lit(start) + F.col("_off") + place).cast("bigint"))
+            .drop("_part", "_at", "_off"))

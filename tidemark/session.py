@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import os
 import tempfile
 import uuid
 
@@ -45,21 +44,21 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that must write intermediate tables or checkpoints put them here, so
-    that a lost executor never loses them.  When the session has no checkpoint
-    folder (a local run or a test), one is created and set.
+    that a lost executor never loses them.  When the session names none, a
+    local session gets a temporary folder and a cluster session a folder in
+    the user's home on the default Hadoop file system.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if not current:
-        configured = sc.getConf().get("spark.checkpoint.dir")
-        if configured:
-            sc.setCheckpointDir(configured)
-        else:
-            local = tempfile.mkdtemp(prefix="tidemark-ckpt-")
-            log.warning("spark.checkpoint.dir is unset; using local folder %s", local)
-            sc.setCheckpointDir(local)
-        current = sc.getCheckpointDir()
-    return current
+    if not sc.getCheckpointDir():
+        folder = sc.getConf().get("spark.checkpoint.dir")
+        if not folder and sc.master.startswith("local[") or sc.master == "local":
+            folder = tempfile.mkdtemp(prefix="tidemark-")
+        elif not folder:
+            fs = sc._jvm.org.apache.hadoop.fs.FileSystem.get(sc._jsc.hadoopConfiguration())
+            folder = f"{fs.getHomeDirectory().toString()}/tidemark-checkpoints"
+            log.warning("spark.checkpoint.dir is unset; using %s", folder)
+        sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir()
 
 
 def local_path(path: str) -> str:
@@ -74,10 +73,6 @@ def local_path(path: str) -> str:
 
 
 def new_run_dir(spark: SparkSession, name: str, base: str | None = None) -> str:
-    """A fresh, uniquely named folder for one run of job ``name``."""
+    """The unique path of a folder for one run of job ``name``; its first writer creates it."""
     root = base or shared_dir(spark)
-    path = f"{root.rstrip('/')}/tidemark/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        path = local_path(path)
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/tidemark/{name}-{uuid.uuid4().hex[:12]}"
