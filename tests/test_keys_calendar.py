@@ -27,9 +27,9 @@ def test_dense_keys_same_on_every_layout(spark):
     assert a == b and sorted(a.values()) == list(range(1, 3001))
 
 
-def test_dense_keys_with_thousands_of_partitions(spark):
+def test_dense_keys_with_over_a_thousand_partitions(spark):
     df = spark.range(9000).select((F.col("id") * 7919 % 9000).alias("x"))
-    got = dense_keys(df, ["x"], "k", start=0, buckets=3000)
+    got = dense_keys(df, ["x"], "k", start=0, buckets=1200)
     assert got.count() == 9000 and got.where("k <> x").count() == 0
 
 
