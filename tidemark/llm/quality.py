@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from tidemark.llm.labelled import fit_logistic, labelled_texts, logistic
 
 LEVEL = 3
+#: A text is compressed in pieces of this size, each helped by the dictionary anew: a long text
+#: would soon serve as its own dictionary, and both sizes would become equal.
+PIECE_BYTES = 2048
 
 
 @dataclass
@@ -33,7 +36,8 @@ class QualityModel:
         out = np.zeros(len(texts))
         for i, text in enumerate(texts):
             data = (text or "").encode("utf-8", "replace")
-            bad, good = (len(c.compress(data)) for c in sizes)
+            pieces = [data[at:at + PIECE_BYTES] for at in range(0, len(data), PIECE_BYTES)]
+            bad, good = (sum(len(c.compress(p)) for p in pieces) for c in sizes)
             out[i] = (bad - good) / (len(data) + 1)
         return out
 
@@ -58,7 +62,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", per_
     """Fit on up to ``per_class`` labelled documents of each class (see ``labelled_texts``).
 
     Of every three sampled documents two build the dictionaries and one, unseen
-    by them, the calibration.
+    by them, the calibration.  Both classes weigh alike, however rare one is among the labels.
     """
     rows = labelled_texts(docs, labels, label, per_class, excerpt_chars)
     texts, y = rows["text"].to_pylist(), rows["label"].to_numpy().astype(float)
