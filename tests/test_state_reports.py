@@ -27,11 +27,11 @@ def _live(states, e):
 
 
 def test_orphan_report(spark, sf001, states):
-    rel = {"item->order": ("order_items", "order_item_order_id", "orders"),
-           "item->product": ("order_items", "order_item_product_id", "products"),
-           "order->customer": ("orders", "order_customer_id", "customers"),
-           "product->category": ("products", "product_category_id", "categories"),
-           "category->department": ("categories", "category_department_id", "departments")}
+    rel = {"item→order": ("order_items", "order_item_order_id", "orders"),
+           "item→product": ("order_items", "order_item_product_id", "products"),
+           "order→customer": ("orders", "order_customer_id", "customers"),
+           "product→category": ("products", "product_category_id", "categories"),
+           "category→department": ("categories", "category_department_id", "departments")}
     want = {}
     for name, (child, ref, parent) in rel.items():
         kids, parents = _live(states, child), _live(states, parent)

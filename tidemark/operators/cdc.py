@@ -232,6 +232,13 @@ def apply_to_state(state: DataFrame, events: DataFrame, spec: EntitySpec) -> Dat
     return untouched.unionByName(changed.select(*state.columns))
 
 
+def refold(state: DataFrame, events: DataFrame, log: DataFrame, spec: EntitySpec) -> DataFrame:
+    """New state when ``events`` join the ``log``: touched keys are folded from their whole history."""
+    touched = events.select(spec.key).distinct()
+    changed = apply_changes(log.join(touched, spec.key, "left_semi"), spec)
+    return state.join(touched, spec.key, "left_anti").unionByName(changed.select(*state.columns))
+
+
 def event_time(initial_load_time: str = "2025-12-31 00:00:00") -> Column:
     """When an event took effect: its file time, or the initial load time."""
     return F.coalesce(F.col("file_ts"), F.lit(initial_load_time).cast("timestamp"))

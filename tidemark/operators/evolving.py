@@ -7,26 +7,20 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import json_fields as jf
 
-MAX_NEW_FIELDS = 256
-
 
 class SchemaMismatchError(RuntimeError):
     """A landing file carries fields a strict schema does not allow."""
 
 
-def discover_fields(lines: DataFrame, known: list[str], limit: int = MAX_NEW_FIELDS) -> list[str]:
+def discover_fields(lines: DataFrame, known: list[str]) -> list[str]:
     """Field names of well-formed lines that are not in ``known``, sorted.
 
-    Only the distinct names reach the driver; more than ``limit`` new names is
-    refused rather than widening a table without bound.
+    Only the distinct names reach the driver: as many as the table gets columns.
     """
     parsed = jf.with_parsed_line(lines, kinds=False).where(F.col(jf.OK))
     names = (parsed.select(F.explode(F.map_keys(F.col(jf.TXT))).alias("k"))
-             .where(~F.col("k").isin(*known)).distinct().orderBy("k").limit(limit + 1).collect())
-    found = [r.k for r in names]
-    if len(found) > limit:
-        raise SchemaMismatchError(f"more than {limit} new fields in one load")
-    return found
+             .where(~F.col("k").isin(*known)).distinct().orderBy("k").collect())
+    return [r.k for r in names]
 
 
 def project_all_text(lines: DataFrame, fields: list[str]) -> DataFrame:
@@ -41,11 +35,10 @@ def project_all_text(lines: DataFrame, fields: list[str]) -> DataFrame:
 def unknown_fields_per_file(lines: DataFrame, allowed: list[str]) -> DataFrame:
     """Per landing file: sorted distinct field names outside ``allowed``."""
     parsed = jf.with_parsed_line(lines, kinds=False)
-    unknown = F.filter(F.coalesce(F.map_keys(F.col(jf.TXT)), F.array().cast("array<string>")),
-                       lambda k: ~k.isin(*allowed))
-    per_line = parsed.select("file_path", "file_ts", unknown.alias("_u"))
-    return per_line.groupBy("file_path", "file_ts").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_u")))).alias("unknown_fields"))
+    unknown = F.filter(F.map_keys(F.col(jf.TXT)), lambda k: ~k.isin(*allowed))
+    # Distinct (file, field) pairs first, combined in each task: no array per line is gathered.
+    pairs = parsed.select("file_path", "file_ts", F.explode_outer(unknown).alias("_u")).distinct()
+    return pairs.groupBy("file_path", "file_ts").agg(F.array_sort(F.collect_set("_u")).alias("unknown_fields"))
 
 
 def strict_load_plan(lines: DataFrame, allowed: list[str]) -> DataFrame:

@@ -14,9 +14,11 @@ from tidemark.operators.calendar import date_dimension as calendar_dimension
 from tidemark.operators.keys import dense_keys
 from tidemark.plans.silver import change_log, live_state
 from tidemark.session import new_run_dir
+from tidemark.sources.scratch import store
 from tidemark.sources.tables import read_table
 
 EXISTING_CUSTOMER_KEY = 1000
+EXISTING_PRODUCT_KEY = 1000
 
 
 def date_dimension(spark: SparkSession, root: str) -> DataFrame:
@@ -25,13 +27,16 @@ def date_dimension(spark: SparkSession, root: str) -> DataFrame:
     return calendar_dimension(spark, cover=orders)
 
 
+def entity_versions(spark: SparkSession, root: str, spec: EntitySpec) -> DataFrame:
+    """The type-2 versions of an entity, not numbered yet."""
+    return scd2.history_from_states(cdc.fold_changes(change_log(spark, root, spec), spec), spec)
+
+
 def dimension_history(spark: SparkSession, root: str, entity: str) -> DataFrame:
     """Type-2 history of an entity with a surrogate key per version."""
     spec: EntitySpec = ENTITIES[entity]
-    folded = cdc.fold_changes(change_log(spark, root, spec), spec)
-    versions = scd2.history_from_states(folded, spec)
     key_col = spec.surrogate_key
-    keyed = dense_keys(versions, [spec.key, "effective_from"], key_col)
+    keyed = dense_keys(entity_versions(spark, root, spec), [spec.key, "effective_from"], key_col)
     return keyed.select(key_col, *spec.dimension_columns, "is_active", "is_current",
                         "effective_from", "effective_to")
 
@@ -70,12 +75,20 @@ def dim_products_from_log(spark: SparkSession, root: str) -> DataFrame:
 def number_customer_versions(spark: SparkSession, root: str,
                              existing_max: int = EXISTING_CUSTOMER_KEY) -> DataFrame:
     """Surrogate keys for customer versions, continuing after ``existing_max``."""
-    versions = dim_customers_history(spark, root).drop("customer_key")
+    versions = entity_versions(spark, root, ENTITIES["customers"]).select("customer_id", "effective_from")
     keyed = dense_keys(versions, ["effective_from", "customer_id"], "customer_key",
                        start=existing_max + 1)
     return keyed.select("customer_id", "effective_from", "customer_key")
 
 
+def dim_products_history_keys(spark: SparkSession, root: str,
+                              existing_max: int = EXISTING_PRODUCT_KEY) -> DataFrame:
+    """Surrogate keys for product versions, continuing after ``existing_max``."""
+    versions = entity_versions(spark, root, ENTITIES["products"]).select("product_id", "effective_from")
+    keyed = dense_keys(versions, ["effective_from", "product_id"], "product_key", start=existing_max + 1)
+    return keyed.select("product_key", "product_id", "effective_from")
+
+
 class Star:
     """The star schema of one landing root, shared by the facts and reports.
 
@@ -191,30 +204,46 @@ def fact_orders(spark: SparkSession, root: str) -> DataFrame:
 def order_report(spark: SparkSession, root: str, name_like: str = "Mar%",
                  limit: int = 10) -> DataFrame:
     """Ten orders (smallest ids) of customers whose first name matches ``name_like``."""
-    s = Star(spark, root)
-    cust = s.customers.where(F.col("customer_fname").like(name_like)).select(
-        "customer_key", F.concat("customer_fname", F.lit(" "), "customer_lname").alias("customer_name"))
-    cal = F.broadcast(s.calendar.select("date_key", "full_date"))
-    j = (s.order_facts.join(cust, "customer_key")
-         .join(cal, F.col("order_date_key") == F.col("date_key")))
-    return (j.select("order_id", "full_date", "customer_name", "order_status", "total_items",
-                     "total_order_amount")
-             .orderBy("order_id").limit(limit))
+    # The keys are not reported, so versions stay unnumbered and their natural ids link them.
+    def newest(entity: str) -> DataFrame:
+        spec = ENTITIES[entity]
+        return scd2.latest_versions(entity_versions(spark, root, spec), spec.key).withColumn(
+            spec.surrogate_key, F.col(spec.key))
+
+    named = newest("customers").where(F.col("customer_fname").like(name_like))
+    chain = facts.order_chain(live_state(spark, root, "orders"), named, date_dimension(spark, root))
+    first = store(chain.join(named.select("customer_key", "customer_fname", "customer_lname"), "customer_key")
+                  .orderBy("order_id").limit(limit), "reported_orders")
+    # Only the items of the reported orders, at most ``limit`` ids, go through the fact's joins.
+    items = live_state(spark, root, "order_items").join(
+        F.broadcast(first.select(F.col("order_id").alias("order_item_order_id"))), "order_item_order_id", "left_semi")
+    products = facts.product_chain(newest("products"), newest("categories"), newest("departments"))
+    totals = (items.join(products, items.order_item_product_id == products.product_id)
+              .groupBy(F.col("order_item_order_id").alias("order_id")).agg(
+                  F.sum(F.col("order_item_quantity").try_cast("int")).alias("items"),
+                  F.sum("order_item_subtotal").alias("amount")))
+    return (first.join(totals, "order_id", "left")
+            .select("order_id", F.to_date(F.col("order_date_key").cast("string"), "yyyyMMdd").alias("full_date"),
+                    F.concat("customer_fname", F.lit(" "), "customer_lname").alias("customer_name"), "order_status",
+                    F.coalesce("items", F.lit(0)).cast("bigint").alias("total_items"),
+                    F.coalesce("amount", F.lit(0)).try_cast("decimal(10,2)").alias("total_order_amount"))
+            .orderBy("order_id"))
 
 
 def top_products_by_revenue(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Top products by fact revenue; ties by product id."""
     s = Star(spark, root)
     per_key = s.item_facts.groupBy("product_key").agg(
-        F.sum("subtotal").alias("revenue"), F.sum("quantity").cast("bigint").alias("units"),
+        F.sum("_subtotal_dec").alias("revenue"), F.sum("quantity").cast("bigint").alias("units"),
         F.count_distinct("order_id").alias("orders"))
     dim = s.products.select("product_key", "product_id", "product_name")
     ranked = (per_key.join(dim, "product_key")
               .orderBy(F.col("revenue").desc(), F.col("product_id").asc()).limit(k))
     # The window runs over the k rows left after the distributed top-k.
     w = F.row_number().over(Window.orderBy(F.col("revenue").desc(), F.col("product_id").asc()))
-    return ranked.select(w.cast("int").alias("rank"), "product_id", "product_name", "revenue",
-                         "units", "orders")
+    # Decimal sums are exact, so equal revenues tie whatever the order of the tasks.
+    return ranked.select(w.cast("int").alias("rank"), "product_id", "product_name",
+                         F.col("revenue").cast("double").alias("revenue"), "units", "orders")
 
 
 def customer_order_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -240,7 +269,7 @@ def daily_department_sales(spark: SparkSession, root: str) -> DataFrame:
     per_key = s.item_facts.groupBy("order_date_key", "department_key").agg(
         F.count(F.lit(1)).alias("items"), F.sum("quantity").cast("bigint").alias("units"),
         F.sum("subtotal").alias("revenue"))
-    cal = F.broadcast(s.calendar.select("date_key", "full_date"))
+    cal = s.calendar.select("date_key", "full_date")
     dim = s.departments.select("department_key", "department_id", "department_name")
     j = (per_key.join(cal, F.col("order_date_key") == F.col("date_key"))
          .join(dim, "department_key"))

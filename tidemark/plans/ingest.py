@@ -11,8 +11,6 @@ from tidemark.operators.bronze import (STORE_FIELDS, parse_entity_lines, parse_p
                                        parse_store_lines)
 from tidemark.sources.tables import read_feed, read_table
 
-MAX_STORE_FIELDS = 256
-
 
 def entity_bronze(spark: SparkSession, root: str, spec: EntitySpec) -> DataFrame:
     """Bronze rows of one entity feed (typed where possible, rescued, corrupt)."""
@@ -65,18 +63,15 @@ def ingest_pos_transactions(spark: SparkSession, root: str) -> DataFrame:
     return pos_bronze(spark, root).drop("file_ts")
 
 
-def store_field_names(lines: DataFrame, first: tuple[str, ...] = ("store_id", "city", "state"),
-                      limit: int = MAX_STORE_FIELDS) -> list[str]:
+def store_field_names(lines: DataFrame, first: tuple[str, ...] = ("store_id", "city", "state")) -> list[str]:
     """Union of field names over well-formed lines (schema inference).
 
-    Only the distinct names reach the driver, at most ``limit`` of them.
+    Only the distinct names reach the driver: as many as the table gets columns.
     """
     parsed = jf.with_parsed_line(lines, kinds=False).where(F.col(jf.OK))
     names = (parsed.select(F.explode(F.map_keys(F.col(jf.TXT))).alias("k")).distinct()
-             .orderBy("k").limit(limit + 1).collect())
+             .orderBy("k").collect())
     found = [r.k for r in names]
-    if len(found) > limit:
-        raise ValueError(f"more than {limit} distinct store fields; refusing to widen")
     return [f for f in first if f in found or f in first] + sorted(f for f in found if f not in first)
 
 

@@ -202,11 +202,11 @@ def distinct_order_values(spark: SparkSession, root: str) -> DataFrame:
 def orphan_report(spark: SparkSession, root: str) -> DataFrame:
     """Live child rows whose reference has no live parent, per relation."""
     relations = [
-        ("item->order", "order_items", "order_item_order_id", "orders", "order_id"),
-        ("item->product", "order_items", "order_item_product_id", "products", "product_id"),
-        ("order->customer", "orders", "order_customer_id", "customers", "customer_id"),
-        ("product->category", "products", "product_category_id", "categories", "category_id"),
-        ("category->department", "categories", "category_department_id", "departments",
+        ("item→order", "order_items", "order_item_order_id", "orders", "order_id"),
+        ("item→product", "order_items", "order_item_product_id", "products", "product_id"),
+        ("order→customer", "orders", "order_customer_id", "customers", "customer_id"),
+        ("product→category", "products", "product_category_id", "categories", "category_id"),
+        ("category→department", "categories", "category_department_id", "departments",
          "department_id"),
     ]
     live = {e: live_state(spark, root, e) for e in ENTITIES}

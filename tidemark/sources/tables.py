@@ -20,21 +20,19 @@ def table_path(root: str, name: str) -> str:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer input splits than cores.
+    """Spread a scan of a single input split over all cores.
 
-    A small table stored as one Parquet row group is scanned by one task, which
-    would then also do all the per-line JSON work.  Large inputs already have
-    many splits and are returned unchanged, so no shuffle is added at scale.
+    One task would otherwise do all the per-line JSON work of a small table.
+    What is shuffled is one split at most, whatever the size of the cluster;
+    every larger table is scanned as it lies.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if df.rdd.getNumPartitions() == 1:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Batch scan of one table (spread over the cores when it is tiny)."""
+    """Batch scan of one table (spread over the cores when it is a single split)."""
     return spread(spark.read.parquet(table_path(root, name)))
 
 
