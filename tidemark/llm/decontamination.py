@@ -158,7 +158,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     """
     shingles = store(_item_shingles(benchmark, window, shingle), "item_shingles")
     sizes = sorted(r.size for r in shingles.select("size").distinct().collect())     # at most ``shingle`` values
-    counts = _corpus_counts(docs, shingles, sizes)
+    counts = store(_corpus_counts(docs, shingles, sizes), "shingle_counts")
     rarity = F.struct(F.coalesce("n", F.lit(0)).alias("n"), "hash", "at")
     reach = Window.partitionBy("item").orderBy("at")
     counted = shingles.join(counts, "hash", "left").withColumn(
