@@ -212,6 +212,8 @@ def fold(log, spec, state=None, rejected=None):
             else:
                 state[k] = dict({c: e[c] for c in cols}, op="UPDATE", is_deleted=False,
                                 record_hash=e["record_hash"])
+        elif state[k]["is_deleted"]:
+            reason = "NO_CHANGE"
         else:
             state[k] = dict(state[k], op="DELETE", is_deleted=True)
         if reason and rejected is not None:

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from tests import pyoracle as po
 from tidemark.entities import ENTITIES
-from tidemark.plans import gold
+from tidemark.plans import fact_upkeep, gold, silver
 
 
-def _model(spark, root):
+def _model(spark, root, until=None):
+    """Item and order facts from the initial load and the change files before ``until``."""
     states, latest = {}, {}
     for name, spec in ENTITIES.items():
         src = [r.asDict() for r in spark.read.parquet(f"{root}/{spec.source_table}.parquet").collect()]
         lines = [r.asDict() for r in spark.read.parquet(f"{root}/entity_changes.parquet")
-                 .where(F.col("feed") == name).collect()]
+                 .where(F.col("feed") == name).collect() if until is None or r.file_ts < until]
         log, _, _ = po.change_log(src, lines, spec)
         states[name] = po.fold(log, spec)
         newest = {}
@@ -70,3 +71,34 @@ def test_facts_match_python_build(spark, sf001, odd, scale):
     assert got_orders == want_orders
     keys = [r.order_item_fact_key for r in items]
     assert len(set(keys)) == len(keys)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_pending_items_are_the_live_items_outside_the_fact(spark, sf001, odd, scale):
+    root = sf001 if scale == "sf0.01" else odd
+    in_fact, _ = _model(spark, root)
+    live = {r.order_item_id for r in silver.live_state(spark, root, "order_items").collect()}
+    pending = fact_upkeep.pending_order_items(spark, root).collect()
+    assert len(pending) == len({r.order_item_id for r in pending})
+    assert {r.order_item_id for r in pending} == live - set(in_fact)
+    orders = {r.order_id for r in silver.live_state(spark, root, "orders").collect()}
+    assert all((r.missing == "ORDER") == (r.order_id not in orders) for r in pending)
+    assert {r.missing for r in pending} <= {"ORDER", "CUSTOMER", "DATE", "PRODUCT", "CATEGORY", "DEPARTMENT"}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_refreshing_the_order_fact_turns_the_old_one_into_the_new(spark, sf001, odd, scale):
+    root = sf001 if scale == "sf0.01" else odd
+    _, before = _model(spark, root, dt.datetime(2026, 4, 1))
+    _, after = _model(spark, root)
+    changes = fact_upkeep.refresh_fact_orders(spark, root).collect()
+    assert len(changes) == len({r.order_id for r in changes})
+    assert {r.order_id for r in changes if r.action == "inserted"} == set(after) - set(before)
+    assert {r.order_id for r in changes if r.action == "removed"} == set(before) - set(after)
+    refreshed = dict(before)
+    for r in changes:
+        refreshed.pop(r.order_id, None)
+        if r.action != "removed":
+            refreshed[r.order_id] = (r.order_id, r.order_date_key, r.order_status, float(r.total_order_amount),
+                                     r.total_items)
+    assert refreshed == after

@@ -26,14 +26,15 @@ def file_name(path: Column) -> Column:
     return F.regexp_extract(path, FILE_NAME_PATTERN, 1)
 
 
-def parse_entity_lines(lines: DataFrame, spec: EntitySpec) -> DataFrame:
+def parse_entity_lines(lines: DataFrame, spec: EntitySpec, extra: tuple[str, ...] = ()) -> DataFrame:
     """Split each change line into typed columns, rescued fields and corrupt text.
 
     * not one JSON object (or repeated keys): ``_corrupt_record`` = line,
       everything else NULL;
     * otherwise each column takes its field; typed fields of the wrong JSON
       kind (quoted numbers too) and unknown fields go to ``_rescued_data``;
-    * ``op`` is the op text as is, ``INSERT`` when absent or NULL.
+    * ``op`` is the op text as is, ``INSERT`` when absent or NULL;
+    * ``extra`` names further fields to return as text columns.
     """
     known = spec.column_names + ["op"]
     typed = dict(spec.bronze_types)
@@ -45,6 +46,7 @@ def parse_entity_lines(lines: DataFrame, spec: EntitySpec) -> DataFrame:
         F.when(F.col(jf.OK), jf.rescued_data(known, typed)).alias("_rescued_data"),
         F.when(~F.col(jf.OK), F.col("line")).alias("_corrupt_record"),
         file_name(F.col("file_path")).alias("source_file_name"),
+        *[F.when(F.col(jf.OK), jf.text_field(f)).alias(f) for f in extra],
     )
 
 

@@ -11,6 +11,7 @@ present    INSERT                     ignored (KEY_EXISTS), even when deleted
 present    UPDATE, other hash         values, op, hash replaced; revived
 present    UPDATE, same hash          ignored (NO_CHANGE), even when deleted
 present    DELETE                     is_deleted, op DELETE; values kept
+deleted    DELETE                     ignored (NO_CHANGE)
 any        other op                   ignored (UNKNOWN_OP)
 =========  =========================  =======================================
 
@@ -142,6 +143,36 @@ def annotate_actions(events: DataFrame, spec: EntitySpec,
     return e.withColumn("action", action).drop("_seed", "_upd")
 
 
+def mark_repeated_deletes(annotated: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Turn the DELETE of a key that is already deleted into NO_CHANGE.
+
+    Such an event leaves the state as it is, so only callers that ask which
+    events changed a row (rejections, lineage, replays) pay for this scan.
+    """
+    changing = F.col("action").isin(*APPLIED, "STORED")
+    e = two_level_scan(annotated, spec.key, {
+        "_before": ("max", F.when(changing, F.struct(F.col("_ord").alias("o"), F.col("op").alias("op"))), False)})
+    repeated = (F.col("action") == "DELETED") & (F.col("_before.op") == "DELETE")
+    return e.withColumn("action", F.when(repeated, F.lit("NO_CHANGE")).otherwise(F.col("action"))).drop("_before")
+
+
+def row_lineage(log: DataFrame, spec: EntitySpec) -> DataFrame:
+    """The landing line that created each state row and the one that last changed it.
+
+    Initial-load events have no file or line and carry the time of that load.
+    """
+    events = mark_repeated_deletes(annotate_actions(log, spec), spec)
+    line = F.struct(F.col("_ord").alias("o"), F.col("file_path").alias("file"), F.col("line_no").alias("line"),
+                    event_time().alias("ts"))
+    action = F.col("action")
+    rows = events.groupBy(spec.key).agg(F.min(F.when(action == "INSERTED", line)).alias("created"),
+                                        F.max(F.when(action.isin(*APPLIED), line)).alias("updated"))
+    return rows.where(F.col("created").isNotNull()).select(
+        F.lit(spec.name).alias("entity"), F.col(spec.key).alias("entity_key"),
+        *[F.col(f"{event}.{part}").alias(f"{event}_{part}")
+          for event in ("created", "updated") for part in ("file", "line", "ts")])
+
+
 def _values(spec: EntitySpec) -> Column:
     return F.struct(*[F.col(c) for c in spec.column_names], F.col("record_hash"))
 
@@ -249,11 +280,11 @@ def apply_changes(events: DataFrame, spec: EntitySpec) -> DataFrame:
     return final_state(annotate_actions(events, spec), spec)
 
 
-def rejected_events(folded: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Events the upsert ignores, with the reason and the event as JSON."""
+def rejected_events(annotated: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Events that change nothing, with the reason and the event as JSON."""
     reasons = ("UNKNOWN_OP", "UNKNOWN_KEY", "KEY_EXISTS", "NO_CHANGE")
     payload = F.to_json(F.struct(*[F.col(c) for c in spec.column_names], "op", "record_hash"))
-    return folded.where(F.col("action").isin(*reasons)).select(
+    return mark_repeated_deletes(annotated, spec).where(F.col("action").isin(*reasons)).select(
         F.lit(spec.name).alias("entity"),
         F.col(spec.key).cast("bigint").alias("entity_key"),
         "op", F.col("action").alias("reason"), "file_path", "line_no",

@@ -160,9 +160,11 @@ def build_change_log(src: DataFrame, bronze: DataFrame, spec: EntitySpec
     return log, quarantine
 
 
-def quarantine_id(spec: EntitySpec) -> Column:
+def quarantine_id(spec: EntitySpec, copy: Column | None = None) -> Column:
     """Deterministic id of a rejected event from its lineage and original content.
 
+    ``copy`` tells apart rows that are equal in all of that (1 when there is one).
+
     A replayed batch produces the same ids, and repair closes rows by this id,
     never by business key.
     """
@@ -171,7 +173,19 @@ def quarantine_id(spec: EntitySpec) -> Column:
                               F.coalesce(F.col("line_no").cast("string"), F.lit("")),
                               F.to_json(F.struct(*text_cols)),
                               F.coalesce("_corrupt_record", F.lit("")),
-                              F.coalesce("_rescued_data", F.lit("")), F.col("op")), 256)
+                              F.coalesce("_rescued_data", F.lit("")), F.col("op"),
+                              (F.lit(1) if copy is None else copy).cast("string")), 256)
+
+
+def identify_copies(quarantine: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Rejected events with a ``quarantine_id`` each, repeated source rows included.
+
+    Equal rows are counted (map-side combined) and unfolded with a number each,
+    so the ids stay the same whatever the order of the rows.
+    """
+    counted = quarantine.groupBy(*quarantine.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = counted.select("*", F.explode(F.sequence(F.lit(1).cast("bigint"), "_copies")).alias("_copy"))
+    return numbered.withColumn("quarantine_id", quarantine_id(spec, F.col("_copy"))).drop("_copies", "_copy")
 
 
 def quarantine_rows(quarantine: DataFrame, spec: EntitySpec, rejected_at: Column | None = None

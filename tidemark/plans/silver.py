@@ -161,6 +161,12 @@ def rejected_changes(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).drop("payload")
 
 
+def state_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """Every current-state row with the landing lines that created and last changed it."""
+    return reduce(DataFrame.unionByName,
+                  [cdc.row_lineage(change_log(spark, root, spec), spec) for spec in ENTITIES.values()])
+
+
 def customer_change_feed(spark: SparkSession, root: str) -> DataFrame:
     """Customer state changes between the initial load and the end of all changes."""
     spec = ENTITIES["customers"]

@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.entities import ENTITIES
+from tidemark.operators.pos import sales_fact
+from tidemark.plans.gold import entity_versions
+from tidemark.plans.pos import store_bronze, write_sales
 from tidemark.plans.silver import change_log
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import stream_table
@@ -48,6 +51,25 @@ def dedup_pos_within_watermark(spark: SparkSession, root: str, run_dir: str | No
     return spark.read.parquet(f"{d}/sales").drop("batch_id")
 
 
+def fact_pos_sales(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
+    """Point-of-sale fact: streamed sales with their store's place and the product version of their time.
+
+    The stream appends new sales; the links are then resolved for all of them,
+    which completes sales whose store or product arrived later.  Calling it
+    again with the same ``run_dir`` resumes from the checkpoint.
+    """
+    d = run_dir or new_run_dir(spark, "pos_fact")
+    pos_streams.start_sales(spark, _lines_stream(spark, root, "pos_lines"), f"{d}/sales",
+                            f"{d}/_checkpoint").awaitTermination()
+    streamed = snap.snapshot_ids(spark, f"{d}/sales")
+    sales = (spark.read.schema(pos_streams.SALES_SCHEMA).parquet(*[f"{d}/sales/batch_id={b}" for b in streamed])
+             if streamed else spark.createDataFrame([], pos_streams.SALES_SCHEMA))
+    fact = sales_fact(sales, store_bronze(spark, root), entity_versions(spark, root, ENTITIES["products"]))
+    version = max(snap.snapshot_ids(spark, f"{d}/fact"), default=-1) + 1
+    write_sales(fact, f"{d}/fact/batch_id={version}")
+    return spark.read.schema(fact.schema).parquet(f"{d}/fact/batch_id={version}").select(*fact.columns)
+
+
 def stream_order_totals(spark: SparkSession, root: str, run_dir: str | None = None
                         ) -> DataFrame:
     """Per-order item totals kept current from the order-item change-log stream."""

@@ -7,12 +7,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.bronze import parse_pos_lines
-from tidemark.operators.pos import SALE_KEY, valid_records
+from tidemark.operators.pos import SALE_KEY, valid_records, validated_sales
 from tidemark.streaming import snapshots as snap
 
 HOURLY_SCHEMA = ("store_id string, txn_date date, txn_hour int, sales bigint, units bigint, "
                  "revenue decimal(22,2)")
 GROUP = ["store_id", "txn_date", "txn_hour"]
+SALES_SCHEMA = ("order_id string, store_id string, item_id string, txn_ts timestamp, qty int, "
+                "price decimal(10,2), amount decimal(12,2), payment_type string")
+
+
+def start_sales(spark: SparkSession, lines: DataFrame, sales_table: str, checkpoint: str) -> StreamingQuery:
+    """Append each new sale once to ``sales_table``, one ``batch_id`` folder per micro-batch.
+
+    A sale that an earlier batch holds is a repeat; a replayed batch rewrites
+    its own folder, so it adds nothing.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sales = validated_sales(parse_pos_lines(batch))
+        earlier = [b for b in snap.snapshot_ids(spark, sales_table) if b < batch_id]
+        if earlier:
+            known = (spark.read.schema(SALES_SCHEMA)
+                     .parquet(*[f"{sales_table}/batch_id={b}" for b in earlier]).select(*SALE_KEY))
+            sales = sales.join(known, [sales[c].eqNullSafe(known[c]) for c in SALE_KEY], "left_anti")
+        snap.write_snapshot(sales, sales_table, batch_id)
+
+    return (lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
 
 
 def start_hourly_totals(spark: SparkSession, lines: DataFrame, totals_table: str,
