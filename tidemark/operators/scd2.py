@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.entities import EntitySpec
-from tidemark.operators.cdc import CHUNK_LINES, event_time, state_columns, two_level_scan
+from tidemark.operators.cdc import CHUNK_LINES, event_time, fold_changes, state_columns, two_level_scan
 from tidemark.operators.change_log import INITIAL_LOAD_TIME, order_struct
+from tidemark.operators.keys import dense_keys
+from tidemark.sources.scratch import store
 
 BATCH_COLS = ("_phase", "_batch_ts", "_batch_path")
 
@@ -53,6 +55,30 @@ def history_from_states(folded: DataFrame, spec: EntitySpec,
                            F.col("_next_ts").alias("effective_to"))
 
 
+def refresh_history(history: DataFrame, events: DataFrame, log: DataFrame, spec: EntitySpec) -> DataFrame:
+    """A numbered history after ``events`` joined the ``log``.
+
+    Keys that the events touch get their versions anew from all their logged
+    events, so the split into batches and late files make no difference.
+    Versions known before keep their surrogate keys, new ones continue after
+    the largest key in use.
+    """
+    key, number = spec.key, spec.surrogate_key
+    touched = events.select(key).distinct()
+    # Files of one moment open versions with equal starts; the place among them tells these apart.
+    same_start = Window.partitionBy(key, "effective_from").orderBy(F.col("effective_to").asc_nulls_last())
+    place = F.row_number().over(same_start)
+    old = history.join(touched, key, "left_semi").select(key, "effective_from", number, place.alias("_place"))
+    folded = fold_changes(log.join(touched, key, "left_semi"), spec)
+    versions = store(history_from_states(folded, spec).withColumn("_place", place)
+                     .join(old, [key, "effective_from", "_place"], "left").drop("_place"), "versions")
+    used = history.agg(F.coalesce(F.max(number), F.lit(0)).alias("n")).first().n
+    new = dense_keys(versions.where(F.col(number).isNull()).drop(number), [key, "effective_from"], number, used + 1)
+    return (history.join(touched, key, "left_anti")
+            .unionByName(versions.where(F.col(number).isNotNull()).select(*history.columns))
+            .unionByName(new.select(*history.columns)))
+
+
 def history_from_log(log: DataFrame, spec: EntitySpec,
                      initial_time: str = INITIAL_LOAD_TIME,
                      chunk_lines: int = CHUNK_LINES) -> DataFrame:
@@ -93,5 +119,5 @@ def latest_versions(dim: DataFrame, natural_key: str) -> DataFrame:
     return agg.select(natural_key, *[F.col(f"_v.{c}").alias(c) for c in cols])
 
 
-__all__ = ["history_from_states", "history_from_log", "latest_versions", "states_per_batch",
+__all__ = ["history_from_states", "refresh_history", "history_from_log", "latest_versions", "states_per_batch",
            "state_columns"]
