@@ -11,7 +11,8 @@ def test_links_and_groups_match_brute_force(spark):
     for i in range(0, 60, 3):
         rows += [(base[i] + 0.12 * rng.standard_normal(16)).tolist() for _ in range(i % 4 + 1)]
     rows += [(base[5] + 0.05 * rng.standard_normal(16)).tolist() for _ in range(700)]     # a group of two blocks
-    rows += [rows[9]] * 40 + [None, [], [0.0] * 16, [None] + [1.0] * 15, [float("nan")] * 16, [1.0, 2.0], [1.0, 2.0]]
+    rows += [(base[5] + 0.3 * rng.standard_normal(16)).tolist() for _ in range(600)]      # and its outskirts
+    rows += [rows[9]] * 40 + [rows[300]] * 3 + [None, [], [0.0] * 16, [None] + [1.0] * 15, [float("nan")] * 16, [1.0, 2.0], [1.0, 2.0]]
     got = {r.vec_id: r for r in near_duplicate_vectors(spark.createDataFrame(
         [(i, v, "x") for i, v in enumerate(rows)], "vec_id bigint, embedding array<double>, node string")).collect()}
     assert len(got) == len(rows)

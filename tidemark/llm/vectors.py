@@ -6,7 +6,10 @@ string and compared with the next few in the order; what one pass separates,
 another brings together.  Verified pairs of all passes are united.
 
 The windows find which vectors belong together, not how many partners each has:
-that is then counted exactly inside each group, in blocks of bounded size.
+that is then counted exactly inside each group.  In a large group, vectors within
+half the greatest angle of its centre are all partners by the triangle
+inequality, so their number is enough; only the others are compared, in blocks of
+bounded size.
 Equal vectors are merged first, so that one vector repeated over a third of the
 table is a single row of every pass.
 """
@@ -27,6 +30,8 @@ from tidemark.sources.scratch import store
 PASSES, NEIGHBOURS, BITS = 16, 32, 64
 #: Rows of a group that are counted against each other at once.
 BLOCK = 512
+#: About as many vectors of a large group give its centre.
+CENTRE_ROWS = 64
 CHUNK_ROWS = 1 << 13
 
 
@@ -120,11 +125,39 @@ def _window_links(groups: DataFrame, threshold: float, passes: int, neighbours:
             .mapInArrow(_in_runs(compare, 1, False, keep=neighbours), "a bigint, b bigint"))
 
 
+def _with_core(members: DataFrame, threshold: float) -> DataFrame:
+    """``members`` with ``core``: true for vectors of large groups that are sure to be partners of each other."""
+    half = np.cos(np.arccos(threshold) / 2) + 1e-9          # more than rounding can cost
+
+    def centre(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            means = [_unit(some.values).mean(0).astype("<f8").tobytes() for some in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(means, pa.binary())], ["component", "centre"])
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            core, known = np.zeros(len(batch), bool), np.flatnonzero(batch.column(4).is_valid())
+            if len(known):
+                unit, centres = (_unit(batch.column(i).take(pa.array(known))) for i in (3, 4))
+                core[known] = np.einsum("ij,ij->i", unit, centres) >= half
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(core)],
+                                             ["component", "node", "copies", "data", "core"])
+
+    large = members.groupBy("component").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > BLOCK)
+    some = (members.join(large, "component")
+            .where(F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / CENTRE_ROWS)) == 0)
+            .groupBy("component").agg(F.collect_list("data").alias("some")))
+    centres = store(some.mapInArrow(centre, "component bigint, centre binary"), "group_centres")
+    return members.join(centres, "component", "left").select("component", "node", "copies", "data", "centre").mapInArrow(
+        mark, "component bigint, node bigint, copies bigint, data binary, core boolean")
+
+
 def _partner_counts(members: DataFrame, threshold: float) -> DataFrame:
     """``node, links``: partners of each vector inside its group, copies counted.
 
-    A group of many vectors is cut into blocks, and every two blocks meet in a run
-    of their own, so the rows handled at once stay bounded.
+    Vectors outside the core are cut into blocks, and so is the core; every two
+    blocks that are not both of the core meet in a run of their own, so the rows
+    handled at once stay bounded.
     """
     def count(table: pa.Table) -> pa.RecordBatch:
         group, low, high, block, node, copies = (table[i].to_numpy() for i in range(6))
@@ -146,15 +179,22 @@ def _partner_counts(members: DataFrame, threshold: float) -> DataFrame:
             here = here[here + step < after[here]]
         return pa.RecordBatch.from_arrays([pa.array(node), pa.array(links)], ["node", "links"])
 
-    blocks = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    runs = (members.join(blocks, "component")
-            .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    marked = store(_with_core(members, threshold), "group_members")
+    outer, core = F.count_if(~F.col("core")), F.count_if("core")
+    groups = marked.groupBy("component").agg(
+        F.ceil(outer / BLOCK).cast("int").alias("outer"), F.ceil(core / BLOCK).cast("int").alias("inner"),
+        F.sum(F.when(F.col("core"), F.col("copies")).otherwise(0)).alias("core_copies"))
+    placed = marked.join(groups, "component")
+    sure = placed.where("core").select("node", (F.col("core_copies") - F.col("copies")).alias("links"))
+    block = F.pmod(F.xxhash64("node"), F.greatest(F.lit(1), F.when(F.col("core"), F.col("inner")).otherwise(F.col("outer"))))
+    last = F.when(F.col("core"), F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1
+    runs = (placed.withColumn("block", (block + F.when(F.col("core"), F.col("outer")).otherwise(0)).cast("int"))
+            .withColumn("other", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
             .select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                     "block", "node", "copies", "data"))
     order = ["component", "low", "high"]
     return (runs.repartition(*order).sortWithinPartitions(*order)
-            .mapInArrow(_in_runs(count, 3, True), "node bigint, links bigint")
+            .mapInArrow(_in_runs(count, 3, True), "node bigint, links bigint").unionByName(sure)
             .groupBy("node").agg(F.sum("links").alias("links")))
 
 
