@@ -50,6 +50,8 @@ def test_every_shard_matches_the_mixture(spark):
     for source in ("big", "small", None):
         counts = Counter(r.shard for r in rows if r.source == source)
         assert max(counts.values()) - min(counts.values()) <= 2
+    same = interleaved_shards(docs.where("doc_id < 50").selectExpr("1 as doc_id", "'copy' as text", "source"), shards=7)
+    assert len({(r.shard, r.slot) for r in same.collect()}) == 100
     few = interleaved_shards(docs.limit(3), shards=7).collect()
     assert len({r.shard for r in few}) == 3 and {r.slot for r in few} == {0}
     assert interleaved_shards(docs.limit(0), shards=7).count() == 0

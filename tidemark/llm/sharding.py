@@ -3,13 +3,15 @@
 Rows are shuffled within each source by a seeded hash and ranked.  The rank as
 a fraction of the source's size spreads every source evenly over 0 to 1; sorting
 all rows by it interleaves the sources in proportion, and equal cuts of that
-order are the shards.  Only ids take part in the two global sorts; texts are
-moved once, to meet their place.
+order are the shards.  Each row is first written with a number of its own, so
+that rows that repeat an id, however many, are ranked and placed like any others.
+Only these numbers take part in the two global sorts; texts are moved once, to
+meet their place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.keys import dense_keys
@@ -25,22 +27,17 @@ def interleaved_shards(docs: DataFrame, shards: int = 24, seed: int = 29, source
     NULL source is a source of its own.  Columns already called ``shard`` or
     ``slot`` are replaced.
     """
-    keyed = docs.drop("shard", "slot").withColumn("_key", F.xxhash64(F.lit(seed), F.col(source), F.col(doc_id)))
-    rows = (keyed.groupBy("_key", F.col(source).alias("_source")).agg(F.count(F.lit(1)).alias("_n"))
-            .select("_source", "_key", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_copy")))
-    ranked = dense_keys(rows, ["_source", "_key", "_copy"], "_rank", start=0)
+    rows = store(docs.drop("shard", "slot").withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    ranked = dense_keys(rows.select(F.col(source).alias("_source"), F.xxhash64(F.lit(seed), F.col(source), F.col(doc_id))
+                                    .alias("_key"), "_row"), ["_source", "_key", "_row"], "_rank", start=0)
     sizes = store(ranked.groupBy(F.col("_source").alias("_of")).agg(
         F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("_size")), "source_rows")
     spread = ranked.join(sizes, F.col("_source").eqNullSafe(F.col("_of"))).select(
-        ((F.col("_rank") - F.col("_first") + 0.5) / F.col("_size")).alias("_fraction"), "_source", "_key", "_copy")
-    placed = dense_keys(spread, ["_fraction", "_source", "_key", "_copy"], "_place", start=0)
+        ((F.col("_rank") - F.col("_first") + 0.5) / F.col("_size")).alias("_fraction"), "_source", "_row")
+    placed = dense_keys(spread, ["_fraction", "_source", "_row"], "_place", start=0)
     total = F.lit(sizes.agg(F.coalesce(F.sum("_size"), F.lit(0))).first()[0])
     shard = F.floor(((F.col("_place") + 1) * shards - 1) / total)
     begin = F.floor(F.col("shard") * total / shards)
-    seats = (placed.withColumn("shard", shard.cast("int"))
-             .select("_key", F.struct("shard", (F.col("_place") - begin).cast("bigint").alias("slot")).alias("_seat"))
-             .groupBy("_key").agg(F.sort_array(F.collect_list("_seat")).alias("_seats")))
-    number = F.row_number().over(Window.partitionBy("_key").orderBy(F.lit(0)))
-    return (keyed.join(seats, "_key").withColumn("_number", number)
-            .withColumn("_seat", F.element_at("_seats", F.col("_number")))
-            .select(*[c for c in docs.columns if c not in ("shard", "slot")], "_seat.shard", "_seat.slot"))
+    seats = placed.withColumn("shard", shard.cast("int")).select(
+        "_row", "shard", (F.col("_place") - begin).cast("bigint").alias("slot"))
+    return rows.join(seats, "_row").drop("_row")
