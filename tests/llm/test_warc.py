@@ -14,7 +14,7 @@ def test_round_trip_with_revisits_and_odd_payloads(spark, tmp_path):
              7: "long " * 50_000}
     rows = spark.createDataFrame([(i, f"http://x/{i} b" if i else None, t, "extra") for i, t in pages.items()],
                                  "record_id bigint, target_uri string, payload string, digest string")
-    write_warc(rows, str(tmp_path / "w"), records_per_archive=2)
+    write_warc(rows, str(tmp_path / "w"), archive_bytes=80_000)
     got = {int(r.record_id): r for r in read_warc(spark, str(tmp_path / "w")).collect()}
     assert got.keys() == pages.keys() and not any(r.problem for r in got.values())
     for i, text in pages.items():

@@ -24,7 +24,8 @@ from tidemark.sources.scratch import store
 GZIP = b"\x1f\x8b\x08"
 BEGIN = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
 ID = "urn:record:"
-RECORDS_PER_ARCHIVE = 10_000
+#: Archives are cut at the number of average records that fills this many bytes.
+ARCHIVE_BYTES = 128 << 20
 
 RECORD = ("archive string, offset bigint, length bigint, problem string, record_type string, record_id string, "
           "target_uri string, payload_bytes bigint, payload_digest string, refers_to string, payload binary")
@@ -43,11 +44,12 @@ def base32_sha1(payload: Column) -> Column:
 
 
 def write_warc(rows: DataFrame, path: str, min_revisit_bytes: int = 0, date: str = "1970-01-01T00:00:00Z",
-               records_per_archive: int = RECORDS_PER_ARCHIVE) -> None:
+               archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Archive ``record_id, target_uri, payload`` (text; NULL is empty) as WARC 1.1 files in ``path``.
 
     Of rows with equal payloads of at least ``min_revisit_bytes`` bytes, the one
-    with the smallest id is written whole and the others refer to it.
+    with the smallest id is written whole and the others refer to it.  Archives hold
+    about ``archive_bytes`` bytes at most, as a reading task takes one whole.
     """
     body = F.coalesce(F.col("payload"), F.lit(""))
     full = rows.select("record_id", "target_uri", body.alias("body"), base32_sha1(body).alias("digest"),
@@ -72,9 +74,11 @@ def write_warc(rows: DataFrame, path: str, min_revisit_bytes: int = 0, date: str
                   f"WARC-Refers-To: <{ID}"), F.col("first").cast("string"), F.lit(">"))),
         F.lit("Content-Type: application/http; msgtype=response"),
         F.concat(F.lit("Content-Length: "), F.octet_length("block").cast("string")))
+    mean = rows.agg(F.avg(F.octet_length(F.coalesce("payload", F.lit(""))))).first()[0] or 0
+    records = max(1, int(archive_bytes / (mean + 500)))                # a header has about 500 bytes
     # The text sink ends each row with the two line ends that close a record.
     (marked.withColumn("block", block).select(F.concat(header, F.lit("\r\n\r\n"), F.col("block")).alias("value"))
-     .write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", records_per_archive).text(path))
+     .write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", records).text(path))
 
 
 def _member(data: memoryview, at: int) -> tuple[bytes, int] | None:
@@ -162,7 +166,7 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
     Plain archives and archives of gzip members are told apart by their content.
     Offsets count the archive's bytes; records of one gzip member share its
     offset.  One task reads an archive whole, so an archive must fit in its
-    memory; the writer's ``records_per_archive`` sees to that.  Without
+    memory; the writer's ``archive_bytes`` sees to that.  Without
     ``payloads`` the column ``payload`` is NULL and records are still checked.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
