@@ -44,6 +44,19 @@ def test_words_that_disclose_an_entity_are_found(spark):
     assert find_disclosures(docs.limit(0)).count() == 0
 
 
+def clue_words(docs):
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    return {r.doc_id: [texts[r.doc_id][c.start:c.end] for c in r.clues] for r in find_disclosures(docs).collect()}
+
+
+def test_telling_words_are_found_anywhere_in_any_text(spark):
+    filler = "and so the day went on as every other day had gone before it " * 20
+    rows = [(i, f"Élan Falcon {filler} jo@mail.example falcon") for i in range(6)]
+    rows += [(10 + i, filler) for i in range(300)] + [(7, f"é {filler} FALCON")]
+    got = clue_words(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert got[0] == ["Élan", "Falcon", "falcon"] and got[7] == ["FALCON"] and got[10] == []
+
+
 def test_overlapping_spans_are_replaced_once():
     text = "call +1 234 567 890 12 or 77"
     assert sanitised_text(text, [(5, 22, "phone"), (8, 22, "card"), (26, 28, "clue")]) == "call [PHONE] or [NUMBER]"

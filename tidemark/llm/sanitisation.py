@@ -1,7 +1,7 @@
 """Remove personal data, and the words that give it away.
 
 Patterns find the entities to protect: e-mail and IP addresses, payment cards
-and phone numbers.  A word beside an entity can reveal it even when the entity
+and phone numbers.  A word in the text can reveal it even when the entity
 itself is gone.  How strongly it does is measured over the whole corpus: the
 pointwise mutual information of word and entity, as a share of all that there is
 to know about the entity,
@@ -10,7 +10,7 @@ to know about the entity,
 
 is 1 for a word that never occurs without the entity and about 0 for an
 unrelated one.  Words above a disclosure threshold are generalised to their
-kind, above a higher one removed.
+kind, above a higher one removed, wherever they stand.
 """
 
 from __future__ import annotations
@@ -18,9 +18,11 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,13 +36,10 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
-#: Words looked at on each side of an entity.
-NEARBY_WORDS = 6
 #: A word says something about an entity only if they met in this many documents.
 MIN_MEETINGS = 3
+SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
 GENERALISE, REMOVE = 0.9, 0.98
 #: The filter for counting words holds 2**26 bits, whatever the number of words.
 BITMAP_WORDS = 1 << 20
@@ -87,64 +86,66 @@ def find_entities(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _nearby(text: str, entities: list[tuple[int, int, int]]) -> Iterator[tuple[str, str, int, int]]:
-    """``entity, word, start, end`` for the words around each entity that belong to none."""
-    taken = [(s, e) for s, _, e in entities]
-    begins, reach = [s for s, _ in taken], 0
-    last_end = [reach := max(reach, e) for _, e in taken]
-    for start, kind, end in entities:
-        value = text[start:end].lower() if kind == 0 else re.sub("[^0-9.]" if kind == 1 else "[^0-9]", "", text[start:end])
-        # 40 characters a word are looked at on each side; a longer word is no clue, it is noise.
-        low, high = max(0, start - 40 * NEARBY_WORDS), min(len(text), end + 40 * NEARBY_WORDS)
-        before = [m for m in WORD.finditer(text, low, start) if m.start() > low or low == 0]
-        after = [m for m in WORD.finditer(text, end, high) if m.end() < high or high == len(text)]
-        for m in before[-NEARBY_WORDS:] + after[:NEARBY_WORDS]:
-            i = bisect_left(begins, m.end()) - 1
-            if i < 0 or last_end[i] <= m.start():
-                yield f"{KINDS[kind]}:{value}", m[0].translate(LOWER), m.start(), m.end()
-
-
-def _detect(docs: DataFrame) -> DataFrame:
-    """Each document with its entities and the words near them."""
-    def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            base, near = [], []
-            for text in batch.column(1):
-                text = text.as_py() or ""
-                entities = find_entities(text)
-                base.append([{"kind": KINDS[k], "start": s, "end": e} for s, k, e in entities])
-                near.append([{"entity": x, "word": w, "start": s, "end": e} for x, w, s, e in _nearby(text, entities)]
-                            if entities else [])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(base, span), pa.array(near, word)],
-                                             ["doc_id", "base", "near"])
-
-    place = [("start", pa.int64()), ("end", pa.int64())]
-    span = pa.list_(pa.struct([("kind", pa.string()), *place]))
-    word = pa.list_(pa.struct([("entity", pa.string()), ("word", pa.string()), *place]))
-    found = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        detect, "doc_id bigint, base array<struct<kind:string,start:bigint,end:bigint>>, "
-                "near array<struct<entity:string,word:string,start:bigint,end:bigint>>")
-    return found.withColumn("row", F.monotonically_increasing_id())
+def _groups(text: str, entities: list[tuple[int, int, int]]) -> set[str]:
+    """What the entities of a text are called when documents are counted."""
+    found = set()
+    for start, number, end in entities:
+        kind, value = KINDS[number], text[start:end].lower()
+        if number:
+            value = re.sub("[^0-9.]" if number == 1 else "[^0-9]", "", value)
+        found.add(f"{kind}:{value}")
+    return found
 
 
-def _documents_with(docs: DataFrame, words: DataFrame) -> DataFrame:
-    """``hash, documents``: in how many documents each of ``words`` (``hash``) occurs."""
+def _met(docs: DataFrame) -> DataFrame:
+    """``row, groups, words`` of the documents with personal data: groups of entities, and hashes of all words."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(0)
+            groups = [_groups(t, find_entities(t)) if t else () for t in texts.to_pylist()]
+            with_any = [i for i, g in enumerate(groups) if g]
+            if with_any:
+                words = []
+                for run in split_words(texts.take(pa.array(with_any)), ALPHANUMERIC):
+                    h = word_hashes(run).view(np.int64)
+                    words += [np.unique(h[a:b]) for a, b in zip(run.bounds[:-1], run.bounds[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([sorted(groups[i]) for i in with_any], pa.list_(pa.string())),
+                     pa.array(words, pa.list_(pa.int64()))], ["groups", "words"])
+
+    return (docs.select("text").mapInArrow(read, "groups array<string>, words array<bigint>")
+            .withColumn("row", F.monotonically_increasing_id()))
+
+
+def _bitmap(words: DataFrame) -> Broadcast[np.ndarray]:
+    """A filter that lets all of ``words`` (``hash``) pass, and few others."""
     bits = words.groupBy(F.shiftright("hash", 6).bitwiseAND(BITMAP_WORDS - 1).alias("w")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(hash & 63 as int))")).alias("bits")).toArrow()
     table = np.zeros(BITMAP_WORDS, np.uint64)
     table[bits["w"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
-    bitmap = docs.sparkSession.sparkContext.broadcast(table)
+    return words.sparkSession.sparkContext.broadcast(table)
+
+
+def _passing(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    bit = table[(hashes >> np.uint64(6)) & np.uint64(BITMAP_WORDS - 1)] >> (hashes & np.uint64(63))
+    return np.flatnonzero(bit & np.uint64(1))
+
+
+def _documents_with(docs: DataFrame, words: DataFrame) -> DataFrame:
+    """``hash, documents``: in how many documents each of ``words`` (``hash``) occurs."""
+    bitmap = _bitmap(words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for run in split_words(batch.column(0), ALPHANUMERIC):
                 h = word_hashes(run)
-                bit = bitmap.value[(h >> np.uint64(6)) & np.uint64(BITMAP_WORDS - 1)] >> (h & np.uint64(63))
-                at = np.flatnonzero(bit & np.uint64(1))
+                at = _passing(h, bitmap.value)
                 if len(at):
-                    text = np.searchsorted(run.bounds, at, side="right").astype(np.uint64)
-                    found.append(np.unique(np.stack([h[at], text], 1), axis=0)[:, 0])
+                    text = np.searchsorted(run.bounds, at, side="right")
+                    order = np.lexsort((text, h[at]))
+                    one, of = h[at][order], text[order]
+                    found.append(one[np.r_[True, (one[1:] != one[:-1]) | (of[1:] != of[:-1])]])
             if found:
                 hashes, n = np.unique(np.concatenate(found), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["hash", "n"])
@@ -153,46 +154,80 @@ def _documents_with(docs: DataFrame, words: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("documents")))
 
 
-def _hashed(words: DataFrame) -> DataFrame:
-    """``word`` with the hash that whole texts are searched by."""
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [word_hashes(run) for run in split_words(batch.column(0), ALPHANUMERIC)]
-            hashes = np.concatenate(found) if found else np.zeros(0, np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(hashes.view(np.int64))], ["word", "hash"])
-
-    return words.mapInArrow(add, "word string, hash bigint")
-
+def _telling_words(docs: DataFrame, generalise: float, remove: float) -> DataFrame:
+    """``hash, kind`` of the words that disclose an entity or a group of them: ``clue`` or ``telltale``."""
+    met = store(_met(docs), "entity_documents")
+    total = float(max(docs.count(), 1))
+    named = met.select("row", F.explode("groups").alias("group"))
+    alike = named.groupBy("group").agg(F.count(F.lit(1)).alias("entity_docs"), F.bit_xor(F.xxhash64("row")).alias("rows"))
+    # Entities found in the same documents tell alike, so a list of addresses counts as one.
+    sets = (named.join(alike, "group").groupBy("row")
+            .agg(F.collect_set(F.struct("rows", "entity_docs")).alias("sets")))
+    together = store(met.select("row", "words").join(sets, "row")
+                     .select(F.explode("sets").alias("of"), "words").select("of", F.explode("words").alias("hash"))
+                     .groupBy("hash", "of").agg(F.count(F.lit(1)).alias("together")), "meetings")
+    counts = _documents_with(docs, together.select("hash"))
+    share = F.col("of.entity_docs") / total
+    known = -F.log(share)
+    given = F.log(F.col("together") / F.col("documents"))
+    told = (together.join(counts, "hash").where((known > 0) & (F.col("together") >= MIN_MEETINGS))
+            .groupBy("hash").agg(F.max((known + given) / known).alias("told")))
+    return told.where(F.col("told") >= generalise).select(
+        "hash", F.when(F.col("told") >= remove, "telltale").otherwise("clue").alias("kind"))
+
+
+def _marked(docs: DataFrame, telling: DataFrame) -> DataFrame:
+    """``docs`` (``text`` last) with ``base``, the entities, and ``clues``, the telling words outside them."""
+    bitmap = _bitmap(telling)
+    names = docs.columns
+    place = [("start", pa.int64()), ("end", pa.int64())]
+    span, word = (pa.list_(pa.struct([x, *place])) for x in (("kind", pa.string()), ("hash", pa.int64())))
 
-def find_disclosures(docs: DataFrame, generalise: float = GENERALISE, remove: float = REMOVE,
-                     min_meetings: int = MIN_MEETINGS) -> DataFrame:
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(len(names) - 1)
+            entities = [find_entities(t) if t else [] for t in texts.to_pylist()]
+            seen: list[list[dict]] = [[] for _ in entities]
+            for run in split_words(texts, ALPHANUMERIC):
+                h = word_hashes(run)
+                at = _passing(h, bitmap.value)
+                if not len(at):
+                    continue
+                # Code points before each byte: all bytes but those that continue a character.
+                points = np.r_[0, np.cumsum((run.data & 0xC0) != 0x80)]
+                text = np.searchsorted(run.bounds, at, side="right") - 1
+                first = points[run.text_start[text]]
+                for i, x, s, e in zip((text + run.first_text).tolist(), h[at].view(np.int64).tolist(),
+                                      (points[run.start[at]] - first).tolist(), (points[run.end[at]] - first).tolist()):
+                    seen[i].append({"hash": x, "start": s, "end": e})
+            for i, found in enumerate(entities):
+                if found and seen[i]:
+                    begins, ends = [s for s, _, _ in found], list(accumulate((e for _, _, e in found), max))
+                    seen[i] = [w for w in seen[i]
+                               if not (k := bisect_left(begins, w["end"])) or ends[k - 1] <= w["start"]]
+            base = [[{"kind": KINDS[k], "start": s, "end": e} for s, k, e in found] for found in entities]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(base, span), pa.array(seen, word)],
+                                             [*names, "base", "seen"])
+
+    schema = (docs.withColumn("base", F.lit(None).cast(SPANS))
+              .withColumn("seen", F.lit(None).cast("array<struct<hash:bigint,start:bigint,end:bigint>>")).schema)
+    rows = store(docs.mapInArrow(mark, schema).withColumn("_row", F.monotonically_increasing_id()), "marked_documents")
+    clues = (rows.select("_row", F.inline("seen")).join(telling, "hash").groupBy("_row")
+             .agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("clues")))
+    ordered = F.transform("clues", lambda c: F.struct(c["kind"].alias("kind"), c["start"].alias("start"), c["end"].alias("end")))
+    return rows.join(clues, "_row", "left").select(*names, "base", F.coalesce(ordered, F.array().cast(SPANS)).alias("clues"))
+
+
+def find_disclosures(docs: DataFrame, generalise: float = GENERALISE, remove: float = REMOVE) -> DataFrame:
     """``doc_id, base, clues`` for every row of ``docs`` (``doc_id, text``).
 
-    ``base`` are the entities as ``kind, start, end`` in code points; ``clues`` the
-    words near them that disclose them, of kind ``clue`` (to generalise) or
-    ``telltale`` (to remove).  NULL texts have neither.  Repeated rows are judged
-    one by one and count as documents of their own.
+    ``base`` are the entities as ``kind, start, end`` in code points; ``clues`` all
+    occurrences of words that disclose an entity of this or another text, of kind
+    ``clue`` (to generalise) or ``telltale`` (to remove).  NULL texts have neither.
+    Repeated rows are judged one by one and count as documents of their own.
     """
-    rows = store(_detect(docs), "entities")
-    near = rows.where(F.size("near") > 0).select("row", F.inline("near"))
-    met = store(near.select("row", "entity", "word").distinct().groupBy("entity", "word")
-                .agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= min_meetings), "meetings")
-    words = store(_hashed(met.select("word").distinct()), "clue_words")
-    word_counts = words.join(_documents_with(docs, words), "hash").select("word", F.col("documents").alias("word_docs"))
-    entity_counts = (near.select("row", "entity").distinct().groupBy("entity")
-                     .agg(F.count(F.lit(1)).alias("entity_docs")))
-    total = rows.count()
-    known = F.log(F.lit(float(max(total, 1))) / F.col("entity_docs"))
-    given = F.log(F.col("together") / F.col("word_docs"))
-    telling = store(met.join(word_counts, "word").join(entity_counts, "entity")
-                    .withColumn("told", F.when(known > 0, (known + given) / known).otherwise(0.0))
-                    .where(F.col("told") >= generalise)
-                    .select("entity", "word", F.when(F.col("told") >= remove, "telltale").otherwise("clue").alias("kind")),
-                    "disclosures")
-    clues = (near.join(telling, ["entity", "word"]).groupBy("row")
-             .agg(F.array_distinct(F.collect_list(F.struct("kind", "start", "end"))).alias("clues")))
-    empty = F.array().cast("array<struct<kind:string,start:bigint,end:bigint>>")
-    return rows.join(clues, "row", "left").select("doc_id", "base", F.coalesce("clues", empty).alias("clues"))
+    telling = store(_telling_words(docs, generalise, remove), "disclosures")
+    return _marked(docs.select(F.col("doc_id").cast("bigint"), "text"), telling).drop("text")
 
 
 def sanitised_text(text: str, spans: list[tuple[int, int, str]]) -> str:
@@ -211,7 +246,7 @@ def sanitised_text(text: str, spans: list[tuple[int, int, str]]) -> str:
 
 def sanitise(docs: DataFrame, generalise: float = GENERALISE, remove: float = REMOVE) -> DataFrame:
     """``docs`` with sanitised texts.  Texts without findings and rows without an id are passed on as they are."""
-    found = find_disclosures(docs, generalise, remove).where(F.size("base") > 0)
+    found = find_disclosures(docs, generalise, remove).where(F.size("base") + F.size("clues") > 0)
     spans = store(found.groupBy("doc_id").agg(F.first(F.concat("base", "clues")).alias("_spans")), "spans")
     joined = docs.join(spans, "doc_id", "left").select(*docs.columns, "_spans")
     clean = F.udf(lambda text, spans: sanitised_text(text or "", [(s.start, s.end, s.kind) for s in spans or []]))
