@@ -57,6 +57,15 @@ def test_telling_words_are_found_anywhere_in_any_text(spark):
     assert got[0] == ["Élan", "Falcon", "falcon"] and got[7] == ["FALCON"] and got[10] == []
 
 
+def test_entities_that_occur_once_are_disclosed_by_what_they_share(spark):
+    rows = [(i, f"the oncology ward wrote to p{i}x@clinic.example today") for i in range(8)]
+    rows += [(20 + i, f"the shop wrote to q{i}x@shop{i}.example today") for i in range(40)]
+    rows += [(100 + i, "the other ward of the shop wrote today to nobody") for i in range(200)]
+    got = clue_words(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert all(got[i] == ["oncology"] for i in range(8))
+    assert not any(got[i] for i in range(20, 300) if i in got)
+
+
 def test_overlapping_spans_are_replaced_once():
     text = "call +1 234 567 890 12 or 77"
     assert sanitised_text(text, [(5, 22, "phone"), (8, 22, "card"), (26, 28, "clue")]) == "call [PHONE] or [NUMBER]"

@@ -11,10 +11,15 @@ to know about the entity,
 is 1 for a word that never occurs without the entity and about 0 for an
 unrelated one.  Words above a disclosure threshold are generalised to their
 kind, above a higher one removed, wherever they stand.
+
+Most addresses and numbers occur once.  What they share with others (kind, mail
+domain, first digits) recurs, so it is measured beside the exact values, over
+whole documents and with smoothed probabilities.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
@@ -37,8 +42,12 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
-#: A word says something about an entity only if they met in this many documents.
-MIN_MEETINGS = 3
+#: Cards and phone numbers that begin with the same digits form a group.
+PREFIX = 6
+#: Unseen documents, with the usual share of entities, that every word is taken to have besides its own.
+PRIOR = 0.25
+#: Meetings of a word and an entity that would come about by accident more often than this say nothing.
+CHANCE = 0.01
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
 GENERALISE, REMOVE = 0.9, 0.98
 #: The filter for counting words holds 2**26 bits, whatever the number of words.
@@ -87,13 +96,14 @@ def find_entities(text: str) -> list[tuple[int, int, int]]:
 
 
 def _groups(text: str, entities: list[tuple[int, int, int]]) -> set[str]:
-    """What the entities of a text are called when documents are counted."""
+    """What the entities of a text are called when documents are counted: their values, and what they have in common."""
     found = set()
     for start, number, end in entities:
         kind, value = KINDS[number], text[start:end].lower()
         if number:
             value = re.sub("[^0-9.]" if number == 1 else "[^0-9]", "", value)
-        found.add(f"{kind}:{value}")
+        common = value.partition("@")[2] if number == 0 else value.rpartition(".")[0] if number == 1 else value[:PREFIX]
+        found |= {kind, f"{kind}:{value}", f"{kind} of {common}"}
     return found
 
 
@@ -169,8 +179,8 @@ def _telling_words(docs: DataFrame, generalise: float, remove: float) -> DataFra
     counts = _documents_with(docs, together.select("hash"))
     share = F.col("of.entity_docs") / total
     known = -F.log(share)
-    given = F.log(F.col("together") / F.col("documents"))
-    told = (together.join(counts, "hash").where((known > 0) & (F.col("together") >= MIN_MEETINGS))
+    given = F.log((F.col("together") + PRIOR * share) / (F.col("documents") + PRIOR))
+    told = (together.join(counts, "hash").where((known > 0) & (F.col("together") * known >= -math.log(CHANCE)))
             .groupBy("hash").agg(F.max((known + given) / known).alias("told")))
     return told.where(F.col("told") >= generalise).select(
         "hash", F.when(F.col("told") >= remove, "telltale").otherwise("clue").alias("kind"))
