@@ -69,3 +69,10 @@ def test_entities_that_occur_once_are_disclosed_by_what_they_share(spark):
 def test_overlapping_spans_are_replaced_once():
     text = "call +1 234 567 890 12 or 77"
     assert sanitised_text(text, [(5, 22, "phone"), (8, 22, "card"), (26, 28, "clue")]) == "call [PHONE] or [NUMBER]"
+
+
+def test_every_row_is_sanitised_by_its_own_text(spark):
+    rows = [(None, "to a@b.example"), (1, "write to c@d.example now"), (1, "nothing here"), (None, None), (1, "x e@f.example")]
+    got = sanitise(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in got) == [
+        (0, ""), (0, "to [EMAIL]"), (1, "nothing here"), (1, "write to [EMAIL] now"), (1, "x [EMAIL]")]

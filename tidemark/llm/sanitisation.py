@@ -255,10 +255,10 @@ def sanitised_text(text: str, spans: list[tuple[int, int, str]]) -> str:
 
 
 def sanitise(docs: DataFrame, generalise: float = GENERALISE, remove: float = REMOVE) -> DataFrame:
-    """``docs`` with sanitised texts.  Texts without findings and rows without an id are passed on as they are."""
-    found = find_disclosures(docs, generalise, remove).where(F.size("base") + F.size("clues") > 0)
-    spans = store(found.groupBy("doc_id").agg(F.first(F.concat("base", "clues")).alias("_spans")), "spans")
-    joined = docs.join(spans, "doc_id", "left").select(*docs.columns, "_spans")
-    clean = F.udf(lambda text, spans: sanitised_text(text or "", [(s.start, s.end, s.kind) for s in spans or []]))
-    return joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text"))
-                             .otherwise(clean("text", "_spans"))).drop("_spans")
+    """``docs`` with sanitised texts, row by row.  Texts without findings are passed on as they are."""
+    telling = store(_telling_words(docs, generalise, remove), "disclosures")
+    rest = [c for c in docs.columns if c != "text"]
+    found = _marked(docs.select(F.struct(*rest).alias("rest"), "text"), telling)
+    clean = F.udf(lambda text, spans: sanitised_text(text or "", [(s.start, s.end, s.kind) for s in spans]))
+    text = F.when(F.size("base") + F.size("clues") > 0, clean("text", F.concat("base", "clues"))).otherwise(F.col("text"))
+    return found.select("rest.*", text.alias("text")).select(*docs.columns)
