@@ -47,6 +47,18 @@ def test_main_text_of_pages(spark):
     assert [len(r.text) for r in got if r.page_id == 4] == [499_999]
 
 
+def test_a_wrapper_named_like_boilerplate_keeps_its_article():
+    prose = "It rained all day long, and nobody in the village left the house before the evening came at last."
+    rest = '<div class="sidebar"><p>Some words about the author of this site.</div><footer>&copy; someone</footer>'
+    for name in ("content has-sidebar", "no-sidebar", "with-comments", "search-result"):
+        assert main_text(f'<div class="{name}"><h1>Rain</h1><p>{prose}<p>{prose}</div>{rest}') == f"Rain\n{prose}\n{prose}", name
+    for name in ("search", "sidebar-layout", "comments-open"):
+        page = f'<div class="{name}"><nav><a href="/">Home</a></nav><article><p>{prose}<p>{prose}</article>{rest}</div>'
+        assert main_text(page) == f"{prose}\n{prose}", name
+    teaser = f'<div class="related"><article><p>{prose}</article></div>'
+    assert main_text(f"<main><p>{prose}<p>{prose}</main>{teaser}") == f"{prose}\n{prose}"
+
+
 def test_minimum_cut_equals_the_best_labelling():
     rng = np.random.default_rng(4)
     for _ in range(60):

@@ -36,6 +36,8 @@ BOILERPLATE_MARKS = frozenset(
     "contentinfo cookie cookies copyright disclaimer disqus footer gdpr header login masthead menu modal nav navbar "
     "navigation newsletter notice notification pagination popup promo promoted recommended related replies reply "
     "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Names that begin so tell what an element has or lacks, not what it is.
+QUALIFIERS = frozenset("has have no not with without".split())
 CONTENT_MARKS = frozenset("article articlebody content entry main post story".split())
 
 #: Added cost, in the scale of one strong hint, of labelling a block against what is seen.
@@ -56,7 +58,13 @@ def _zone(name: str, more: str, inside_content: bool) -> int:
         return 1
     if name in ("article", "main"):
         return -1
-    words = {w for m in MARKS.finditer(more) for w in re.split(r"[^a-z]+", "".join(filter(None, m.groups())).lower())}
+    words: set[str] = set()
+    for m in MARKS.finditer(more):
+        for mark in "".join(filter(None, m.groups())).lower().split():
+            parts = re.split(r"[^a-z]+", mark)
+            said = next((i for i, w in enumerate(parts) if w in QUALIFIERS), len(parts))
+            found = set(parts[:said])
+            words |= found - {"search"} if found & {"result", "results"} else found     # results are what was asked for
     if words & BOILERPLATE_MARKS and not (inside_content and words & {"header"}) and name not in ("body", "html"):
         return 1
     return -1 if words & CONTENT_MARKS else 0
@@ -66,24 +74,28 @@ def blocks(html: str) -> list[Block]:
     """The page's non-empty text blocks in order, with their evidence."""
     out: list[Block] = []
     parts: list[str] = []
+    unlinked: list[float] = []                      # characters of each block outside links
     linked = 0
-    stack: list[tuple[str, int, int, int]] = []     # name, number, boilerplate and content elements around
+    stack: list[tuple[str, int, int]] = []          # name, number, content elements around
     number = at = 0
     in_link = False
+    bad_elements: set[int] = set()
+    around: list[int] | None = None                 # elements that hold every article of the page
 
     def close() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
             names = {s[0] for s in stack[-4:]}
-            _, _, bad, good = stack[-1] if stack else ("", 0, 0, 0)
+            good = stack[-1][2] if stack else 0
             links = min(1.0, linked / len(text))
             words = text.count(" ") + 1
             heading = bool(names & {"h1", "h2", "h3", "h4", "h5", "h6"})
             prose = min(1.0, words / 20) * (1 - links)
             out.append(Block(text, tuple(s[1] for s in stack if s[0] not in INLINE),
                              INSIDE_CONTENT * (good > 0) + PROSE * prose + HEADING * heading,
-                             INSIDE_BOILERPLATE * (bad > 0) + LINKS * links + TERSE * (words < 5)))
+                             LINKS * links + TERSE * (words < 5)))
+            unlinked.append(len(text) * (1 - links))
         parts.clear()
         linked = 0
 
@@ -116,12 +128,28 @@ def blocks(html: str) -> list[Block]:
                     if stack[i][0] not in INLINE:
                         break
             number += 1
-            _, _, bad, good = stack[-1] if stack else ("", 0, 0, 0)
+            good = stack[-1][2] if stack else 0
             zone = 0 if name in INLINE else _zone(name, tag["more"], good > 0)
-            stack.append((name, number, bad + (zone > 0), good + (zone < 0)))
+            if zone > 0:
+                bad_elements.add(number)
+            elif zone < 0:
+                if around is None:
+                    around = [s[1] for s in stack]
+                else:
+                    same = next((i for i, (a, s) in enumerate(zip(around, stack)) if a != s[1]), min(len(around), len(stack)))
+                    del around[same:]
+            stack.append((name, number, good + (zone < 0)))
         in_link = any(s[0] == "a" for s in stack[-4:])
     parts.append(html[at:])
     close()
+    # What holds every article and most of the text is the page's wrapper, whatever it is called.
+    held = dict.fromkeys(bad_elements.intersection(around or ()), 0.0)
+    for block, size in zip(out, unlinked):
+        for element in held.keys() & set(block.path) if held else ():
+            held[element] += size
+    bad_elements -= {element for element, size in held.items() if size > sum(unlinked) / 2}
+    for block in out:
+        block.boilerplate += INSIDE_BOILERPLATE * (not bad_elements.isdisjoint(block.path))
     return out
 
 
