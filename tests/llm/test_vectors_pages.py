@@ -1,7 +1,7 @@
 import numpy as np
 
 from tidemark.llm.html_text import extract_text, main_text, minimum_cut
-from tidemark.llm.vectors import near_duplicate_vectors
+from tidemark.llm.vectors import near_duplicate_vectors, passes_needed
 
 
 def test_links_and_groups_match_brute_force(spark):
@@ -29,6 +29,21 @@ def test_links_and_groups_match_brute_force(spark):
     assert [(got[i].n_links, got[i].component_id) for i in (n + 5, n + 6)] == [(1, n + 5)] * 2
 
 
+def test_isolated_pairs_are_found_in_large_tables(spark):
+    rng = np.random.default_rng(6)
+    one, other = rng.standard_normal((2, 2000, 64))
+    one /= np.linalg.norm(one, axis=1)[:, None]
+    other -= (one * other).sum(1)[:, None] * one
+    other /= np.linalg.norm(other, axis=1)[:, None]
+    pairs = np.concatenate([one, 0.801 * one + np.sqrt(1 - 0.801 ** 2) * other])
+    # One neighbour and a wide angle ask as much of 4,000 vectors as the defaults do of a very large table.
+    found = near_duplicate_vectors(spark.createDataFrame(list(enumerate(pairs.tolist())), "vec_id bigint, embedding array<double>"),
+                                   threshold=0.8, neighbours=1)
+    assert found.where("n_links > 0").count() >= 0.97 * len(pairs)
+    needed = [passes_needed(10 ** n, 0.95) for n in (3, 6, 7, 8, 9)]
+    assert needed == sorted(needed) and needed[0] == 16 and needed[-1] > 50
+
+
 PAGE = """<!DOCTYPE html><title>No</title><style>p{}</style><script>var t="</p>";</script><header><h1>Site</h1></header>
 <nav><ul><li><a href="/a">Home</a><li><a href='/b>'>News</a></ul></nav><div class="cookie-notice">We use cookies.</div>
 <article><h1>Tea &amp; cake</h1><p><b>First</b> paragraph,<br>with   a break and a few more words in it.<p>Short.

@@ -3,7 +3,9 @@
 In each pass a vector's key is the string of its signs against random
 hyperplanes, so close vectors share long beginnings.  Vectors are sorted by that
 string and compared with the next few in the order; what one pass separates,
-another brings together.  Verified pairs of all passes are united.
+another brings together.  Verified pairs of all passes are united.  The more
+vectors there are, the longer the beginning that neighbours in the order share, so
+the number of passes follows from the number of vectors.
 
 The windows find which vectors belong together, not how many partners each has:
 that is then counted exactly inside each group.  In a large group, vectors within
@@ -17,6 +19,7 @@ table is a single row of every pass.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -27,7 +30,9 @@ from pyspark.sql import functions as F
 from tidemark.llm.graph import components, spanning_stars
 from tidemark.sources.scratch import store
 
-PASSES, NEIGHBOURS, BITS = 16, 32, 64
+#: Fewest passes, whatever the size of the table, and the share of close pairs that they are to find.
+PASSES, RECALL = 16, 0.99
+NEIGHBOURS, BITS = 32, 64
 #: Rows of a group that are counted against each other at once.
 BLOCK = 512
 #: About as many vectors of a large group give its centre.
@@ -35,6 +40,21 @@ CENTRE_ROWS = 64
 CHUNK_ROWS = 1 << 13
 
 
+def passes_needed(vectors: int, threshold: float, neighbours: int = NEIGHBOURS, recall: float = RECALL) -> int:
+    """Passes that find a pair at ``threshold`` among ``vectors`` others with probability ``recall``.
+
+    Two vectors at an angle a have equal signs with probability 1 - a / pi.  If
+    their strings part after s signs, no more than about vectors / 2 ** s others lie
+    between them, so one pass finds them if s is at least log2(vectors / neighbours).
+    This takes the hyperplanes to halve the vectors evenly.
+    """
+    shared = max(0.0, math.log2(max(vectors, 1) / max(neighbours, 1)))
+    found = (1 - math.acos(max(-1.0, min(1.0, threshold))) / math.pi) ** shared
+    if found >= recall:
+        return PASSES
+    return max(PASSES, math.ceil(math.log1p(-recall) / math.log1p(-found))) if found > 0 else PASSES
+
+
 def _tagged(vectors: DataFrame, vec_id: str, embedding: str) -> DataFrame:
     """Each row with its vector's bytes and a digest of them; both NULL if it links with nothing."""
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,21 +218,24 @@ def _partner_counts(members: DataFrame, threshold: float) -> DataFrame:
             .groupBy("node").agg(F.sum("links").alias("links")))
 
 
-def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, passes: int = PASSES,
+def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, passes: int | None = None,
                            neighbours: int = NEIGHBOURS, seed: int = 11, vec_id: str = "vec_id",
                            embedding: str = "embedding") -> DataFrame:
     """``vec_id, n_links, component_id`` for every row of ``vectors``.
 
     Vectors link at a cosine of ``threshold`` or more, in double precision.
     Vectors that are NULL, empty, zero or hold NULL or non-finite numbers link
-    with nothing, and so do vectors of different lengths.  More ``passes`` or
-    ``neighbours`` raise the share of close pairs that are found; none below the
-    threshold is ever linked.
+    with nothing, and so do vectors of different lengths.  Without ``passes`` there
+    are as many as find a pair at the threshold with probability ``RECALL``; more
+    ``passes`` or ``neighbours`` raise that share.  No pair below the threshold is
+    ever linked.
     """
     tagged = store(_tagged(vectors, vec_id, embedding), "vectors")
     groups = store(tagged.where("digest is not null").groupBy("digest").agg(
         F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"), F.any_value("data").alias("data"))
         .where("node is not null"), "distinct_vectors")
+    if passes is None:
+        passes = passes_needed(groups.count(), threshold, neighbours)
     found = store(components(_window_links(groups, threshold, passes, neighbours, seed)), "vector_groups")
     named = found.unionByName(found.select(F.col("component").alias("node"), "component").distinct())
     members = groups.join(named, "node")
