@@ -54,6 +54,11 @@ def test_later_records_are_recovered_after_damage():
     assert spell(b"") == [] and spell(b"no archive at all") == [(0, 17, "gap")]
 
 
+def test_headers_of_any_length_are_read():
+    long = record("one text").replace(b"WARC-Type", b"WARC-Target-URI: http://x/" + b"a" * 100_000 + b"\r\nWARC-Type")
+    assert spell(long + record("two text")) == [(0, len(long), "one"), (len(long), len(record("two text")), "two")]
+
+
 def test_gzip_members_are_salvaged_one_by_one():
     members = [gzip.compress(record(t)) for t in ("one text", "two text", "three text")]
     broken = bytearray(members[1])

@@ -23,6 +23,8 @@ from tidemark.sources.scratch import store
 
 GZIP = b"\x1f\x8b\x08"
 BEGIN = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
+#: A header ends with an empty line; where another record begins before that, it has no end.
+HEADER_END = re.compile(rb"\r\n(?:\r\n|WARC/1\.[01]\r\n)")
 ID = "urn:record:"
 #: Archives are cut at the number of average records that fills this many bytes.
 ARCHIVE_BYTES = 128 << 20
@@ -98,9 +100,10 @@ def _record(data: bytes, at: int) -> tuple[dict, int] | str:
     """The record at ``at`` and the offset after it, or what is wrong with it."""
     if not data.startswith(b"WARC/1.", at):
         return "no version line"
-    end = data.find(b"\r\n\r\n", at, at + (1 << 16))
-    if end < 0:
+    closing = HEADER_END.search(data, at)
+    if not closing or closing[0] != b"\r\n\r\n":
         return "no end of header"
+    end = closing.start()
     lines = data[at:end].decode("utf-8", "replace").split("\r\n")[1:]
     head = {k.strip().lower(): v.strip() for k, found, v in (line.partition(":") for line in lines) if found}
     size = head.get("content-length", "")
