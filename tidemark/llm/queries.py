@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (decontamination, html_text, mixing, quality, sanitisation, sharding, simhash, toxicity,
-                          vectors, warc)
+from tidemark.llm import (decontamination, html_text, language, mixing, quality, ranked_search, sanitisation, sharding,
+                          simhash, toxicity, vectors, warc)
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import table_path
 
@@ -109,3 +109,16 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
     placed = sharding.interleaved_shards(docs, shards=24)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "source")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's language, learnt without the held-out fifth."""
+    docs, held = _read(spark, root, "documents").select("doc_id", "text", "lang"), _fold(5) == 0
+    model = language.fit_languages(docs.where(~held))
+    return language.identify_languages(docs.drop("lang"), model).select(
+        "doc_id", held.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def benchmark_sources(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that resemble each benchmark item most."""
+    return ranked_search.best_documents(_read(spark, root, "documents"), _read(spark, root, "benchmark"), k=50)
