@@ -337,18 +337,21 @@ def repaired_turns(turns: DataFrame, plan: RepairPlan) -> DataFrame:
 def _spoken(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per turn of the repaired conversations; the cheapest edits never insert more than two in a row."""
     for batch in batches:
-        for i in range(len(batch)):
-            first, audit, speakers = (batch.column(c)[i].as_py() for c in ("first_at", "audit", "speakers"))
-            edits, added = np.frombuffer(audit.encode(), "S1"), np.frombuffer(speakers.encode(), "S1")
-            of_row = edits != b"I"
-            at = first + np.cumsum(of_row) - of_row
-            run = np.arange(len(edits)) - np.maximum.accumulate(np.where(of_row, np.arange(len(edits)), -1)) - 1
-            place = 4 * at + np.where(of_row, 3, run)
-            stays = edits != b"D"
-            yield pa.RecordBatch.from_arrays(
-                [pa.repeat(batch.column("conv_id")[i], int(stays.sum())), pa.array(place[stays]),
-                 pa.array(edits[stays].astype("U1")), pa.array(added[stays].astype("U1")),
-                 pa.array(at[stays], mask=~of_row[stays])], ["conv_id", "place", "edit", "speaker", "at"])
+        audits = batch.column("audit").to_pylist()
+        edits = np.frombuffer("".join(audits).encode(), "S1")
+        added = np.frombuffer("".join(batch.column("speakers").to_pylist()).encode(), "S1")
+        starts = np.cumsum([0, *map(len, audits)])
+        of, edit = np.repeat(np.arange(len(audits)), np.diff(starts)), np.arange(len(edits))
+        from_row = edits != b"I"
+        rows = np.concatenate([[0], np.cumsum(from_row)])        # rows before each edit, in the whole batch
+        at = batch.column("first_at").to_numpy()[of] + rows[:-1] - rows[starts[of]]
+        latest = np.maximum(np.maximum.accumulate(np.where(from_row, edit, -1)), starts[of] - 1)
+        place = 4 * at + np.where(from_row, 3, edit - latest - 1)
+        stays = edits != b"D"
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("conv_id").take(pa.array(of[stays])), pa.array(place[stays]), pa.array(edits[stays].astype("U1")),
+             pa.array(added[stays].astype("U1")), pa.array(at[stays], mask=~from_row[stays])],
+            ["conv_id", "place", "edit", "speaker", "at"])
 
 
 def conversation_digests(repaired: DataFrame) -> DataFrame:
