@@ -238,7 +238,7 @@ def scd2_history(log, spec):
             if k in current:
                 current[k]["effective_to"] = t
                 del current[k]
-            if k not in before or s["op"] != "DELETE":
+            if s["op"] != "DELETE":
                 v = dict({c: s[c] for c in spec.dimension_columns}, effective_from=t,
                          effective_to=None)
                 versions.append(v)

@@ -92,6 +92,17 @@ def test_history_with_hot_key(spark):
         assert got[key(v)]["department_name"] == v["department_name"]
 
 
+def test_history_of_a_key_deleted_in_the_file_that_inserted_it(spark):
+    """No version opens for it until a later file revives it."""
+    first, second = dt.datetime(2026, 1, 5), dt.datetime(2026, 2, 5)
+    events = [("INSERT", first, 1, "Toys"), ("DELETE", first, 2, "Toys"), ("UPDATE", second, 1, "Games")]
+    log = [dict(department_id=950, department_name=name, op=op, record_hash=name, phase=1, file_ts=ts,
+                file_path=f"{ts:%m}.json", line_no=line) for op, ts, line, name in events]
+    got = scd2.history_from_states(cdc.fold_changes(_frame(spark, log), SPEC), SPEC).collect()
+    assert [(r.department_name, r.effective_from, r.effective_to) for r in got] == [("Games", second, None)]
+    assert not scd2.history_from_states(cdc.fold_changes(_frame(spark, log[:2]), SPEC), SPEC).count()
+
+
 def test_stored_state_seeds_later_batches(spark):
     log = _events(seed=3, keys=20, hot_events=200, files=10)
     half = len(log) // 2

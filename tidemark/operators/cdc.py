@@ -243,12 +243,11 @@ def final_state(annotated: DataFrame, spec: EntitySpec) -> DataFrame:
                 "created_ts", "updated_ts")
 
 
-def apply_to_state(state: DataFrame, events: DataFrame, spec: EntitySpec) -> DataFrame:
-    """New state after applying ``events`` to a stored ``state``.
+def changed_states(state: DataFrame, events: DataFrame, spec: EntitySpec) -> DataFrame:
+    """New rows of the keys in ``events``, which all come after those that made the stored ``state``.
 
-    Only keys the events touch are folded; the rest of the state passes
-    through unchanged (an anti join), so a small batch costs a scan of the
-    state plus a fold of its own keys.
+    Only the stored rows of these keys and the events themselves are folded.
+    Applying the same events again gives the same rows.
     """
     touched = events.select(spec.key).distinct()
     seeds = stored_as_events(state.join(touched, spec.key, "left_semi"), spec)
@@ -258,9 +257,13 @@ def apply_to_state(state: DataFrame, events: DataFrame, spec: EntitySpec) -> Dat
             ev = ev.withColumn(c, F.lit(None).cast(seeds.schema[c].dataType))
     ev = ev.withColumn("_stored", F.lit(False))
     annotated = annotate_actions(seeds.unionByName(ev.select(*seeds.columns)), spec)
-    changed = final_state(annotated, spec)
-    untouched = state.join(touched, spec.key, "left_anti")
-    return untouched.unionByName(changed.select(*state.columns))
+    return final_state(annotated, spec)
+
+
+def apply_to_state(state: DataFrame, events: DataFrame, spec: EntitySpec) -> DataFrame:
+    """New state after applying ``events`` to a stored ``state``; rows of other keys pass through."""
+    untouched = state.join(events.select(spec.key).distinct(), spec.key, "left_anti")
+    return untouched.unionByName(changed_states(state, events, spec).select(*state.columns))
 
 
 def refold(state: DataFrame, events: DataFrame, log: DataFrame, spec: EntitySpec) -> DataFrame:

@@ -46,7 +46,7 @@ def history_from_states(folded: DataFrame, spec: EntitySpec,
     with_prev = per_batch.withColumn("_prev", F.lag("_state").over(w))
     changed = with_prev.where(~F.col("_state").eqNullSafe(F.col("_prev")))
     changed = changed.withColumn("_next_ts", F.lead("_batch_ts").over(w))
-    opens = F.col("_prev").isNull() | ~F.col("_state.op").eqNullSafe(F.lit("DELETE"))
+    opens = ~F.col("_state.op").eqNullSafe(F.lit("DELETE"))
     versions = changed.where(opens & F.col("_state").isNotNull())
     cols = [F.col(f"_state.{c}").alias(c) for c in spec.dimension_columns]
     current = F.col("_next_ts").isNull()
