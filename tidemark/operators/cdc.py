@@ -65,7 +65,7 @@ def chunk_of(chunk_lines: int = CHUNK_LINES) -> Column:
                     F.col("_path").alias("f"), line_slice.alias("l"), hash_slice.alias("h"))
 
 
-def _two_level(df: DataFrame, key: str, specs: dict[str, tuple[str, Column, bool]],
+def chunked_scan(df: DataFrame, key: str, specs: dict[str, tuple[str, Column, bool]],
                backward: bool = False) -> DataFrame:
     """Prefix (or, with ``backward``, suffix) min/max per key without a per-key task.
 
@@ -109,7 +109,7 @@ def two_level_scan(df: DataFrame, key: str, specs: dict[str, tuple[str, Column,
                    backward: bool = False, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Per-key prefix/suffix min or max over change-log events in arrival order."""
     e = df.withColumn("_ord", order_struct()).withColumn("_chunk", chunk_of(chunk_lines))
-    return _two_level(e, key, specs, backward)
+    return chunked_scan(e, key, specs, backward)
 
 
 def annotate_actions(events: DataFrame, spec: EntitySpec,
@@ -125,7 +125,7 @@ def annotate_actions(events: DataFrame, spec: EntitySpec,
     op, stored = F.col("op"), F.col("_stored")
     e = events.withColumn("_ord", order_struct()).withColumn("_chunk", chunk_of(chunk_lines))
     pair = F.struct(F.col("_ord").alias("o"), F.col("record_hash").alias("h"))
-    e = _two_level(e, spec.key, {
+    e = chunked_scan(e, spec.key, {
         "_seed": ("min", F.when((op == "INSERT") | stored, pair), False),
         "_upd": ("max", F.when(op == "UPDATE", pair), False),
     })
@@ -195,7 +195,7 @@ def fold_changes(events: DataFrame, spec: EntitySpec,
     e = annotate_actions(events, spec, chunk_lines)
     keeps_values = F.col("action").isin("INSERTED", "UPDATED", "STORED")
     effective = F.col("action").isin(*APPLIED, "STORED")
-    e = _two_level(e, spec.key, {
+    e = chunked_scan(e, spec.key, {
         "_vals": ("max", F.when(keeps_values, F.struct(F.col("_ord").alias("o"),
                                                        _values(spec).alias("v"))), True),
         "_last": ("max", F.when(effective, F.struct(F.col("_ord").alias("o"),

@@ -78,11 +78,11 @@ def stream_order_totals(spark: SparkSession, root: str, run_dir: str | None = No
     log = change_log(spark, root, spec).drop("_dropped")
     log.write.mode("overwrite").parquet(f"{d}/log/batch_id=0")
     schema = spark.read.parquet(f"{d}/log").drop("batch_id").schema
-    q = silver_streams.start_order_totals(spark, f"{d}/log", schema, spec, f"{d}/state",
-                                          f"{d}/totals", f"{d}/changes", f"{d}/_checkpoint")
-    q.awaitTermination()
-    return snap.latest(spark, f"{d}/totals",
-                       "order_id bigint, total_items bigint, total_amount decimal(20,2)")
+    state, totals = (silver_streams.state_table(spark, f"{d}/state", spec, buckets=16),
+                     silver_streams.totals_table(spark, f"{d}/totals", buckets=16))
+    silver_streams.start_order_totals(spark, f"{d}/log", schema, spec, state, totals, f"{d}/changes",
+                                      f"{d}/_checkpoint").awaitTermination()
+    return totals.read().drop("stored_items")
 
 
 def stream_order_totals_batch(spark: SparkSession, root: str) -> DataFrame:
