@@ -38,6 +38,25 @@ def test_mixing_odd_tables(spark):
     assert mix_sources(odd.limit(0), tempered_weights(odd)).count() == 0
 
 
+def test_columns_of_any_name_survive(spark):
+    names = ["doc_id", "text", "source", "_key", "_count", "_order", "_uniform", "_cumulative", "_for", "_row", "row", "n"]
+    docs = spark.createDataFrame([(i, f"t{i}", "a", *range(i, i + 9)) for i in range(9)],
+                                 ", ".join(f"{c} {'string' if c in ('text', 'source') else 'bigint'}" for c in names))
+    rows = sorted(map(tuple, docs.collect()))
+    mixed = mix_sources(docs, tempered_weights(docs), epochs=60.0)
+    assert mixed.columns == [*names, "copy"] and sorted(set(r[:-1] for r in map(tuple, mixed.collect()))) == rows
+    placed = interleaved_shards(docs, shards=2)
+    assert placed.columns == [*names, "shard", "slot"] and sorted(r[:-2] for r in map(tuple, placed.collect())) == rows
+
+
+def test_copies_of_a_document_are_spread(spark):
+    docs = spark.createDataFrame([(i // 4, "same", "a") for i in range(1200)], "doc_id bigint, text string, source string")
+    shards = {}
+    for r in interleaved_shards(docs, shards=24).collect():
+        shards.setdefault(r.doc_id, set()).add(r.shard)
+    assert sum(len(s) for s in shards.values()) / len(shards) > 3.5      # 3.8 expected
+
+
 def test_every_shard_matches_the_mixture(spark):
     docs = documents(spark)
     docs = docs.union(docs.where("doc_id < 50")).withColumnRenamed("text", "slot")

@@ -40,7 +40,10 @@ def test_held_out_toxicity_and_spans(spark, corpus):
                                 "doc_id bigint, text string")
     scores = {(r.doc_id, len(r.spans)): r.score for r in score_toxicity(odd, model).collect()}
     assert scores[1, 0] == scores[2, 0] < 0.5 < 0.7 <= scores[3, 1] and scores[None, 1] >= 0.7
-    assert sorted(r.doc_id or 0 for r in drop_toxic(odd, model).collect()) == [0, 1, 2]
+    # Made-up rows that share an id, or have none, are judged by their own texts.
+    more = odd.unionByName(spark.createDataFrame([(3, "fine"), (None, "fine")], odd.schema))
+    kept = drop_toxic(more, model).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, "fine"), (1, ""), (2, ""), (3, "fine")]
     assert score_toxicity(docs.limit(0), model).count() == 0
 
 

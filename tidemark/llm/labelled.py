@@ -6,23 +6,29 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int, excerpt_chars: int) -> pa.Table:
-    """``text, label`` of up to ``per_class`` documents labelled 0 and as many labelled 1.
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int, class_bytes: int) -> pa.Table:
+    """``text, label`` of up to ``per_class`` documents labelled 0 and as many labelled 1, each text whole.
 
-    The documents are chosen by a hash of their id.  Only the first
-    ``excerpt_chars`` characters of each reach the driver, which bounds the
-    sample at ``2 * per_class * excerpt_chars`` characters.
+    The documents are chosen by a hash of their id, as long as the texts of
+    their class do not exceed ``class_bytes``; a single text above that is
+    never chosen.  So at most ``2 * class_bytes`` of text reach the driver.
     """
     known = labels.select(F.col("doc_id"), F.col(label).alias("label")).where("doc_id is not null")
     picks = reduce(DataFrame.unionByName, [
         known.where(F.col("label") == v).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for v in (0, 1)])
-    texts = docs.select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, excerpt_chars).alias("text"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     # At most 2 * per_class ids and labels: small whatever the corpus.
-    return texts.join(F.broadcast(picks), "doc_id").select("doc_id", "text", "label").toArrow().sort_by("doc_id")
+    rows = texts.join(F.broadcast(picks), "doc_id").withColumn("size", F.octet_length("text")).where(
+        F.col("size") <= class_bytes)
+    in_order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id", "size", F.xxhash64("text"))
+    chosen = rows.withColumn("place", F.row_number().over(in_order)).withColumn(
+        "total", F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return (chosen.where((F.col("place") <= per_class) & (F.col("total") <= class_bytes))
+            .select("doc_id", "text", "label").toArrow().sort_by("doc_id"))
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> tuple[float, float, float, float]:

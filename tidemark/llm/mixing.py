@@ -60,12 +60,13 @@ def mix_sources(docs: DataFrame, weights: DataFrame, epochs: float = 1.0, seed:
     quantiles = store(rates.select(F.col("source").alias("_for"), F.when(F.col("_rate") > 0, F.expr(CUMULATIVE))
                                    .otherwise(F.array(F.lit(1.0))).alias("_cumulative")), "mixing_quantiles")
     key = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
-    uniform = F.shiftrightunsigned("_key", 11) / F.lit(float(1 << 53))
-    counted = (docs.drop(copy).withColumn("_key", key)
-               .join(quantiles, F.col(source).eqNullSafe(F.col("_for")))
-               .withColumn("_uniform", uniform)
-               .withColumn("_count", F.expr("size(filter(_cumulative, c -> c <= _uniform))"))
-               .where("_count > 0").drop("_cumulative", "_uniform", "_for"))
-    copies = counted.withColumn(copy, F.explode(F.sequence(F.lit(0), F.col("_count") - 1)))
-    order = copies.withColumn("_order", F.xxhash64("_key", copy)).drop("_key", "_count")
-    return order.repartition("_order").sortWithinPartitions("_order").drop("_order")
+    uniform = F.shiftrightunsigned("key", 11) / F.lit(float(1 << 53))
+    # The caller's columns travel as one struct, so that none can clash with those made here.
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != copy]).alias("row"), key.alias("key"),
+                       F.col(source).alias("of"))
+    counted = (rows.join(quantiles, F.col("of").eqNullSafe(F.col("_for"))).withColumn("uniform", uniform)
+               .withColumn("count", F.expr("size(filter(_cumulative, c -> c <= uniform))")).where("count > 0")
+               .select("row", "key", "count"))
+    copies = counted.select("row", "key", F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("n"))
+    order = copies.withColumn("order", F.xxhash64("key", "n"))
+    return order.repartition("order").sortWithinPartitions("order").select("row.*", F.col("n").alias(copy))

@@ -58,13 +58,13 @@ def _dictionary(samples: list[bytes], size: int) -> bytes:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class: int = 3000,
-                excerpt_chars: int = 8000, dictionary_bytes: int = 112_640) -> QualityModel:
+                class_bytes: int = 24_000_000, dictionary_bytes: int = 112_640) -> QualityModel:
     """Fit on up to ``per_class`` labelled documents of each class (see ``labelled_texts``).
 
     Of every three sampled documents two build the dictionaries and one, unseen
     by them, the calibration.  Both classes weigh alike, however rare one is among the labels.
     """
-    rows = labelled_texts(docs, labels, label, per_class, excerpt_chars)
+    rows = labelled_texts(docs, labels, label, per_class, class_bytes)
     texts, y = rows["text"].to_pylist(), rows["label"].to_numpy().astype(float)
     held = np.arange(len(y)) % 3 == 2
     parts = [[t.encode("utf-8", "replace") for t, v, h in zip(texts, y, held) if v == c and not h] for c in (1, 0)]

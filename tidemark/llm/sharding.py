@@ -27,9 +27,13 @@ def interleaved_shards(docs: DataFrame, shards: int = 24, seed: int = 29, source
     NULL source is a source of its own.  Columns already called ``shard`` or
     ``slot`` are replaced.
     """
-    rows = store(docs.drop("shard", "slot").withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
-    ranked = dense_keys(rows.select(F.col(source).alias("_source"), F.xxhash64(F.lit(seed), F.col(source), F.col(doc_id))
-                                    .alias("_key"), "_row"), ["_source", "_key", "_row"], "_rank", start=0)
+    kept = [c for c in docs.columns if c not in ("shard", "slot")]
+    rows = store(docs.select(F.struct(*kept).alias("doc"), F.monotonically_increasing_id().alias("_row")),
+                 "numbered_documents")
+    # The row number in the hash keeps copies of a document apart.
+    key = F.xxhash64(F.lit(seed), F.col(f"doc.{source}"), F.col(f"doc.{doc_id}"), F.col("_row"))
+    ranked = dense_keys(rows.select(F.col(f"doc.{source}").alias("_source"), key.alias("_key"), "_row"),
+                        ["_source", "_key", "_row"], "_rank", start=0)
     sizes = store(ranked.groupBy(F.col("_source").alias("_of")).agg(
         F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("_size")), "source_rows")
     spread = ranked.join(sizes, F.col("_source").eqNullSafe(F.col("_of"))).select(
@@ -40,4 +44,4 @@ def interleaved_shards(docs: DataFrame, shards: int = 24, seed: int = 29, source
     begin = F.floor(F.col("shard") * total / shards)
     seats = placed.withColumn("shard", shard.cast("int")).select(
         "_row", "shard", (F.col("_place") - begin).cast("bigint").alias("slot"))
-    return rows.join(seats, "_row").drop("_row")
+    return rows.join(seats, "_row").select("doc.*", "shard", "slot")

@@ -7,8 +7,9 @@ It has two states.  Forward-backward marginals give each word its probability
 of being toxic; the sum over the tagged words of the whole text is calibrated to the document's
 score, and words above one half form the offending spans.
 
-A chain is a run of ``CHAIN`` words of one text, so the texts of a batch are
-tagged side by side, one numpy step per place in the chain.
+Forward-backward runs over whole texts.  They are laid out in chains of
+``CHAIN`` words that are worked off side by side, one numpy step per place in
+the chain, each with what reaches it from the chains before and behind it.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.labelled import fit_logistic, labelled_texts, logistic
 from tidemark.llm.words import ALPHANUMERIC, Words, split_words, word_hashes
-from tidemark.sources.scratch import store
 
 CHAIN = 64
 #: Word beginnings of these lengths in bytes are features beside the whole word.
@@ -69,47 +69,73 @@ def word_features(words: Words) -> Iterator[np.ndarray]:
         yield np.where(longer, word_hashes(cut) + np.uint64(size), np.uint64(0))
 
 
-def chains(words: Words) -> tuple[np.ndarray, int]:
-    """For each word its cell in a (place in chain, chain) grid, and the number of chains."""
+def chains(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's cell in a (place in chain, chain) grid, and each text's first chain and number of chains."""
     count = np.diff(words.bounds)
     per_text = -(-count // CHAIN)
     first = np.cumsum(per_text) - per_text
     place = np.arange(len(words.start)) - np.repeat(words.bounds[:-1], count)
-    chain = np.repeat(first, count) + place // CHAIN
-    total = int(per_text.sum())
-    return place % CHAIN * total + chain, total
+    return place % CHAIN * int(per_text.sum()) + np.repeat(first, count) + place // CHAIN, first, per_text
+
 
+def marginals(evidence: np.ndarray, words: Words, moves: np.ndarray, pairs: np.ndarray | None = None) -> np.ndarray:
+    """P(toxic) of each word given its whole text; adds the expected moves between states to ``pairs`` if given.
 
-def marginals(evidence: np.ndarray, cells: np.ndarray, total: int, moves: np.ndarray,
-              pairs: np.ndarray | None = None) -> np.ndarray:
-    """P(toxic) of each word; adds the expected moves between states to ``pairs`` if given."""
-    if total == 0:
+    What a chain does to the message that enters it is a 2 x 2 matrix.  With
+    these, messages pass from chain to chain, and then within all chains at once.
+    """
+    if len(evidence) == 0:
         return np.zeros(0)
+    cells, first, per_text = chains(words)
+    total = int(per_text.sum())
     odds, used = np.ones(CHAIN * total), np.zeros(CHAIN * total, bool)
     odds[cells], used[cells] = np.exp(np.clip(evidence, -30, 30)), True
     odds, used = odds.reshape(CHAIN, total), used.reshape(CHAIN, total)
     go = np.exp(moves)
-    ahead = np.empty((CHAIN, total))
-    ahead[0] = odds[0] / (1 + odds[0])
-    for t in range(1, CHAIN):
-        a = ahead[t - 1]
-        toxic = ((1 - a) * go[0, 1] + a * go[1, 1]) * odds[t]
-        ahead[t] = toxic / ((1 - a) * go[0, 0] + a * go[1, 0] + toxic)
-    out = np.empty((CHAIN, total))
-    back = np.full(total, 0.5)
+    begins = np.zeros(total, bool)
+    begins[first[per_text > 0]] = True
+
+    def step(clean: np.ndarray, toxic: np.ndarray, t: int) -> tuple[np.ndarray, np.ndarray]:
+        moved = clean * go[0, 0] + toxic * go[1, 0], clean * go[0, 1] + toxic * go[1, 1]
+        if t == 0:                     # nothing moves into the first word of a text
+            moved = np.where(begins, clean, moved[0]), np.where(begins, toxic, moved[1])
+        return moved[0], moved[1] * odds[t]
+
+    enter, leave = np.full(total, 0.5), np.full(total, 0.5)
+    if per_text.max() > 1:
+        clean, toxic = np.array([[1.0], [0.0]]).repeat(total, 1), np.array([[0.0], [1.0]]).repeat(total, 1)
+        for t in range(CHAIN):         # rows: the state before the chain
+            ahead = step(clean, toxic, t)
+            scale = np.where(used[t], (ahead[0] + ahead[1]).sum(0), 1)
+            clean, toxic = (np.where(used[t], new / scale, old) for new, old in zip(ahead, (clean, toxic)))
+        steps = [first[per_text > j] + j for j in range(1, per_text.max())]
+        for at in steps:
+            a = enter[at - 1]
+            yes, no = ((1 - a) * side[0, at - 1] + a * side[1, at - 1] for side in (toxic, clean))
+            enter[at] = yes / (yes + no)
+        for at in reversed(steps):
+            no, yes = (1 - leave[at]) * clean[:, at] + leave[at] * toxic[:, at]
+            leave[at - 1] = yes / (yes + no)
+
+    ahead, back = np.empty((CHAIN, total)), np.empty((CHAIN, total))
+    a, b = enter, leave
+    for t in range(CHAIN):
+        no, yes = step(1 - a, a, t)
+        ahead[t] = a = yes / (yes + no)
     for t in range(CHAIN - 1, -1, -1):
-        if t < CHAIN - 1:
-            toxic, clean = odds[t + 1] * back, 1 - back
-            if pairs is not None:
-                a, on = ahead[t], used[t + 1]
-                both = np.stack([(1 - a) * go[0, 0] * clean, (1 - a) * go[0, 1] * toxic,
-                                 a * go[1, 0] * clean, a * go[1, 1] * toxic])[:, on]
-                pairs += (both / both.sum(0)).sum(1).reshape(2, 2)
-            one = go[1, 0] * clean + go[1, 1] * toxic
-            back = np.where(used[t + 1], one / (one + go[0, 0] * clean + go[0, 1] * toxic), 0.5)
-        yes, no = ahead[t] * back, (1 - ahead[t]) * (1 - back)
-        out[t] = yes / (yes + no)
-    return out.reshape(-1)[cells]
+        back[t] = b
+        yes, no = odds[t] * b, 1 - b
+        one = go[1, 0] * no + go[1, 1] * yes
+        b = np.where(used[t], one / (one + go[0, 0] * no + go[0, 1] * yes), b)
+    a, b = ahead.reshape(-1)[cells], back.reshape(-1)[cells]
+    if pairs is not None:
+        on = np.ones(len(a), bool)
+        on[words.bounds[:-1][words.bounds[:-1] < len(a)]] = False          # words that follow one of their text
+        here, clean, toxic = a[np.flatnonzero(on) - 1], (1 - b)[on], odds.reshape(-1)[cells][on] * b[on]
+        both = np.stack([(1 - here) * go[0, 0] * clean, (1 - here) * go[0, 1] * toxic,
+                         here * go[1, 0] * clean, here * go[1, 1] * toxic])
+        pairs += (both / both.sum(0)).sum(1).reshape(2, 2)
+    return a * b / (a * b + (1 - a) * (1 - b))
 
 
 def _telling_features(runs: list[Words], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -145,9 +171,9 @@ def _telling_features(runs: list[Words], toxic: np.ndarray) -> tuple[np.ndarray,
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = 2000,
-                 excerpt_chars: int = 4000, rounds: int = 50) -> ToxicityModel:
+                 class_bytes: int = 8_000_000, rounds: int = 50) -> ToxicityModel:
     """Fit on up to ``per_class`` labelled documents of each class (see ``labelled_texts``)."""
-    rows = labelled_texts(docs, labels, label, per_class, excerpt_chars)
+    rows = labelled_texts(docs, labels, label, per_class, class_bytes)
     toxic = rows["label"].to_numpy().astype(float)
     runs = list(split_words(rows["text"].combine_chunks(), ALPHANUMERIC)) if len(rows) else []
     features, telling = _telling_features(runs, toxic)
@@ -159,21 +185,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_c
         for at, word in hits:
             tags[word[np.isin(features[at], telling)]] = 1
         tags *= toxic[run.text_of_word() + run.first_text]
-        cells, total = chains(run)
-        grid = np.full(CHAIN * total, -1)
-        grid[cells] = tags
-        grid = grid.reshape(CHAIN, total)
-        moved = np.array([[((grid[:-1] == i) & (grid[1:] == j)).sum() for j in (0, 1)] for i in (0, 1)], float)
-        data.append((run, np.concatenate([h[0] for h in hits]), np.concatenate([h[1] for h in hits]), tags,
-                     cells, total, moved))
+        same = np.diff(run.text_of_word()) == 0
+        moved = np.array([[(same & (tags[:-1] == i) & (tags[1:] == j)).sum() for j in (0, 1)] for i in (0, 1)], float)
+        data.append((run, np.concatenate([h[0] for h in hits]), np.concatenate([h[1] for h in hits]), tags, moved))
     size = np.zeros(len(features) + 5)
     for _ in range(rounds if len(telling) else 0):
         slope = np.zeros(len(features) + 5)
-        for run, at, word, tags, cells, total, moved in data:
+        for run, at, word, tags, moved in data:
             evidence = np.full(len(run.start), model.bias)
             np.add.at(evidence, word, model.weights[at])
             expected = np.zeros((2, 2))
-            miss = tags - marginals(evidence, cells, total, model.moves, expected)
+            miss = tags - marginals(evidence, run, model.moves, expected)
             slope[:len(features)] += np.bincount(at, miss[word], len(features))
             slope[len(features)] += miss.sum()
             slope[len(features) + 1:] += (moved - expected).reshape(-1)
@@ -193,7 +215,7 @@ def document_evidence(model: ToxicityModel, words: Words) -> tuple[np.ndarray, n
 
     Words that are likelier clean add nothing: else the sum would grow with the length of a clean text.
     """
-    p = marginals(model.evidence(words), *chains(words), model.moves)
+    p = marginals(model.evidence(words), words, model.moves)
     total = np.r_[0.0, np.cumsum(np.where(p > 0.5, p, 0))]
     return np.log(total[words.bounds[1:]] - total[words.bounds[:-1]] + 0.05), p
 
@@ -242,6 +264,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
-    """``docs`` without the documents that score ``threshold`` or more; rows without an id stay."""
-    toxic = score_toxicity(docs, model).where(F.col("score") >= threshold).select("doc_id").distinct()
-    return docs.join(store(toxic, "toxic"), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows whose own text scores ``threshold`` or more, whatever their ids."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("double")
+    def toxic(texts: pa.Array) -> pa.Array:
+        runs = [logistic(document_evidence(shared.value, words)[0], shared.value.fit)
+                for words in split_words(texts, ALPHANUMERIC)]
+        return pa.array(np.concatenate([np.zeros(0), *runs]))
+
+    return docs.where(toxic(F.col("text")) < threshold)
