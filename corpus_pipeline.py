@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.llm import decontamination, mixing, sharding, simhash, toxicity
+from tidemark.llm.columns import unused
 from tidemark.sources.scratch import store
 from tidemark.sources.tables import table_path
 
@@ -33,7 +34,8 @@ def remove_benchmark_texts(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat documents so that small sources gain weight, and shuffle them."""
-    return mixing.mix_sources(docs, mixing.tempered_weights(docs), copy="_copy").drop("_copy")
+    copy = unused(docs, "copy")
+    return mixing.mix_sources(docs, mixing.tempered_weights(docs), copy=copy).drop(copy)
 
 
 def shard(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
