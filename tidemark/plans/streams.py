@@ -15,10 +15,11 @@ from tidemark.plans.gold import entity_versions
 from tidemark.plans.pos import store_bronze, write_sales
 from tidemark.plans.silver import change_log
 from tidemark.session import new_run_dir
-from tidemark.sources.tables import stream_table
+from tidemark.sources.tables import read_table, stream_table
 from tidemark.streaming import pos as pos_streams
 from tidemark.streaming import silver as silver_streams
 from tidemark.streaming import snapshots as snap
+from tidemark.streaming.replay import replay_files
 
 LINE_SCHEMA = "file_path string, file_ts timestamp, line_no int, line string"
 
@@ -29,26 +30,30 @@ def _lines_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 def pos_store_hourly_sales(spark: SparkSession, root: str, run_dir: str | None = None
                            ) -> DataFrame:
-    """Running POS totals per store, day and hour, streamed to completion."""
+    """Running POS totals per store, day and hour, kept current landing file by landing file.
+
+    Calling it again with the same ``run_dir`` streams only files that have arrived since.
+    """
     d = run_dir or new_run_dir(spark, "pos_hourly")
-    q = pos_streams.start_hourly_totals(spark, _lines_stream(spark, root, "pos_lines"),
-                                        f"{d}/totals", f"{d}/_checkpoint")
-    q.awaitTermination()
-    return snap.latest(spark, f"{d}/totals", pos_streams.HOURLY_SCHEMA)
+    replay_files(read_table(spark, root, "pos_lines"), f"{d}/arrived", lambda lines: pos_streams.start_hourly_totals(
+        spark, lines, f"{d}/totals", f"{d}/_checkpoint", trigger=pos_streams.WAIT))
+    return pos_streams.hourly_totals(spark, f"{d}/totals")
 
 
 def dedup_pos_within_watermark(spark: SparkSession, root: str, run_dir: str | None = None
                                ) -> DataFrame:
-    """POS sales deduplicated on a stream with a one-day watermark."""
+    """POS sales deduplicated landing file by landing file, with a watermark of one day.
+
+    Calling it again with the same ``run_dir`` streams only files that have arrived since.
+    """
     d = run_dir or new_run_dir(spark, "pos_dedup")
-    q = pos_streams.start_dedup_within_watermark(
-        spark, _lines_stream(spark, root, "pos_lines"), f"{d}/sales", f"{d}/_checkpoint")
-    q.awaitTermination()
+    replay_files(read_table(spark, root, "pos_lines"), f"{d}/arrived",
+                 lambda lines: pos_streams.start_dedup_within_watermark(
+                     spark, lines, f"{d}/sales", f"{d}/_checkpoint", trigger=pos_streams.WAIT))
     if not snap.snapshot_ids(spark, f"{d}/sales"):
-        return spark.createDataFrame([], "order_id string, store_id string, item_id string, "
-                                         "txn_ts timestamp, qty int, price decimal(10,2), "
-                                         "amount decimal(12,2), payment_type string")
-    return spark.read.parquet(f"{d}/sales").drop("batch_id")
+        return spark.createDataFrame([], pos_streams.SALES_SCHEMA)
+    return spark.read.schema(pos_streams.SALES_SCHEMA).parquet(
+        *[f"{d}/sales/batch_id={b}" for b in snap.snapshot_ids(spark, f"{d}/sales")])
 
 
 def fact_pos_sales(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
@@ -61,9 +66,7 @@ def fact_pos_sales(spark: SparkSession, root: str, run_dir: str | None = None) -
     d = run_dir or new_run_dir(spark, "pos_fact")
     pos_streams.start_sales(spark, _lines_stream(spark, root, "pos_lines"), f"{d}/sales",
                             f"{d}/_checkpoint").awaitTermination()
-    streamed = snap.snapshot_ids(spark, f"{d}/sales")
-    sales = (spark.read.schema(pos_streams.SALES_SCHEMA).parquet(*[f"{d}/sales/batch_id={b}" for b in streamed])
-             if streamed else spark.createDataFrame([], pos_streams.SALES_SCHEMA))
+    sales = pos_streams.stored_sales(spark, f"{d}/sales").drop("txn_date")
     fact = sales_fact(sales, store_bronze(spark, root), entity_versions(spark, root, ENTITIES["products"]))
     version = max(snap.snapshot_ids(spark, f"{d}/fact"), default=-1) + 1
     write_sales(fact, f"{d}/fact/batch_id={version}")

@@ -24,10 +24,13 @@ def _remove(spark: SparkSession, path: str) -> None:
         return
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared folder and return the table read back."""
+def store(df: DataFrame, name: str, partition: str | None = None) -> DataFrame:
+    """Write ``df`` once to the shared folder and return the table read back.
+
+    With ``partition``, filters on that column read only its folders.
+    """
     spark = df.sparkSession
     path = new_run_dir(spark, name)
     atexit.register(_remove, spark, path)
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition)
     return spark.read.schema(df.schema).parquet(path)

@@ -17,34 +17,54 @@ SALES_SCHEMA = ("order_id string, store_id string, item_id string, txn_ts timest
                 "price decimal(10,2), amount decimal(12,2), payment_type string")
 
 
+#: Runs until all that is there has been read, then ends.
+DRAIN = {"availableNow": True}
+#: Waits for more data until it is stopped.
+WAIT = {"processingTime": "0 seconds"}
+
+
+def stored_sales(spark: SparkSession, sales_table: str, before: int | None = None) -> DataFrame:
+    """The sales that the batches before ``before`` (or all) have added, with ``txn_date``, their partition."""
+    batches = [b for b in snap.snapshot_ids(spark, sales_table) if before is None or b < before]
+    schema = f"{SALES_SCHEMA}, txn_date date"
+    if not batches:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{sales_table}/batch_id={b}" for b in batches])
+
+
 def start_sales(spark: SparkSession, lines: DataFrame, sales_table: str, checkpoint: str) -> StreamingQuery:
     """Append each new sale once to ``sales_table``, one ``batch_id`` folder per micro-batch.
 
-    A sale that an earlier batch holds is a repeat; a replayed batch rewrites
+    A sale that an earlier batch holds is a repeat.  It has the same transaction
+    time, so only the stored days on which the batch has sales are searched; the
+    cost of a batch does not grow with the history.  A replayed batch rewrites
     its own folder, so it adds nothing.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        sales = validated_sales(parse_pos_lines(batch))
-        earlier = [b for b in snap.snapshot_ids(spark, sales_table) if b < batch_id]
-        if earlier:
-            known = (spark.read.schema(SALES_SCHEMA)
-                     .parquet(*[f"{sales_table}/batch_id={b}" for b in earlier]).select(*SALE_KEY))
-            sales = sales.join(known, [sales[c].eqNullSafe(known[c]) for c in SALE_KEY], "left_anti")
-        snap.write_snapshot(sales, sales_table, batch_id)
+        sales = validated_sales(parse_pos_lines(batch)).withColumn("txn_date", F.to_date("txn_ts")).persist()
+        try:
+            # One value per partition of the table, which a reader lists anyway.
+            days = [r[0] for r in sales.select("txn_date").distinct().collect()]
+            known = stored_sales(spark, sales_table, batch_id).where(F.col("txn_date").isin(days)).select(*SALE_KEY)
+            new = sales.join(known, [sales[c].eqNullSafe(known[c]) for c in SALE_KEY], "left_anti")
+            (new.hint("rebalance", "txn_date").write.mode("overwrite").partitionBy("txn_date")
+             .parquet(f"{sales_table}/batch_id={batch_id}"))
+        finally:
+            sales.unpersist()
 
     return (lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+            .trigger(**DRAIN).start())
 
 
 def start_hourly_totals(spark: SparkSession, lines: DataFrame, totals_table: str,
-                        checkpoint: str, max_batches: int | None = None) -> StreamingQuery:
+                        checkpoint: str, trigger: dict = DRAIN) -> StreamingQuery:
     """Running sales, units and revenue per store, day and hour of the transaction.
 
     Sales are deduplicated with streaming state on all seven sale fields (exact,
     so re-landed files and repeated lines count once), aggregated with
-    streaming state, and emitted in update mode: each micro-batch hands only
-    the changed groups to ``foreachBatch``, which replaces them in the totals
-    snapshot.  Late records update their own hour.
+    streaming state, and emitted in update mode: each micro-batch writes only
+    the groups it changed, under its own number, and ``hourly_totals`` reads the
+    newest totals of each group.  Late records update their own hour.
     """
     sales = valid_records(parse_pos_lines(lines)).dropDuplicates(list(SALE_KEY))
     agg = sales.groupBy(F.col("store_id"), F.to_date("txn_ts").alias("txn_date"),
@@ -52,19 +72,22 @@ def start_hourly_totals(spark: SparkSession, lines: DataFrame, totals_table: str
         F.count(F.lit(1)).alias("sales"), F.sum("qty").cast("bigint").alias("units"),
         F.sum("amount").cast("decimal(22,2)").alias("revenue"))
 
-    def write(changed: DataFrame, batch_id: int) -> None:
-        prev = snap.latest_before(spark, totals_table, batch_id, HOURLY_SCHEMA)
-        keys = changed.select(*GROUP)
-        kept = prev.join(keys, [prev[c].eqNullSafe(keys[c]) for c in GROUP], "left_anti")
-        snap.write_snapshot(kept.unionByName(changed.select(*prev.columns)), totals_table,
-                            batch_id)
+    return (agg.writeStream.outputMode("update")
+            .foreachBatch(lambda changed, batch_id: snap.write_snapshot(changed, totals_table, batch_id))
+            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+
 
-    return (agg.writeStream.outputMode("update").foreachBatch(write)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+def hourly_totals(spark: SparkSession, totals_table: str) -> DataFrame:
+    """The current totals: of each group, those that the latest batch wrote."""
+    if not snap.snapshot_ids(spark, totals_table):
+        return spark.createDataFrame([], HOURLY_SCHEMA)
+    written = spark.read.schema(f"{HOURLY_SCHEMA}, batch_id bigint").parquet(totals_table)
+    measures = F.struct("sales", "units", "revenue")
+    return written.groupBy(*GROUP).agg(F.max_by(measures, "batch_id").alias("last")).select(*GROUP, "last.*")
 
 
 def start_dedup_within_watermark(spark: SparkSession, lines: DataFrame, out_table: str,
-                                 checkpoint: str, delay: str = "1 day") -> StreamingQuery:
+                                 checkpoint: str, delay: str = "1 day", trigger: dict = DRAIN) -> StreamingQuery:
     """Drop repeated sales on a stream, keeping state only within the watermark.
 
     A copy equals an earlier record in all seven sale fields.  State older than
@@ -80,4 +103,4 @@ def start_dedup_within_watermark(spark: SparkSession, lines: DataFrame, out_tabl
         batch.write.mode("overwrite").parquet(f"{out_table}/batch_id={batch_id}")
 
     return (deduped.writeStream.outputMode("append").foreachBatch(write)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
