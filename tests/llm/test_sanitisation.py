@@ -1,3 +1,4 @@
+import random
 import re
 
 from tidemark.llm.sanitisation import find_disclosures, find_entities, sanitise, sanitised_text
@@ -51,12 +52,17 @@ def clue_words(docs):
 
 def test_telling_words_are_found_anywhere_in_any_text(spark):
     filler = "and so the day went on as every other day had gone before it " * 20
-    rows = [(i, f"Élan Falcon {filler} jo@mail.example falcon") for i in range(6)]
+    rows = [(i, f"Élan Falcon {filler} {i} jo@mail.example falcon") for i in range(6)]
     rows += [(10 + i, filler) for i in range(300)] + [(7, f"é {filler} FALCON")]
     got = clue_words(spark.createDataFrame(rows, "doc_id bigint, text string"))
     assert got[0] == ["Élan", "Falcon", "falcon"] and got[7] == ["FALCON"] and got[10] == []
 
 
+def test_copies_of_one_text_are_one_piece_of_evidence(spark):
+    rows = [(i, "the falcon wrote to jo@mail.example") for i in range(50)] + [(100 + i, f"nothing {i}") for i in range(300)]
+    assert not any(clue_words(spark.createDataFrame(rows, "doc_id bigint, text string")).values())
+
+
 def test_entities_that_occur_once_are_disclosed_by_what_they_share(spark):
     rows = [(i, f"the oncology ward wrote to p{i}x@clinic.example today") for i in range(8)]
     rows += [(20 + i, f"the shop wrote to q{i}x@shop{i}.example today") for i in range(40)]
@@ -66,6 +72,45 @@ def test_entities_that_occur_once_are_disclosed_by_what_they_share(spark):
     assert not any(got[i] for i in range(20, 300) if i in got)
 
 
+def plain_clues(texts):
+    """Clue words of each text, from counts over distinct texts (made-up texts with e-mail addresses only)."""
+    words = {t: set(re.findall(r"[a-z0-9]+", t)) for t in texts}
+    groups = {t: {g for m in re.findall(r"[a-z0-9]+@([a-z]+\.example)", t) for g in ("any", m)} for t in texts}
+    telling = set()
+    for word in set().union(*words.values()):
+        for group in ("any", *{g for found in groups.values() for g in found}):
+            hits = sum(word in words[t] and group in groups[t] for t in words)
+            n = hits + sum(word in words[t] and group not in groups[t] for t in texts)
+            if hits:
+                p, z = hits / n, 1.645
+                low = (p + z * z / (2 * n) - z * ((p * (1 - p) + z * z / (4 * n)) / n) ** 0.5) / (1 + z * z / n)
+                telling |= {word} if low >= 0.5 and low >= 2 * sum(group in groups[t] for t in texts) / len(texts) else set()
+    return [[w for w in re.findall(r"[a-z0-9]+", re.sub(r"\S+@\S+", " ", t)) if w in telling] for t in texts]
+
+
+def test_clues_equal_plain_counts_whatever_else_the_corpus_holds(spark):
+    draw = random.Random(3)
+    texts = []
+    for i in range(160):
+        topic = draw.choice(["clinic", "school", "shop", "none"])
+        said = draw.sample(["rain", "letter", "garden", "window", "paper", "stone"], 3)
+        said += [f"{topic}{draw.randrange(6)}"] + [f"r{draw.randrange(60)}"]
+        texts.append(" ".join(said + ([f"u{i}x@{topic}.example"] if topic in ("clinic", "school") and draw.random() < 0.9 else [])))
+    texts += texts[:1] * 30 + texts[5:9]
+    want = plain_clues(texts)
+    assert sum(map(len, want)) > 40
+    for others in (0, 5000):
+        rows = [*enumerate(texts), *((1000 + i, "plain filler text") for i in range(others))]
+        docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+        got = {r.doc_id: [texts[r.doc_id][c.start:c.end] for c in r.clues]
+               for r in find_disclosures(docs).where("doc_id < 1000 or size(clues) > 0").collect()}
+        if others:
+            found = {w for words in got.values() for w in words}
+            assert len(got) == len(texts) and found >= {w for words in want for w in words} and len(found) < 40
+        else:
+            assert [got[i] for i in range(len(texts))] == want
+
+
 def test_overlapping_spans_are_replaced_once():
     text = "call +1 234 567 890 12 or 77"
     assert sanitised_text(text, [(5, 22, "phone"), (8, 22, "card"), (26, 28, "clue")]) == "call [PHONE] or [NUMBER]"

@@ -2,19 +2,19 @@
 
 Patterns find the entities to protect: e-mail and IP addresses, payment cards
 and phone numbers.  A word in the text can reveal it even when the entity
-itself is gone.  How strongly it does is measured over the whole corpus: the
-pointwise mutual information of word and entity, as a share of all that there is
-to know about the entity,
+itself is gone.  How strongly it does is estimated from co-occurrence over the
+whole corpus: a word leaves ``-log2 p(entity | word)`` bits of doubt about the
+entity, of ``-log2 p(entity)`` without it.  Words that leave at most one bit are
+generalised to their kind, those that leave still less are removed, wherever
+they stand.
 
-    log(p(entity | word) / p(entity)) / -log p(entity),
-
-is 1 for a word that never occurs without the entity and about 0 for an
-unrelated one.  Words above a disclosure threshold are generalised to their
-kind, above a higher one removed, wherever they stand.
+The probability is the lower end of its confidence interval, from distinct
+texts.  A rare word that met an address once or twice by chance therefore tells
+nothing, however large the corpus is, and texts without the word change nothing.
 
 Most addresses and numbers occur once.  What they share with others (kind, mail
 domain, first digits) recurs, so it is measured beside the exact values, over
-whole documents and with smoothed probabilities.
+whole documents.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.words import ALPHANUMERIC, split_words, word_hashes
@@ -44,12 +44,15 @@ LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz012345678
 
 #: Cards and phone numbers that begin with the same digits form a group.
 PREFIX = 6
-#: Unseen documents, with the usual share of entities, that every word is taken to have besides its own.
-PRIOR = 0.25
-#: Meetings of a word and an entity that would come about by accident more often than this say nothing.
-CHANCE = 0.01
+#: Standard deviations below the observed frequency at which a probability's interval ends: 95% lie above.
+BELOW = 1.645
+#: Probability of the entity, given the word, from which the word is generalised or removed.
+GENERALISE, REMOVE = 0.5, 0.6
+#: Bits that a word must tell about an entity besides.
+LEAST_BITS = 1.0
+#: An entity in more than this share of all mentions is common: there are fewer than its inverse of them.
+COMMON = 0.001
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
-GENERALISE, REMOVE = 0.9, 0.98
 #: The filter for counting words holds 2**26 bits, whatever the number of words.
 BITMAP_WORDS = 1 << 20
 
@@ -108,23 +111,29 @@ def _groups(text: str, entities: list[tuple[int, int, int]]) -> set[str]:
 
 
 def _met(docs: DataFrame) -> DataFrame:
-    """``row, groups, words`` of the documents with personal data: groups of entities, and hashes of all words."""
+    """``text_id, copies, groups, words`` of the distinct texts with personal data.
+
+    ``groups`` are those of its entities, ``words`` the hashes of all its words,
+    ``copies`` the number of documents that hold the text.
+    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(0)
+            texts = batch.column(1)
             groups = [_groups(t, find_entities(t)) if t else () for t in texts.to_pylist()]
-            with_any = [i for i, g in enumerate(groups) if g]
-            if with_any:
+            with_any = pa.array([i for i, g in enumerate(groups) if g], pa.int64())
+            if len(with_any):
                 words = []
-                for run in split_words(texts.take(pa.array(with_any)), ALPHANUMERIC):
+                for run in split_words(texts.take(with_any), ALPHANUMERIC):
                     h = word_hashes(run).view(np.int64)
                     words += [np.unique(h[a:b]) for a, b in zip(run.bounds[:-1], run.bounds[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([sorted(groups[i]) for i in with_any], pa.list_(pa.string())),
-                     pa.array(words, pa.list_(pa.int64()))], ["groups", "words"])
+                    [batch.column(0).take(with_any), pa.array([sorted(g) for g in groups if g], pa.list_(pa.string())),
+                     pa.array(words, pa.list_(pa.int64()))], ["text_id", "groups", "words"])
 
-    return (docs.select("text").mapInArrow(read, "groups array<string>, words array<bigint>")
-            .withColumn("row", F.monotonically_increasing_id()))
+    return (docs.select(F.xxhash64("text").alias("text_id"), "text")
+            .mapInArrow(read, "text_id bigint, groups array<string>, words array<bigint>")
+            .groupBy("text_id").agg(F.count(F.lit(1)).alias("copies"), F.first("groups").alias("groups"),
+                                    F.first("words").alias("words")))
 
 
 def _bitmap(words: DataFrame) -> Broadcast[np.ndarray]:
@@ -164,26 +173,47 @@ def _documents_with(docs: DataFrame, words: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("documents")))
 
 
+def _at_least(hits: Column, trials: Column) -> Column:
+    """Lower end of the confidence interval (Wilson's) of a probability seen as ``hits`` of ``trials``."""
+    seen, z = hits / trials, BELOW
+    spread = F.sqrt(seen * (1 - seen) / trials + z * z / (4 * trials * trials))
+    return (seen + z * z / (2 * trials) - z * spread) / (1 + z * z / trials)
+
+
+def _recurring(met: DataFrame, least: int) -> DataFrame:
+    """``text_id, sets``: the groups of each text's entities that ``least`` texts or more share.
+
+    Groups found in the same texts tell alike, so a list of addresses counts as one.
+    """
+    named = met.select("text_id", "copies", F.explode("groups").alias("group"))
+    alike = store(named.groupBy("group").agg(
+        F.count(F.lit(1)).alias("texts"), F.sum("copies").alias("entity_docs"), F.bit_xor(F.xxhash64("text_id")).alias("rows"))
+        .where(F.col("texts") >= least), "entity_groups")
+    common = F.col("texts") > COMMON * named.count()
+    # All texts with an e-mail address share a group; such groups are few, and joined without a shuffle.
+    often, seldom = F.broadcast(alike.where(common)), alike.where(~common)
+    return (named.join(often, "group").unionByName(named.join(seldom, "group")).groupBy("text_id")
+            .agg(F.collect_set(F.struct("rows", "entity_docs")).alias("sets")))
+
+
 def _telling_words(docs: DataFrame, generalise: float, remove: float) -> DataFrame:
     """``hash, kind`` of the words that disclose an entity or a group of them: ``clue`` or ``telltale``."""
     met = store(_met(docs), "entity_documents")
     total = float(max(docs.count(), 1))
-    named = met.select("row", F.explode("groups").alias("group"))
-    alike = named.groupBy("group").agg(F.count(F.lit(1)).alias("entity_docs"), F.bit_xor(F.xxhash64("row")).alias("rows"))
-    # Entities found in the same documents tell alike, so a list of addresses counts as one.
-    sets = (named.join(alike, "group").groupBy("row")
-            .agg(F.collect_set(F.struct("rows", "entity_docs")).alias("sets")))
-    together = store(met.select("row", "words").join(sets, "row")
-                     .select(F.explode("sets").alias("of"), "words").select("of", F.explode("words").alias("hash"))
-                     .groupBy("hash", "of").agg(F.count(F.lit(1)).alias("together")), "meetings")
+    # Even a word that never occurs without the entity needs so many texts to reach the threshold.
+    least = max(1, math.ceil(generalise * BELOW ** 2 / (1 - generalise) - 1e-9)) if generalise < 1 else 1 << 62
+    together = store(met.join(_recurring(met, least), "text_id")
+                     .select("copies", F.explode("sets").alias("of"), "words")
+                     .select("copies", "of", F.explode("words").alias("hash")).groupBy("hash", "of")
+                     .agg(F.count(F.lit(1)).alias("together"), F.sum("copies").alias("copies"))
+                     .where(F.col("together") >= least), "meetings")
     counts = _documents_with(docs, together.select("hash"))
-    share = F.col("of.entity_docs") / total
-    known = -F.log(share)
-    given = F.log((F.col("together") + PRIOR * share) / (F.col("documents") + PRIOR))
-    told = (together.join(counts, "hash").where((known > 0) & (F.col("together") * known >= -math.log(CHANCE)))
-            .groupBy("hash").agg(F.max((known + given) / known).alias("told")))
-    return told.where(F.col("told") >= generalise).select(
-        "hash", F.when(F.col("told") >= remove, "telltale").otherwise("clue").alias("kind"))
+    given = _at_least(F.col("together"), F.col("together") + F.col("documents") - F.col("copies"))
+    told = (together.join(counts, "hash").withColumn("given", given)
+            .where(F.log2(F.col("given") * total / F.col("of.entity_docs")) >= LEAST_BITS)
+            .groupBy("hash").agg(F.max("given").alias("given")))
+    return told.where(F.col("given") >= generalise).select(
+        "hash", F.when(F.col("given") >= remove, "telltale").otherwise("clue").alias("kind"))
 
 
 def _marked(docs: DataFrame, telling: DataFrame) -> DataFrame:
