@@ -1,6 +1,6 @@
 import numpy as np
 
-from tidemark.llm.html_text import extract_text, main_text, minimum_cut
+from tidemark.llm.html_text import extract_text, fit_costs, main_text, minimum_cut, read_page
 from tidemark.llm.vectors import near_duplicate_vectors, passes_needed
 
 
@@ -74,6 +74,32 @@ def test_a_wrapper_named_like_boilerplate_keeps_its_article():
     assert main_text(f"<main><p>{prose}<p>{prose}</main>{teaser}") == f"{prose}\n{prose}"
 
 
+PROSE = "It rained all day long, and nobody in the village left the house before the evening came at last."
+
+
+def test_pages_whose_names_say_nothing_keep_their_article():
+    menu = "".join(f'<div class="x{i}"><a href="/{i}">Page {i}</a></div>' for i in range(8))
+    page = f'<div class="q1">{menu}</div><div class="q2"><h1>Rain</h1><p>{PROSE}<p>{PROSE}</div><div class="q3">{menu}</div>'
+    assert main_text(page) == f"Rain\n{PROSE}\n{PROSE}"
+
+
+def test_costs_are_learnt_from_blocks_that_tags_settle(spark):
+    # Made-up sites that publish verse, and whose footers are long sentences.
+    verse, terms = "<div>the rain</div><div>on the roof</div><div>all night</div>", f"<div>{PROSE}</div>" * 3
+    pages = spark.createDataFrame([(i, f"<article>{verse}</article><footer>{terms}</footer>") for i in range(400)] + [(0, None)],
+                                  "page_id int, html string")
+    unnamed = f"<section>{verse}</section><section>{terms}</section>"
+    assert main_text(unnamed) == "\n".join([PROSE] * 3)
+    assert main_text(unnamed, fit_costs(pages)) == "the rain\non the roof\nall night"
+    assert fit_costs(pages, fit_pages=10 ** 6) == fit_costs(pages.repartition(7))
+
+
+def test_deep_pages_keep_one_parent_per_element():
+    deep = read_page("<div>x " * 50_000 + "<nav>" + "<b>y</i></q>" * 1000)
+    assert len(deep.blocks) == 50_001 and len(deep.parent) == 50_002 and deep.depth[-1] == 50_001
+    assert deep.blocks[-1].settled == -1 and deep.blocks[0].settled == 0
+
+
 def test_minimum_cut_equals_the_best_labelling():
     rng = np.random.default_rng(4)
     for _ in range(60):

@@ -1,10 +1,14 @@
 """Main text of web pages by a minimum cut between content and boilerplate.
 
-A page becomes a row of text blocks.  What a block's surroundings, links and
-wording say about it is its cost of being labelled content or boilerplate, a
-capacity from one terminal.  Neighbouring blocks, and blocks under one parent,
-are tied by edges that cost more the closer they are in the document tree.  The
-maximum flow between the terminals yields the cheapest labelling.
+A page becomes a row of text blocks.  Each has a cost of being labelled content
+or boilerplate, a capacity from one terminal.  Neighbouring blocks, and blocks
+under one parent, are tied by edges that cost more the closer they are in the
+document tree.  The maximum flow between the terminals yields the cheapest labelling.
+
+Many blocks stand in elements whose tag or name settles what they are.  From
+those a linear classifier learns how the shape of a block (links, length,
+heading, sentences) tells content from boilerplate in these pages; its log-odds
+are the cost of the blocks about which tags and names say nothing.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,16 +45,33 @@ BOILERPLATE_MARKS = frozenset(
 QUALIFIERS = frozenset("has have no not with without".split())
 CONTENT_MARKS = frozenset("article articlebody content entry main post story".split())
 
-#: Added cost, in the scale of one strong hint, of labelling a block against what is seen.
-INSIDE_BOILERPLATE, INSIDE_CONTENT, LINKS, PROSE, HEADING, TERSE = 6.0, 3.0, 2.0, 1.5, 0.5, 0.8
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+ITEMS = frozenset("li dt dd td th option".split())
+
+#: Cost of labelling a block against what the elements around it say, and the most that its shape can cost.
+INSIDE_BOILERPLATE, INSIDE_CONTENT, SHAPE = 6.0, 3.0, 2.5
 
 
 @dataclass
 class Block:
     text: str
-    path: tuple[int, ...]      #: open elements, outermost first
-    content: float             #: evidence for content
-    boilerplate: float
+    element: int               #: the innermost element that is not inline
+    shape: tuple[float, ...]   #: see ``_shape``
+    settled: int = 0           #: 1 inside an article, -1 inside boilerplate, 0 where tags and names say nothing
+
+
+@dataclass
+class Page:
+    blocks: list[Block]
+    parent: list[int]          #: of each element; element 0 is the page
+    depth: list[int]
+
+
+def _shape(text: str, linked: int, heading: bool, item: bool) -> tuple[float, ...]:
+    """Share of links, length, brevity, heading, list item or cell, and whether it ends like a sentence."""
+    words = text.count(" ") + 1
+    return (min(1.0, linked / len(text)), min(1.0, words / 20), float(words < 5), float(heading), float(item),
+            float(text[-1] in ".!?\u2026\u3002"))
 
 
 def _zone(name: str, more: str, inside_content: bool) -> int:
@@ -70,39 +92,38 @@ def _zone(name: str, more: str, inside_content: bool) -> int:
     return -1 if words & CONTENT_MARKS else 0
 
 
-def blocks(html: str) -> list[Block]:
-    """The page's non-empty text blocks in order, with their evidence."""
+def read_page(html: str) -> Page:
+    """The page's non-empty text blocks in order, in time and memory proportional to its length."""
     out: list[Block] = []
     parts: list[str] = []
-    unlinked: list[float] = []                      # characters of each block outside links
     linked = 0
-    stack: list[tuple[str, int, int]] = []          # name, number, content elements around
-    number = at = 0
-    in_link = False
-    bad_elements: set[int] = set()
-    around: list[int] | None = None                 # elements that hold every article of the page
+    parent, depth, bad = [0], [0], [False]
+    # Open elements: name, element, and how many links, headings, items and content elements are open there.
+    stack: list[tuple[str, int, int, int, int, int]] = [("", 0, 0, 0, 0, 0)]
+    opened: dict[str, int] = {}
+    at = 0
+    around: int | None = None                       # innermost element that holds every article of the page
+    chain = [0]                                     # open elements that are not inline, by depth
 
     def close() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            names = {s[0] for s in stack[-4:]}
-            good = stack[-1][2] if stack else 0
-            links = min(1.0, linked / len(text))
-            words = text.count(" ") + 1
-            heading = bool(names & {"h1", "h2", "h3", "h4", "h5", "h6"})
-            prose = min(1.0, words / 20) * (1 - links)
-            out.append(Block(text, tuple(s[1] for s in stack if s[0] not in INLINE),
-                             INSIDE_CONTENT * (good > 0) + PROSE * prose + HEADING * heading,
-                             LINKS * links + TERSE * (words < 5)))
-            unlinked.append(len(text) * (1 - links))
+            _, element, _, heading, item, good = stack[-1]
+            out.append(Block(text, element, _shape(text, linked, heading > 0, item > 0), int(good > 0)))
         parts.clear()
         linked = 0
 
+    def end(i: int) -> None:
+        for name, *_ in stack[i:]:
+            opened[name] -= 1
+        del stack[i:]
+        del chain[depth[stack[-1][1]] + 1:]
+
     for tag in TAG.finditer(html):
         if tag.start() > at:
             parts.append(html[at:tag.start()])
-            if in_link:
+            if stack[-1][2]:
                 linked += tag.start() - at
         at = tag.end()
         name = (tag["name"] or "").lower()
@@ -113,59 +134,136 @@ def blocks(html: str) -> list[Block]:
         if name not in INLINE:
             close()
         if tag["end"]:
-            for i in range(len(stack) - 1, -1, -1):
+            for i in range(len(stack) - 1, 0, -1) if opened.get(name) else ():
                 if stack[i][0] == name:
-                    del stack[i:]
+                    end(i)
                     break
                 if name in INLINE and stack[i][0] not in INLINE:
                     break                             # an inline end tag closes nothing beyond its block
         elif name not in VOID and not tag["more"].endswith("/"):
             if name not in INLINE:                    # a new block ends an open paragraph, a new item the last one
-                for i in range(len(stack) - 1, -1, -1):
+                for i in range(len(stack) - 1, 0, -1):
                     if stack[i][0] == "p" or stack[i][0] == name and name in ("li", "dt", "dd", "tr", "td", "th"):
-                        del stack[i:]
+                        end(i)
                         break
                     if stack[i][0] not in INLINE:
                         break
-            number += 1
-            good = stack[-1][2] if stack else 0
-            zone = 0 if name in INLINE else _zone(name, tag["more"], good > 0)
-            if zone > 0:
-                bad_elements.add(number)
-            elif zone < 0:
-                if around is None:
-                    around = [s[1] for s in stack]
-                else:
-                    same = next((i for i, (a, s) in enumerate(zip(around, stack)) if a != s[1]), min(len(around), len(stack)))
-                    del around[same:]
-            stack.append((name, number, good + (zone < 0)))
-        in_link = any(s[0] == "a" for s in stack[-4:])
+            _, element, links, heading, item, good = stack[-1]
+            if name not in INLINE:
+                zone = _zone(name, tag["more"], good > 0)
+                if zone < 0:
+                    around = element if around is None else around
+                    while depth[around] >= len(chain) or chain[depth[around]] != around:
+                        around = parent[around]
+                    good += 1
+                parent.append(element)
+                depth.append(depth[element] + 1)
+                bad.append(zone > 0)
+                element = len(parent) - 1
+                chain.append(element)
+            stack.append((name, element, links + (name == "a"), heading + (name in HEADINGS), item + (name in ITEMS), good))
+            opened[name] = opened.get(name, 0) + 1
     parts.append(html[at:])
     close()
     # What holds every article and most of the text is the page's wrapper, whatever it is called.
-    held = dict.fromkeys(bad_elements.intersection(around or ()), 0.0)
-    for block, size in zip(out, unlinked):
-        for element in held.keys() & set(block.path) if held else ():
-            held[element] += size
-    bad_elements -= {element for element, size in held.items() if size > sum(unlinked) / 2}
+    held = [0.0] * len(parent)
+    for block in out:
+        held[block.element] += len(block.text) * (1 - block.shape[0])
+    for element in range(len(parent) - 1, 0, -1):
+        held[parent[element]] += held[element]
+    while around:
+        bad[around] = bad[around] and held[around] <= held[0] / 2
+        around = parent[around]
+    for element in range(1, len(parent)):
+        bad[element] = bad[element] or bad[parent[element]]
     for block in out:
-        block.boilerplate += INSIDE_BOILERPLATE * (not bad_elements.isdisjoint(block.path))
-    return out
+        block.settled = -1 if bad[block.element] else block.settled
+    return Page(out, parent, depth)
+
+
+@dataclass(frozen=True)
+class Costs:
+    """What a block's shape says: log-odds of content, linear in ``_shape``."""
+    weights: tuple[float, ...]
+    constant: float
+
+    def gain(self, block: Block) -> float:
+        """Cost of calling the block boilerplate less that of calling it content."""
+        odds = self.constant + sum(w * x for w, x in zip(self.weights, block.shape))
+        return (max(-SHAPE, min(SHAPE, odds)) + INSIDE_CONTENT * (block.settled > 0)
+                - INSIDE_BOILERPLATE * (block.settled < 0))
+
+
+#: Blocks as they are on most sites, so that a few pages are enough: each counts as ``TYPICAL_WEIGHT`` seen ones.
+TYPICAL = {1: [(0.0, 1.0, 0.0, 0.0, 0.0, 1.0), (0.1, 1.0, 0.0, 0.0, 0.0, 1.0), (0.0, 0.5, 0.0, 0.0, 0.0, 1.0),
+               (0.0, 0.9, 0.0, 0.0, 0.0, 0.0), (0.0, 0.1, 1.0, 0.0, 0.0, 1.0), (0.0, 0.3, 0.0, 1.0, 0.0, 0.0),
+               (0.0, 0.1, 1.0, 1.0, 0.0, 0.0), (0.0, 0.8, 0.0, 0.0, 1.0, 1.0)],
+           -1: [(1.0, 0.05, 1.0, 0.0, 1.0, 0.0), (1.0, 0.1, 1.0, 0.0, 0.0, 0.0), (0.0, 0.1, 1.0, 0.0, 0.0, 0.0),
+                (0.5, 0.4, 0.0, 0.0, 0.0, 0.0), (0.9, 0.3, 0.0, 0.0, 1.0, 0.0), (0.0, 0.15, 1.0, 0.0, 0.0, 1.0),
+                (0.0, 0.1, 1.0, 1.0, 0.0, 0.0)]}
+TYPICAL_WEIGHT = 20
+
+
+def _moments(shapes: list[tuple[float, ...]]) -> np.ndarray:
+    """Count, sums and sums of products, in one row."""
+    x = np.array(shapes)
+    return np.concatenate([[len(x)], x.sum(0), (x.T @ x).ravel()])
+
+
+def costs_from(seen: dict[int, np.ndarray]) -> Costs:
+    """The linear discriminant between content (1) and boilerplate (-1), from the ``_moments`` of both."""
+    size, means, spread = len(TYPICAL[1][0]), [], 0.0
+    for label in (1, -1):
+        total = _moments(TYPICAL[label]) * TYPICAL_WEIGHT + seen.get(label, 0.0)
+        mean = total[1:size + 1] / total[0]
+        means.append(mean)
+        spread = spread + (total[size + 1:].reshape(size, size) / total[0] - np.outer(mean, mean)) / 2
+    weights = np.linalg.solve(spread + 0.02 * np.eye(size), means[0] - means[1])
+    # Rounded, so that the order in which tasks end changes nothing.
+    return Costs(tuple(weights.round(6).tolist()), round(float(-weights @ (means[0] + means[1]) / 2), 6))
+
+
+GENERAL = costs_from({})
+
+
+def fit_costs(pages: DataFrame, html: str = "html", fit_pages: int = 20_000) -> Costs:
+    """Learn the costs from the settled blocks of about ``fit_pages`` pages, chosen by a hash of the page."""
+    share = max(1, pages.count() // fit_pages)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen: dict[int, list] = {1: [], -1: [], 0: []}
+            for page in batch.column(0).to_pylist():
+                for block in read_page(page).blocks:
+                    seen[block.settled].append(block.shape)
+            found = [(label, _moments(seen[label])) for label in (1, -1) if seen[label]]
+            yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in found], pa.int32()),
+                                              pa.array([x[1].tolist() for x in found], pa.list_(pa.float64()))],
+                                             ["label", "moments"])
+
+    sums = (pages.select(html).where(F.col(html).isNotNull() & (F.pmod(F.xxhash64(html), F.lit(share)) == 0))
+            .mapInArrow(learn, "label int, moments array<double>").select("label", F.posexplode("moments"))
+            .groupBy("label", "pos").agg(F.sum("col").alias("value")).orderBy("label", "pos").collect())
+    return costs_from({label: np.array([r.value for r in sums if r.label == label])
+                       for label in {r.label for r in sums}})
 
 
-def smoothness(page: list[Block]) -> list[tuple[int, int, float]]:
+def smoothness(page: Page) -> list[tuple[int, int, float]]:
     """Edges between neighbours, and between blocks that follow each other under one parent."""
-    edges, last_under = [], {}
-    for i, block in enumerate(page):
-        parent = block.path[:-1]
+    edges: list[tuple[int, int, float]] = []
+    last_under: dict[int, int] = {}
+    for i, block in enumerate(page.blocks):
         if i:
-            shared = sum(1 for a, b in zip(page[i - 1].path, block.path) if a == b)
-            depth = max(len(page[i - 1].path), len(block.path), 1)
-            edges.append((i - 1, i, 0.2 + 0.8 * (shared / depth) ** 2))
-        before = last_under.get(parent[-1:], i)
+            one, other = page.blocks[i - 1].element, block.element
+            deepest = max(page.depth[one], page.depth[other], 1)
+            while one != other:                       # an element's number is above its parent's
+                one, other = (page.parent[one], other) if one > other else (one, page.parent[other])
+            edges.append((i - 1, i, 0.2 + 0.8 * (page.depth[one] / deepest) ** 2))
+        parent = page.parent[block.element]
+        before = last_under.get(parent, i)
         if before < i - 1:
             edges.append((before, i, 0.5))
-        last_under[parent[-1:]] = i
+        last_under[parent] = i
     return edges
 
 
@@ -224,24 +322,26 @@ def minimum_cut(gain: list[float], edges: list[tuple[int, int, float]]) -> list[
                 break
 
 
-def main_text(html: str | None) -> str:
+def main_text(html: str | None, costs: Costs = GENERAL) -> str:
     """The blocks on the content side of the cut, one per line."""
-    page = blocks(html or "")
-    keep = minimum_cut([b.content - b.boilerplate for b in page], smoothness(page))
-    return "\n".join(b.text for b, kept in zip(page, keep) if kept)
+    page = read_page(html or "")
+    keep = minimum_cut([costs.gain(b) for b in page.blocks], smoothness(page))
+    return "\n".join(b.text for b, kept in zip(page.blocks, keep) if kept)
 
 
-def extract_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:
+def extract_text(pages: DataFrame, html: str = "html", text: str = "text", costs: Costs | None = None) -> DataFrame:
     """``pages`` with the column ``html`` replaced by the page's main ``text``.
 
-    NULL and pages without an article give an empty text.  Nothing is cut off.
+    The costs are learnt from the pages themselves unless given.  NULL and pages
+    without an article give an empty text.  Nothing is cut off.
     """
     rest = [c for c in pages.columns if c not in (html, text)]
     schema = pages.select(*rest).withColumn(text, F.lit("")).schema
+    learnt = costs or fit_costs(pages, html)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array([main_text(h) for h in batch.column(len(rest)).to_pylist()], pa.string())
+            found = pa.array([main_text(h, learnt) for h in batch.column(len(rest)).to_pylist()], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], found], [*rest, text])
 
     return pages.select(*rest, F.col(html)).mapInArrow(extract, schema)
