@@ -9,6 +9,8 @@ from tidemark.entities import ENTITIES, EntitySpec
 from tidemark.functions import json_fields as jf
 from tidemark.operators.bronze import (STORE_FIELDS, parse_entity_lines, parse_pos_lines,
                                        parse_store_lines)
+from tidemark.operators.inferred import RememberedColumns, ingest_inferred, json_records
+from tidemark.session import new_run_dir
 from tidemark.sources.tables import read_feed, read_table
 
 
@@ -80,3 +82,13 @@ def ingest_stores(spark: SparkSession, root: str) -> DataFrame:
     lines = read_table(spark, root, "store_lines")
     fields = tuple(store_field_names(lines)) or STORE_FIELDS
     return parse_store_lines(lines, fields).drop("file_ts")
+
+
+def ingest_stores_typed(spark: SparkSession, root: str, run_dir: str | None = None, load: int = 0) -> DataFrame:
+    """Store master lines with inferred columns, the opening day as a date.
+
+    With the same ``run_dir`` and the next ``load`` number, the columns are those of the earlier loads and any new ones.
+    """
+    columns = RememberedColumns(spark, f"{run_dir or new_run_dir(spark, 'stores')}/columns",
+                                {"store_id": "string", "opened": "date"})
+    return ingest_inferred(json_records(read_table(spark, root, "store_lines")), columns, load)
