@@ -2,12 +2,11 @@
 
 A fingerprint has eight bytes.  If two of them differ in at most ``k`` bits, at
 least ``8 - k`` bytes are equal in place.  Fingerprints are therefore indexed by
-byte positions: one posting per choice of ``8 - k`` positions, under the bytes
-found there.  (Postings of single bytes would hold a 256th of the corpus each
-and pair up nearly everything; a choice of positions is the same index read at
-the guaranteed number of matches.)  Fingerprints that meet have their equal
-bytes counted, pairs with fewer than ``8 - k`` are dropped, and the bit
-distance is verified for the rest.
+byte positions.  Postings of single bytes would hold a 256th of the corpus each
+and pair up nearly everything, so a posting takes one byte less than the
+guaranteed matches, at positions chosen such that no qualifying pair is missed.
+Fingerprints that meet in a posting have their equal bytes counted over all
+positions; only pairs that reach ``8 - k`` go on to have their bits compared.
 
 Equal fingerprints are merged before indexing, so a text copied a million times
 is indexed once.  Within a posting only spanning links are passed on, never all
@@ -77,6 +76,18 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, doc_id: st
     return docs.select(F.col(doc_id).cast("bigint"), F.col(text)).mapInArrow(tag, "doc_id bigint, fp bigint")
 
 
+def _posting_positions(matches: int) -> list[tuple[int, ...]]:
+    """Few choices of ``matches - 1`` byte positions (at least one), one of which lies within any ``matches`` positions."""
+    choices = list(combinations(range(8), max(matches - 1, 1)))
+    left = [set(c) for c in combinations(range(8), matches)]
+    chosen = []
+    while left:
+        best = max(choices, key=lambda c: sum(t.issuperset(c) for t in left))
+        chosen.append(best)
+        left = [t for t in left if not t.issuperset(best)]
+    return chosen
+
+
 def _links(key: np.ndarray, fp: np.ndarray, node: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Verified links among rows sorted by posting key: each row against the later ones of its posting."""
     n = len(key)
@@ -106,7 +117,7 @@ def close_fingerprints(groups: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
     """Links ``a, b`` that connect all rows ``fp, node`` differing in at most ``max_bits`` bits."""
     if not 0 <= max_bits <= 7:
         raise ValueError("max_bits must be 0 to 7: beyond that no byte is sure to be equal")
-    masks = [sum(0xFF << 8 * i for i in chosen) for chosen in combinations(range(8), 8 - max_bits)]
+    masks = [sum(0xFF << 8 * i for i in chosen) for chosen in _posting_positions(8 - max_bits)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     postings = (groups.select("fp", "node", F.explode(F.array(*[F.lit(m).cast("bigint") for m in signed])).alias("m"))
                 .select(F.xxhash64("m", F.col("fp").bitwiseAND(F.col("m"))).alias("key"), "fp", "node"))
