@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.casts import date_prefix
+from tidemark.operators.identities import linked_groups
 from tidemark.sources.tables import read_table
 
 
@@ -46,7 +47,28 @@ def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
                     (F.col("orders") * F.col("baskets") / (F.col("a") * F.col("b"))).alias("lift")))
 
 
-# DuckDB statements of both jobs.
+def customer_identities(spark: SparkSession, root: str) -> DataFrame:
+    """One ``person_id`` for all customer ids that seem to be the same person.
+
+    Two ids match by e-mail address, or by full name, street and zip code, in
+    any of their rows.  Case and surrounding white space do not matter; missing
+    and empty values match nothing.  Matches carry over from one id to the next.
+    """
+    def clue(*columns):
+        parts = [F.nullif(F.regexp_replace(F.lower(F.col(c).cast("string")), r"^\s+|\s+$", ""), F.lit("")) for c in columns]
+        whole = parts[0].isNotNull()
+        for part in parts[1:]:
+            whole = whole & part.isNotNull()
+        return F.when(whole, F.array(*parts))
+
+    clues = read_table(spark, root, "src_customers").select(F.col("customer_id").alias("id"), F.explode(F.array(
+        clue("customer_email"),
+        clue("customer_fname", "customer_lname", "customer_street", "customer_zipcode"))).alias("clue"))
+    return linked_groups(clues).select(F.col("id").alias("customer_id"), F.col("group").alias("person_id"),
+                                       F.col("size").alias("ids"))
+
+
+# DuckDB statements of the jobs.
 COHORT_RETENTION_SQL = r"""
 WITH active AS (
   SELECT DISTINCT order_customer_id AS customer, CAST(date_trunc('month', d) AS DATE) AS month
@@ -71,3 +93,21 @@ SELECT x.p AS product_a, y.p AS product_b, count(*) AS orders,
 FROM baskets x JOIN baskets y ON x.o = y.o AND x.p < y.p JOIN single a ON a.p = x.p JOIN single b ON b.p = y.p
 GROUP BY x.p, y.p
 """
+
+CUSTOMER_IDENTITIES_SQL = r"""
+WITH RECURSIVE plain AS (
+  SELECT customer_id AS id, nullif(regexp_replace(lower(customer_email), '^\s+|\s+$', '', 'g'), '') AS email,
+         nullif(regexp_replace(lower(customer_fname), '^\s+|\s+$', '', 'g'), '') AS fname,
+         nullif(regexp_replace(lower(customer_lname), '^\s+|\s+$', '', 'g'), '') AS lname,
+         nullif(regexp_replace(lower(customer_street), '^\s+|\s+$', '', 'g'), '') AS street, customer_zipcode AS zip
+  FROM src_customers WHERE customer_id IS NOT NULL
+), pairs AS (
+  SELECT DISTINCT a.id, b.id AS other FROM plain a JOIN plain b ON a.email = b.email
+  UNION SELECT a.id, b.id FROM plain a JOIN plain b
+    ON a.fname = b.fname AND a.lname = b.lname AND a.street = b.street AND a.zip = b.zip
+  UNION SELECT id, id FROM plain
+), reach AS (
+  SELECT id, other FROM pairs UNION SELECT r.id, p.other FROM reach r JOIN pairs p ON r.other = p.id
+)
+SELECT id AS customer_id, min(other) AS person_id, count(*) AS ids FROM reach GROUP BY id
+"""

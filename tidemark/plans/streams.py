@@ -56,6 +56,17 @@ def dedup_pos_within_watermark(spark: SparkSession, root: str, run_dir: str | No
         *[f"{d}/sales/batch_id={b}" for b in snap.snapshot_ids(spark, f"{d}/sales")])
 
 
+def late_pos_sales(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
+    """Point-of-sale sales that arrived more than a day behind the newest one, to correct closed days with.
+
+    Calling it again with the same ``run_dir`` streams only files that have arrived since.
+    """
+    d = run_dir or new_run_dir(spark, "pos_late")
+    replay_files(read_table(spark, root, "pos_lines"), f"{d}/arrived", lambda lines: pos_streams.start_late_sales(
+        spark, lines, d, f"{d}/_checkpoint", trigger=pos_streams.WAIT))
+    return pos_streams.late_sales(spark, d)
+
+
 def fact_pos_sales(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     """Point-of-sale fact: streamed sales with their store's place and the product version of their time.
 

@@ -15,7 +15,9 @@ HOURLY_SCHEMA = ("store_id string, txn_date date, txn_hour int, sales bigint, un
 GROUP = ["store_id", "txn_date", "txn_hour"]
 SALES_SCHEMA = ("order_id string, store_id string, item_id string, txn_ts timestamp, qty int, "
                 "price decimal(10,2), amount decimal(12,2), payment_type string")
-
+LATE_SCHEMA = ("file_path string, line_no int, order_id string, store_id string, item_id string, "
+               "txn_ts timestamp, amount decimal(12,2), watermark timestamp")
+LATE_COLUMNS = [field.split()[0] for field in LATE_SCHEMA.split(", ")]
 
 #: Runs until all that is there has been read, then ends.
 DRAIN = {"availableNow": True}
@@ -29,26 +31,37 @@ def stored_sales(spark: SparkSession, sales_table: str, before: int | None = Non
     schema = f"{SALES_SCHEMA}, txn_date date"
     if not batches:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{sales_table}/batch_id={b}" for b in batches])
+    return (spark.read.schema(schema).option("basePath", sales_table)
+            .parquet(*[f"{sales_table}/batch_id={b}" for b in batches]).drop("batch_id"))
+
+
+def _first_seen(spark: SparkSession, sales: DataFrame, sales_table: str, batch_id: int) -> DataFrame:
+    """The rows of ``sales`` (with ``txn_date``) whose sale is in no batch before ``batch_id``.
+
+    A repeat has the same transaction time, so only the stored days on which
+    ``sales`` has rows are searched; the cost does not grow with the history.
+    """
+    # One value per partition of the table, which a reader lists anyway.
+    days = [r[0] for r in sales.select("txn_date").distinct().collect()]
+    known = stored_sales(spark, sales_table, batch_id).where(F.col("txn_date").isin(days)).select(*SALE_KEY)
+    return sales.join(known, [sales[c].eqNullSafe(known[c]) for c in SALE_KEY], "left_anti")
+
+
+def _write_sales(sales: DataFrame, sales_table: str, batch_id: int) -> None:
+    (sales.hint("rebalance", "txn_date").write.mode("overwrite").partitionBy("txn_date")
+     .parquet(f"{sales_table}/batch_id={batch_id}"))
 
 
 def start_sales(spark: SparkSession, lines: DataFrame, sales_table: str, checkpoint: str) -> StreamingQuery:
     """Append each new sale once to ``sales_table``, one ``batch_id`` folder per micro-batch.
 
-    A sale that an earlier batch holds is a repeat.  It has the same transaction
-    time, so only the stored days on which the batch has sales are searched; the
-    cost of a batch does not grow with the history.  A replayed batch rewrites
+    A sale that an earlier batch holds is a repeat.  A replayed batch rewrites
     its own folder, so it adds nothing.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         sales = validated_sales(parse_pos_lines(batch)).withColumn("txn_date", F.to_date("txn_ts")).persist()
         try:
-            # One value per partition of the table, which a reader lists anyway.
-            days = [r[0] for r in sales.select("txn_date").distinct().collect()]
-            known = stored_sales(spark, sales_table, batch_id).where(F.col("txn_date").isin(days)).select(*SALE_KEY)
-            new = sales.join(known, [sales[c].eqNullSafe(known[c]) for c in SALE_KEY], "left_anti")
-            (new.hint("rebalance", "txn_date").write.mode("overwrite").partitionBy("txn_date")
-             .parquet(f"{sales_table}/batch_id={batch_id}"))
+            _write_sales(_first_seen(spark, sales, sales_table, batch_id), sales_table, batch_id)
         finally:
             sales.unpersist()
 
@@ -56,6 +69,45 @@ def start_sales(spark: SparkSession, lines: DataFrame, sales_table: str, checkpo
             .trigger(**DRAIN).start())
 
 
+def start_late_sales(spark: SparkSession, lines: DataFrame, folder: str, checkpoint: str,
+                     trigger: dict = DRAIN) -> StreamingQuery:
+    """Set aside sales that arrive more than a day behind the newest sale of earlier landing files.
+
+    ``lines`` must bring one landing file per micro-batch.  ``folder`` gets three
+    tables, each with a folder per batch: ``late``, the ``sales`` seen so far
+    (a later copy is not a new arrival), and the ``newest`` transaction time.
+    A batch reads only what earlier ones wrote, so a replayed one adds nothing.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        records = valid_records(parse_pos_lines(batch)).persist()
+        try:
+            before = snap.latest_before(spark, f"{folder}/newest", batch_id, "newest timestamp")
+            arrivals = (records.groupBy(*SALE_KEY)
+                        .agg(F.min(F.struct("file_ts", "file_path", "line_no", "amount")).alias("_first"))
+                        .select(*SALE_KEY, "_first.file_path", "_first.line_no", "_first.amount",
+                                F.to_date("txn_ts").alias("txn_date")))
+            new = _first_seen(spark, arrivals, f"{folder}/sales", batch_id).persist()
+            _write_sales(new.drop("file_path", "line_no"), f"{folder}/sales", batch_id)
+            # ``before`` is a single row, or none in the first batch.
+            watermark = before.select((F.col("newest") - F.expr("INTERVAL 1 DAY")).alias("watermark"))
+            late = new.join(F.broadcast(watermark), F.col("txn_ts") < F.col("watermark"))
+            snap.write_snapshot(late.select(*LATE_COLUMNS), f"{folder}/late", batch_id)
+            new.unpersist()
+            newest = before.unionByName(records.select(F.col("txn_ts").alias("newest"))).agg(F.max("newest").alias("newest"))
+            snap.write_snapshot(newest, f"{folder}/newest", batch_id)
+        finally:
+            records.unpersist()
+
+    return (lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(**trigger).start())
+
+
+def late_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """All sales that ``start_late_sales`` has set aside in ``folder``."""
+    written = [f"{folder}/late/batch_id={b}" for b in snap.snapshot_ids(spark, f"{folder}/late")]
+    return spark.read.schema(LATE_SCHEMA).parquet(*written) if written else spark.createDataFrame([], LATE_SCHEMA)
+
+
 def start_hourly_totals(spark: SparkSession, lines: DataFrame, totals_table: str,
                         checkpoint: str, trigger: dict = DRAIN) -> StreamingQuery:
     """Running sales, units and revenue per store, day and hour of the transaction.
