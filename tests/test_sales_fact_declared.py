@@ -9,6 +9,7 @@ from tidemark.entities import ENTITIES
 from tidemark.operators.bronze import parse_pos_lines
 from tidemark.operators.pos import validated_sales
 from tidemark.plans import declared, gold, pos, streams
+from tidemark.sources.tables import stream_table
 from tidemark.streaming import pos as pos_streams
 from tidemark.streaming import snapshots as snap
 
@@ -68,3 +69,11 @@ def test_widened_table_keeps_old_rows_and_takes_new_columns(spark, odd):
             want.append(tuple(b[c] for c in names) + (None if tier is None else po.json_text(tier),
                                                       r.file_path.rsplit("/", 1)[-1]))
     assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, want))
+
+
+def test_table_of_many_files_is_one_micro_batch(spark, tmp_path):
+    spark.range(40).repartition(5).write.parquet(f"{tmp_path}/t.parquet")
+    sizes = []
+    (stream_table(spark, str(tmp_path), "t", "id long").writeStream.option("checkpointLocation", f"{tmp_path}/c")
+     .foreachBatch(lambda batch, _: sizes.append(batch.count())).trigger(availableNow=True).start().awaitTermination())
+    assert sizes == [40]
