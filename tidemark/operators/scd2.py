@@ -55,6 +55,13 @@ def history_from_states(folded: DataFrame, spec: EntitySpec,
                            F.col("_next_ts").alias("effective_to"))
 
 
+def initial_versions(unchanged: DataFrame, spec: EntitySpec, initial_time: str = INITIAL_LOAD_TIME) -> DataFrame:
+    """The only version of keys that have had no event but their initial load."""
+    return unchanged.select(*spec.dimension_columns, F.lit(True).alias("is_active"), F.lit(True).alias("is_current"),
+                            event_time(initial_time).alias("effective_from"),
+                            F.lit(None).cast("timestamp").alias("effective_to"))
+
+
 def refresh_history(history: DataFrame, events: DataFrame, log: DataFrame, spec: EntitySpec) -> DataFrame:
     """A numbered history after ``events`` joined the ``log``.
 

@@ -12,7 +12,7 @@ from tidemark.functions.casts import date_prefix
 from tidemark.operators import cdc, facts, scd2
 from tidemark.operators.calendar import date_dimension as calendar_dimension
 from tidemark.operators.keys import dense_keys
-from tidemark.plans.silver import change_log, live_state
+from tidemark.plans.silver import change_log, live_state, split_log
 from tidemark.session import new_run_dir
 from tidemark.sources.scratch import store
 from tidemark.sources.tables import read_table
@@ -29,7 +29,9 @@ def date_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 def entity_versions(spark: SparkSession, root: str, spec: EntitySpec) -> DataFrame:
     """The type-2 versions of an entity, not numbered yet."""
-    return scd2.history_from_states(cdc.fold_changes(change_log(spark, root, spec), spec), spec)
+    unchanged, events = split_log(spark, root, spec)
+    return scd2.initial_versions(unchanged, spec).unionByName(
+        scd2.history_from_states(cdc.fold_changes(events, spec), spec))
 
 
 def dimension_history(spark: SparkSession, root: str, entity: str) -> DataFrame:
