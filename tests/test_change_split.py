@@ -27,6 +27,9 @@ def test_unchanged_keys_skip_the_fold_and_nothing_differs(spark):
     unchanged, events = split_by_change(src, bronze, spec)
     assert sorted(r.category_id for r in unchanged.collect()) == [1, 2, 3]
     log = build_change_log(src, bronze, spec)[0]
+    stored = cdc.split_logged(log, spec)
+    assert sorted(r.category_id for r in stored[0].collect()) == [1, 2, 3]
+    assert rows_multiset(cdc.split_state(stored, spec).collect()) == rows_multiset(cdc.apply_changes(log, spec).collect())
     for quiet, fold in ((cdc.initial_state, cdc.apply_changes), (cdc.initial_lineage, cdc.row_lineage),
                         (scd2.initial_versions, lambda e, s: scd2.history_from_states(cdc.fold_changes(e, s), s))):
         whole = fold(log, spec)

@@ -45,7 +45,7 @@ class SilverTables:
         """Write the tables from the landing tables under ``root``; rejected rows are ``NEW``."""
         log, rejected = change_log_and_quarantine(self.spark, root, self.spec)
         snap.write_snapshot(log, f"{self.folder}/log", LOADED)
-        snap.write_snapshot(cdc.apply_changes(self.log, self.spec), f"{self.folder}/state", LOADED)
+        snap.write_snapshot(cdc.split_state(cdc.split_logged(self.log, self.spec), self.spec), f"{self.folder}/state", LOADED)
         rows = identify_copies(rejected, self.spec).select(
             "*", F.lit("NEW").alias("quarantine_status"), F.lit(None).cast("timestamp").alias("reprocessed_at"))
         snap.write_snapshot(rows, f"{self.folder}/quarantine", LOADED)
