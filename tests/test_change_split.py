@@ -8,6 +8,7 @@ from tidemark.entities import ENTITIES
 from tidemark.operators import cdc, scd2
 from tidemark.operators.bronze import parse_entity_lines
 from tidemark.operators.change_log import build_change_log, split_by_change
+from tidemark.plans import gold, silver
 from tidemark.sources.landing import LINE_SCHEMA
 
 
@@ -42,3 +43,22 @@ def test_only_disputed_keys_can_have_rejected_events(spark):
                                 "category_id long, op string")
     kept = cdc.disputed_events(log, ENTITIES["categories"]).collect()
     assert sorted(r.category_id for r in kept) == [2, 2, 3, 4]
+
+
+def test_a_state_shuffles_its_initial_rows_once(spark, sf001):
+    spec = ENTITIES["order_items"]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        state = silver.current_state(spark, sf001, spec)
+        state.collect()
+        plan = state._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("src_order_items") == 1
+
+
+def test_facts_take_only_business_columns(spark, sf0001):
+    star = gold.Star(spark, sf0001)
+    for entity in ("orders", "order_items"):
+        assert star.live(entity).columns == ENTITIES[entity].column_names

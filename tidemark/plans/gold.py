@@ -89,6 +89,11 @@ def dim_products_history_keys(spark: SparkSession, root: str,
     return keyed.select("product_key", "product_id", "effective_from")
 
 
+def live_values(spark: SparkSession, root: str, entity: str) -> DataFrame:
+    """The business columns of live rows, all that facts take from a state."""
+    return live_state(spark, root, entity).select(*ENTITIES[entity].column_names)
+
+
 class Star:
     """The star schema of one landing root, shared by the facts and reports.
 
@@ -112,8 +117,8 @@ class Star:
 
     def _builder(self, name: str):
         builders = {
-            "live_orders": lambda: live_state(self.spark, self.root, "orders"),
-            "live_order_items": lambda: live_state(self.spark, self.root, "order_items"),
+            "live_orders": lambda: live_values(self.spark, self.root, "orders"),
+            "live_order_items": lambda: live_values(self.spark, self.root, "order_items"),
             "customers": lambda: dim_customers_history(self.spark, self.root),
             "products": lambda: dim_products_history(self.spark, self.root),
             "categories": lambda: dim_categories_history(self.spark, self.root),
