@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import duck_rows, rows_multiset
+from tidemark.functions.json_fields import with_parsed_line
 from tidemark.plans.schemas import LANDING_SCHEMAS_SQL, LINES, landing_schemas
-from tidemark.streaming.schemas import start_schema_ingest, stored_schema
+from tidemark.streaming.schemas import field_counts, start_schema_ingest, stored_schema
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -40,3 +41,10 @@ def test_schema_grows_over_restarts(spark, tmp_path):
         None, '{"id":"2"}', "{broken", None, '{"id":1.5}']
     later = spark.read.parquet(f"{tmp_path}/t/rows/batch_id=1").first()
     assert later.new == "[1]" and len(json.loads(later._rescued_data)) == 1       # id and ID cannot both be columns
+
+
+def test_fields_are_counted_without_sorting_them(spark):
+    lines = spark.createDataFrame([("f", datetime(2024, 1, 1), 1, '{"id": 1}', "x")], f"{LINES}, feed string")
+    plan = field_counts(with_parsed_line(lines), {})._jdf.queryExecution().executedPlan().toString()
+    first_step = [step for step in plan.splitlines() if "Aggregate" in step][-1]
+    assert "HashAggregate" in first_step

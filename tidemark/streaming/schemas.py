@@ -33,9 +33,12 @@ def field_counts(parsed: DataFrame, hints: dict[str, str]) -> DataFrame:
                             F.explode(jf.OBJ).alias("column_name", "value"))
               .withColumn("data_type", data_type))
     filled = ~F.is_variant_null("value")
-    return fields.groupBy("feed", "column_name", "data_type").agg(
-        F.min("first").alias("first"), F.count_if(filled).alias("filled"),
+    # Plain counts per file are kept in a hash table; the first file, which needs sorted rows, is then sought among few.
+    per_file = fields.groupBy("feed", "column_name", "data_type", "first").agg(
+        F.count_if(filled).alias("filled"),
         F.count_if(filled & ~fits(F.col("value"), F.col("data_type"))).alias("rescued"))
+    return per_file.groupBy("feed", "column_name", "data_type").agg(
+        F.min("first").alias("first"), F.sum("filled").alias("filled"), F.sum("rescued").alias("rescued"))
 
 
 def typed_rows(parsed: DataFrame, columns: dict[str, str]) -> DataFrame:
