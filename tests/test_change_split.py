@@ -3,13 +3,17 @@
 import json
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from tests.compare import rows_multiset
 from tidemark.entities import ENTITIES
 from tidemark.operators import cdc, scd2
 from tidemark.operators.bronze import parse_entity_lines
-from tidemark.operators.change_log import build_change_log, split_by_change
+from tidemark.operators.change_log import build_change_log, disputed_log, split_by_change
 from tidemark.plans import gold, silver
+from tidemark.plans.fact_upkeep import FactInputs
 from tidemark.sources.landing import LINE_SCHEMA
+from tidemark.sources.scratch import store
 
 
 def test_unchanged_keys_skip_the_fold_and_nothing_differs(spark):
@@ -62,3 +66,14 @@ def test_facts_take_only_business_columns(spark, sf0001):
     star = gold.Star(spark, sf0001)
     for entity in ("orders", "order_items"):
         assert star.live(entity).columns == ENTITIES[entity].column_names
+
+
+def test_a_log_of_disputed_keys_leaves_out_lone_inserts(spark):
+    spec = ENTITIES["departments"]
+    src = spark.createDataFrame([(1, "A"), (2, "B"), (2, "C"), (3, "D"), (4, "E"), (4, "E"), (None, "F")],
+                                "department_id long, department_name string")
+    lines = [("f", datetime(2026, 1, 1), 1, json.dumps({"department_id": "3", "department_name": "X", "op": "INSERT"}))]
+    bronze = parse_entity_lines(spark.createDataFrame(lines, LINE_SCHEMA), spec)
+    log = disputed_log(src, bronze, spec)
+    whole = build_change_log(src, bronze, spec)[0].where("department_id <> 1").select(*log.columns)
+    assert rows_multiset(log.collect()) == rows_multiset(whole.collect())
