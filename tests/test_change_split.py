@@ -77,3 +77,8 @@ def test_a_log_of_disputed_keys_leaves_out_lone_inserts(spark):
     log = disputed_log(src, bronze, spec)
     whole = build_change_log(src, bronze, spec)[0].where("department_id <> 1").select(*log.columns)
     assert rows_multiset(log.collect()) == rows_multiset(whole.collect())
+
+
+def test_orphans_are_counted_over_stored_ids(spark, sf0001):
+    plan = silver.orphan_report(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "src_order" not in plan and "order_item_quantity" not in plan
