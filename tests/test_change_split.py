@@ -82,3 +82,11 @@ def test_a_log_of_disputed_keys_leaves_out_lone_inserts(spark):
 def test_orphans_are_counted_over_stored_ids(spark, sf0001):
     plan = silver.orphan_report(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "src_order" not in plan and "order_item_quantity" not in plan
+
+
+def test_fact_inputs_keep_no_hashes(spark):
+    spec = ENTITIES["orders"]
+    log = spark.createDataFrame([], "order_id long, order_date date, order_customer_id long, order_status string, op string, "
+                                "is_deleted boolean, record_hash string, file_path string, file_ts timestamp, line_no int, "
+                                "_phase int, _ts timestamp, _path string, _line int")
+    assert FactInputs({"orders": log}, None)["orders"].columns == [*spec.column_names, "is_deleted"]
