@@ -90,3 +90,8 @@ def test_fact_inputs_keep_no_hashes(spark):
                                 "is_deleted boolean, record_hash string, file_path string, file_ts timestamp, line_no int, "
                                 "_phase int, _ts timestamp, _path string, _line int")
     assert FactInputs({"orders": log}, None)["orders"].columns == [*spec.column_names, "is_deleted"]
+
+
+def test_stored_hashes_take_little_space(spark):
+    files = store(spark.range(10).select(F.sha2(F.col("id").cast("string"), 256).alias("h")), "hashes").inputFiles()
+    assert all(f.endswith(".zstd.parquet") for f in files)

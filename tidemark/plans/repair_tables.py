@@ -19,7 +19,7 @@ from tidemark.entities import ENTITIES, EntitySpec
 from tidemark.operators import cdc
 from tidemark.operators.change_log import identify_copies
 from tidemark.operators.repair import close_quarantine, repair, replay_repaired
-from tidemark.plans.silver import change_log_and_quarantine
+from tidemark.plans.silver import change_log_and_quarantine, current_state
 from tidemark.session import new_run_dir
 from tidemark.streaming import snapshots as snap
 
@@ -45,7 +45,8 @@ class SilverTables:
         """Write the tables from the landing tables under ``root``; rejected rows are ``NEW``."""
         log, rejected = change_log_and_quarantine(self.spark, root, self.spec)
         snap.write_snapshot(log, f"{self.folder}/log", LOADED)
-        snap.write_snapshot(cdc.split_state(cdc.split_logged(self.log, self.spec), self.spec), f"{self.folder}/state", LOADED)
+        # From the source rows, which are far narrower to shuffle than their events in the log.
+        snap.write_snapshot(current_state(self.spark, root, self.spec), f"{self.folder}/state", LOADED)
         rows = identify_copies(rejected, self.spec).select(
             "*", F.lit("NEW").alias("quarantine_status"), F.lit(None).cast("timestamp").alias("reprocessed_at"))
         snap.write_snapshot(rows, f"{self.folder}/quarantine", LOADED)
