@@ -1,5 +1,7 @@
 """State lineage and repair on written tables, against the sequential model applied event by event."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,3 +94,31 @@ def test_every_rejected_row_is_closed_once_and_a_second_repair_changes_nothing(s
     first = everything()
     tables.repair()
     assert everything() == first
+
+
+def test_few_repaired_keys_are_found_without_shuffling_the_log(spark, tmp_path):
+    spec, root, at = ENTITIES["orders"], str(tmp_path), dt.datetime(2026, 1, 2)
+    spark.range(5000).select(F.col("id").alias("order_id"), F.lit("2025-01-01 00:00:00.0").alias("order_date"),
+                             F.col("id").alias("order_customer_id"), F.lit("CLOSED").alias("order_status")) \
+        .write.parquet(f"{root}/src_orders.parquet")
+    # Made up: its unknown field sends the line to the quarantine, from which it can be repaired.
+    line = ('{"order_id":7,"order_date":"2025-01-01 00:00:00.0","order_customer_id":7,"order_status":"PENDING",'
+            '"note":"x","op":"UPDATE"}')
+    spark.createDataFrame([("orders", "landing/changes/orders/a.json", at, 1, line)],
+                          "feed string, file_path string, file_ts timestamp, line_no int, line string") \
+        .write.parquet(f"{root}/entity_changes.parquet")
+    tables = repair_tables.SilverTables(spark, f"{root}/silver", spec)
+    tables.load(root)
+    tables.repair()
+
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "4KB")        # more than the one repaired key, less than the keys of the log
+    try:
+        replayed = tables.replayed()
+        joins = [step for step in replayed._jdf.queryExecution().executedPlan().toString().split("\n")
+                 if "LeftSemi" in step]
+        assert joins and all("BroadcastHashJoin" in step for step in joins)
+        assert [(r.entity_key, r.outcome) for r in replayed.collect()] == [(7, "APPLIED")]
+    finally:
+        spark.conf.set(threshold, before)

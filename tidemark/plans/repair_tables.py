@@ -21,6 +21,7 @@ from tidemark.operators.change_log import identify_copies
 from tidemark.operators.repair import close_quarantine, repair, replay_repaired
 from tidemark.plans.silver import change_log_and_quarantine, current_state
 from tidemark.session import new_run_dir
+from tidemark.sources.scratch import store
 from tidemark.streaming import snapshots as snap
 
 LOADED = 0          # batch of the load; repairs follow it
@@ -62,7 +63,8 @@ class SilverTables:
         events = replay_repaired(outcome, log)
         snap.write_snapshot(events.select(*[c for c in log.columns if c in events.columns]),
                             f"{self.folder}/log", batch)
-        repaired = self.log.where(F.col("batch_id") == batch)
+        # Stored, the few repaired keys are known to be few, and the log and the state are not shuffled to find them.
+        repaired = store(self.log.where(F.col("batch_id") == batch).select(self.spec.key).distinct(), "repaired_keys")
         snap.write_snapshot(cdc.refold(self.newest("state", batch), repaired, self.log, self.spec),
                             f"{self.folder}/state", batch)
         snap.write_snapshot(close_quarantine(quarantine, outcome), f"{self.folder}/quarantine", batch)
@@ -71,8 +73,8 @@ class SilverTables:
         """What each repaired event did to the state: ``APPLIED``, or why it changed nothing."""
         key = self.spec.key
         log = self.log
-        repaired = log.where(F.col("batch_id") > LOADED)
-        touched = log.join(repaired.select(key).distinct(), key, "left_semi")
+        repaired = store(log.where(F.col("batch_id") > LOADED).select(key).distinct(), "repaired_keys")
+        touched = log.join(repaired, key, "left_semi")
         events = cdc.mark_repeated_deletes(cdc.annotate_actions(touched, self.spec), self.spec)
         action = F.col("action")
         return events.where(F.col("batch_id") > LOADED).select(
