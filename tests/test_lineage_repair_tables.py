@@ -1,11 +1,13 @@
 """State lineage and repair on written tables, against the sequential model applied event by event."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import pyoracle as po
+from tests.compare import rows_multiset
 from tidemark.entities import ENTITIES
 from tidemark.operators import cdc
 from tidemark.operators.change_log import ORDER_COLS
@@ -122,3 +124,35 @@ def test_few_repaired_keys_are_found_without_shuffling_the_log(spark, tmp_path):
         assert [(r.entity_key, r.outcome) for r in replayed.collect()] == [(7, "APPLIED")]
     finally:
         spark.conf.set(threshold, before)
+
+
+def write_odd_departments(spark, root):
+    """Made-up departments with repeated, empty and unnamed ids, and change lines of which some can be repaired."""
+    spark.createDataFrame([(1, "A"), (1, "A"), (2, "B"), (2, "C"), (None, "D"), (3, None), (4, "E")],
+                          "department_id long, department_name string").write.parquet(f"{root}/src_departments.parquet")
+    # The unknown field sends a line to the quarantine.
+    changes = [("a", 1, 1, "F", "UPDATE", True), ("a", 1, 1, "F", "UPDATE", True), ("a", 2, None, "G", "INSERT", True),
+               ("b", 1, 2, None, "DELETE", True), ("b", 2, 9, "H", "UPDATE", True), ("b", 3, 1, "I", "UPDATE", False),
+               ("b", 4, 4, "J", "UPDATE", False)]
+    rows = [("departments", f"landing/changes/departments/{file}.json", dt.datetime(2026, 1, 2), n,
+             json.dumps({"department_id": key, "department_name": name, "op": op} | ({"note": "x"} if drifted else {})))
+            for file, n, key, name, op, drifted in changes]
+    spark.createDataFrame(rows, "feed string, file_path string, file_ts timestamp, line_no int, line string") \
+        .write.parquet(f"{root}/entity_changes.parquet")
+
+
+def test_replays_are_told_without_reading_the_log_again(spark, tmp_path):
+    root, spec = str(tmp_path), ENTITIES["departments"]
+    write_odd_departments(spark, root)
+    tables = repair_tables.SilverTables(spark, f"{root}/silver", spec)
+    tables.load(root)
+    tables.repair()
+    replayed = tables.replayed()
+    assert not [f for f in replayed.inputFiles() if "/departments/log/" in f]
+    told = rows_multiset(replayed.select("entity_key", "op", "outcome").collect())
+    assert told == {(1, "UPDATE", "APPLIED"): 1, (2, "DELETE", "APPLIED"): 1, (9, "UPDATE", "UNKNOWN_KEY"): 1}
+    # The same from the whole log, and after another repair, which finds nothing to do.
+    whole = repair_tables.SilverTables(spark, f"{root}/silver", spec).replayed()
+    assert rows_multiset(whole.collect()) == rows_multiset(replayed.collect())
+    tables.repair()
+    assert rows_multiset(tables.replayed().collect()) == rows_multiset(replayed.collect())

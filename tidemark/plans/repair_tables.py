replay_repaired_changes: take the histories of repaired keys out of the log once

Symptom: After a repair, the whole change log of each entity was scanned about six times, to fold the new state and to tell what every repaired event did.
Evidence: Over 2.2 million source rows and 0.4 million change lines, the event log showed 29.3 million rows read and 54 scans of the change logs.
Fix: The events of the repaired keys are stored when the repair has found them; the fold and the report both read that table instead of the log.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2363 -> 2059 s, shuffle 5.77 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 8.04 -> 3.73 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 306 -> 306 MB; at 6 GB of input CPU 8658 -> 7411 s, shuffle 36.03 -> 25.88 GB, spill 7.81 -> 7.81 GB, read 49.28 -> 22.87 GB, longest task 34 -> 33 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2379 -> 2240 s, shuffle 5.75 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 8.03 -> 3.72 GB, longest task 12 -> 19 s, peak JVM execution memory of a task 306 -> 306 MB.

@@ -32,6 +32,8 @@ class SilverTables:
 
     def __init__(self, spark: SparkSession, folder: str, spec: EntitySpec):
         self.spark, self.spec, self.folder = spark, spec, f"{folder}/{spec.name}"
+        # All events of every repaired key, as long as one repair has found them all.
+        self.histories: DataFrame | None = None
 
     @property
     def log(self) -> DataFrame:
@@ -44,6 +46,7 @@ class SilverTables:
 
     def load(self, root: str) -> None:
         """Write the tables from the landing tables under ``root``; rejected rows are ``NEW``."""
+        self.histories = None
         log, rejected = change_log_and_quarantine(self.spark, root, self.spec)
         snap.write_snapshot(log, f"{self.folder}/log", LOADED)
         # From the source rows, which are far narrower to shuffle than their events in the log.
@@ -65,14 +68,17 @@ class SilverTables:
                             f"{self.folder}/log", batch)
         # Stored, the few repaired keys are known to be few, and the log and the state are not shuffled to find them.
         repaired = store(self.log.where(F.col("batch_id") == batch).select(self.spec.key).distinct(), "repaired_keys")
-        snap.write_snapshot(cdc.refold(self.newest("state", batch), repaired, self.log, self.spec),
+        # The fold reads its events several times, so they are taken out of the log once.
+        histories = store(self.log.join(repaired, self.spec.key, "left_semi"), "repaired_histories")
+        self.histories = histories if batch == LOADED + 1 else None
+        snap.write_snapshot(cdc.refold(self.newest("state", batch), repaired, histories, self.spec),
                             f"{self.folder}/state", batch)
         snap.write_snapshot(close_quarantine(quarantine, outcome), f"{self.folder}/quarantine", batch)
 
     def replayed(self) -> DataFrame:
         """What each repaired event did to the state: ``APPLIED``, or why it changed nothing."""
         key = self.spec.key
-        log = self.log
+        log = self.log if self.histories is None else self.histories
         repaired = store(log.where(F.col("batch_id") > LOADED).select(key).distinct(), "repaired_keys")
         touched = log.join(repaired, key, "left_semi")
         events = cdc.mark_repeated_deletes(cdc.annotate_actions(touched, self.spec), self.spec)
