@@ -11,7 +11,7 @@ from tests.compare import rows_multiset
 from tidemark.entities import ENTITIES
 from tidemark.operators import cdc
 from tidemark.operators.change_log import ORDER_COLS
-from tidemark.plans import repair_tables, silver
+from tidemark.plans import ingest, repair_tables, silver
 
 
 def _stepwise(log, spec):
@@ -156,3 +156,18 @@ def test_replays_are_told_without_reading_the_log_again(spark, tmp_path):
     assert rows_multiset(whole.collect()) == rows_multiset(replayed.collect())
     tables.repair()
     assert rows_multiset(tables.replayed().collect()) == rows_multiset(replayed.collect())
+
+
+def test_change_lines_are_parsed_once_for_log_state_and_quarantine(spark, tmp_path, monkeypatch):
+    root, parsed = str(tmp_path), []
+    write_odd_departments(spark, root)
+    parse = ingest.parse_entity_lines
+    monkeypatch.setattr(ingest, "parse_entity_lines", lambda lines, spec: parsed.append(spec.name) or parse(lines, spec))
+    tables = repair_tables.SilverTables(spark, f"{root}/silver", ENTITIES["departments"])
+    tables.load(root)
+    tables.repair()
+    assert parsed == ["departments"]
+    closed = tables.newest("quarantine").select("department_id", "line_no", "quarantine_status")
+    # Both copies of a repeated line are fixed; source rows and the line without an id cannot be.
+    assert rows_multiset(closed.collect()) == {(1, 1, "FIXED"): 2, (2, 1, "FIXED"): 1, (9, 2, "FIXED"): 1,
+                                               (None, 2, "INVALID"): 1, (None, None, "INVALID"): 1, (3, None, "INVALID"): 1}

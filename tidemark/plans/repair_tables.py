@@ -19,6 +19,7 @@ from tidemark.entities import ENTITIES, EntitySpec
 from tidemark.operators import cdc
 from tidemark.operators.change_log import identify_copies
 from tidemark.operators.repair import close_quarantine, repair, replay_repaired
+from tidemark.plans.ingest import entity_bronze
 from tidemark.plans.silver import change_log_and_quarantine, current_state
 from tidemark.session import new_run_dir
 from tidemark.sources.scratch import store
@@ -47,10 +48,12 @@ class SilverTables:
     def load(self, root: str) -> None:
         """Write the tables from the landing tables under ``root``; rejected rows are ``NEW``."""
         self.histories = None
-        log, rejected = change_log_and_quarantine(self.spark, root, self.spec)
+        # Log, state and quarantine all start from the change lines, which are slow to parse.
+        bronze = store(entity_bronze(self.spark, root, self.spec), "bronze")
+        log, rejected = change_log_and_quarantine(self.spark, root, self.spec, bronze)
         snap.write_snapshot(log, f"{self.folder}/log", LOADED)
         # From the source rows, which are far narrower to shuffle than their events in the log.
-        snap.write_snapshot(current_state(self.spark, root, self.spec), f"{self.folder}/state", LOADED)
+        snap.write_snapshot(current_state(self.spark, root, self.spec, bronze), f"{self.folder}/state", LOADED)
         rows = identify_copies(rejected, self.spec).select(
             "*", F.lit("NEW").alias("quarantine_status"), F.lit(None).cast("timestamp").alias("reprocessed_at"))
         snap.write_snapshot(rows, f"{self.folder}/quarantine", LOADED)
@@ -62,8 +65,10 @@ class SilverTables:
         quarantine = self.newest("quarantine")
         open_lines = quarantine.where((F.col("quarantine_status") == "NEW") & (F.col("_phase") == 1))
         outcome = repair(open_lines.drop("quarantine_status", "reprocessed_at"), self.spec)
+        # Rows that cannot be recovered need no outcome of their own: whatever is not fixed is closed as invalid.
+        fixed = store(outcome.where(F.col("quarantine_status") == "FIXED"), "fixed")
         log = self.log.where(F.col("batch_id") < batch).drop("batch_id")
-        events = replay_repaired(outcome, log)
+        events = replay_repaired(fixed, log)
         snap.write_snapshot(events.select(*[c for c in log.columns if c in events.columns]),
                             f"{self.folder}/log", batch)
         # Stored, the few repaired keys are known to be few, and the log and the state are not shuffled to find them.
@@ -73,7 +78,7 @@ class SilverTables:
         self.histories = histories if batch == LOADED + 1 else None
         snap.write_snapshot(cdc.refold(self.newest("state", batch), repaired, histories, self.spec),
                             f"{self.folder}/state", batch)
-        snap.write_snapshot(close_quarantine(quarantine, outcome), f"{self.folder}/quarantine", batch)
+        snap.write_snapshot(close_quarantine(quarantine, fixed), f"{self.folder}/quarantine", batch)
 
     def replayed(self) -> DataFrame:
         """What each repaired event did to the state: ``APPLIED``, or why it changed nothing."""
