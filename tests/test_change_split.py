@@ -16,7 +16,7 @@ from tidemark.sources.landing import LINE_SCHEMA
 from tidemark.sources.scratch import store
 
 
-def test_unchanged_keys_skip_the_fold_and_nothing_differs(spark):
+def categories_and_changes(spark):
     spec = ENTITIES["categories"]
     # Keys 1 to 3 never change; 1 is there twice alike, 2 with two names, and one row has no key.
     names = [(1, "A"), (1, "A"), (2, "B"), (2, "C"), (3, "D"), (4, "E"), (5, "F"), (5, "G"), (None, "H"), (6, None)]
@@ -27,8 +27,11 @@ def test_unchanged_keys_skip_the_fold_and_nothing_differs(spark):
     rows = [(f"landing/changes/categories/{n}.json", datetime(2026, 1, 1 + n), 1,
              json.dumps({"category_id": k, "category_department_id": 1, "category_name": name, "op": op}))
             for n, (k, name, op) in enumerate(changes)]
-    bronze = parse_entity_lines(spark.createDataFrame(rows, LINE_SCHEMA), spec)
+    return src, parse_entity_lines(spark.createDataFrame(rows, LINE_SCHEMA), spec), spec
+
 
+def test_unchanged_keys_skip_the_fold_and_nothing_differs(spark):
+    src, bronze, spec = categories_and_changes(spark)
     unchanged, events = split_by_change(src, bronze, spec)
     assert sorted(r.category_id for r in unchanged.collect()) == [1, 2, 3]
     log = build_change_log(src, bronze, spec)[0]
@@ -42,6 +45,32 @@ def test_unchanged_keys_skip_the_fold_and_nothing_differs(spark):
             == rows_multiset(whole.collect())
 
 
+def test_keys_with_few_events_are_shuffled_less_and_nothing_differs(spark, monkeypatch):
+    src, bronze, spec = categories_and_changes(spark)
+    chunked, counted = split_by_change(src, bronze, spec), split_by_change(src, bronze, spec, count_events=True)
+
+    def shuffles(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+    for fold in (cdc.split_state, scd2.split_versions):
+        want, few = fold(chunked, spec), fold(counted, spec)
+        in_chunks = shuffles(want)
+        assert shuffles(few) < in_chunks - 2
+        assert rows_multiset(few.collect()) == rows_multiset(want.collect())
+        with monkeypatch.context() as busy:
+            busy.setattr(cdc, "CHUNK_LINES", 2)     # fewer than the three events of category 4
+            many = fold(counted, spec)
+        assert shuffles(many) == in_chunks
+        assert rows_multiset(many.collect()) == rows_multiset(want.collect())
+
+
+def test_counting_events_of_no_changes(spark):
+    src, bronze, spec = categories_and_changes(spark)
+    unchanged, events = split_by_change(src, bronze.limit(0), spec, count_events=True)
+    assert sorted(r.category_id for r in unchanged.collect()) == [1, 2, 3, 4, 5]
+    assert cdc.apply_changes(events, spec).count() == 0
+
+
 def test_only_disputed_keys_can_have_rejected_events(spark):
     log = spark.createDataFrame([(1, "INSERT"), (2, "INSERT"), (2, "INSERT"), (3, "DELETE"), (4, None)],
                                 "category_id long, op string")

@@ -27,38 +27,38 @@ def date_dimension(spark: SparkSession, root: str) -> DataFrame:
     return calendar_dimension(spark, cover=orders)
 
 
-def entity_versions(spark: SparkSession, root: str, spec: EntitySpec) -> DataFrame:
+def entity_versions(spark: SparkSession, root: str, spec: EntitySpec, count_events: bool = False) -> DataFrame:
     """The type-2 versions of an entity, not numbered yet."""
-    return scd2.split_versions(split_log(spark, root, spec), spec)
+    return scd2.split_versions(split_log(spark, root, spec, count_events=count_events), spec)
 
 
-def dimension_history(spark: SparkSession, root: str, entity: str) -> DataFrame:
+def dimension_history(spark: SparkSession, root: str, entity: str, count_events: bool = False) -> DataFrame:
     """Type-2 history of an entity with a surrogate key per version."""
     spec: EntitySpec = ENTITIES[entity]
     key_col = spec.surrogate_key
-    keyed = dense_keys(entity_versions(spark, root, spec), [spec.key, "effective_from"], key_col)
+    keyed = dense_keys(entity_versions(spark, root, spec, count_events), [spec.key, "effective_from"], key_col)
     return keyed.select(key_col, *spec.dimension_columns, "is_active", "is_current",
                         "effective_from", "effective_to")
 
 
-def dim_departments_history(spark, root):
+def dim_departments_history(spark, root, count_events=False):
     """Type-2 history of departments."""
-    return dimension_history(spark, root, "departments")
+    return dimension_history(spark, root, "departments", count_events)
 
 
-def dim_categories_history(spark, root):
+def dim_categories_history(spark, root, count_events=False):
     """Type-2 history of categories."""
-    return dimension_history(spark, root, "categories")
+    return dimension_history(spark, root, "categories", count_events)
 
 
-def dim_products_history(spark, root):
+def dim_products_history(spark, root, count_events=False):
     """Type-2 history of products."""
-    return dimension_history(spark, root, "products")
+    return dimension_history(spark, root, "products", count_events)
 
 
-def dim_customers_history(spark, root):
+def dim_customers_history(spark, root, count_events=False):
     """Type-2 history of customers (the password is left out)."""
-    return dimension_history(spark, root, "customers")
+    return dimension_history(spark, root, "customers", count_events)
 
 
 def dim_products_from_log(spark: SparkSession, root: str) -> DataFrame:
@@ -89,9 +89,9 @@ def dim_products_history_keys(spark: SparkSession, root: str,
     return keyed.select("product_key", "product_id", "effective_from")
 
 
-def live_values(spark: SparkSession, root: str, entity: str) -> DataFrame:
+def live_values(spark: SparkSession, root: str, entity: str, count_events: bool = False) -> DataFrame:
     """The business columns of live rows, all that facts take from a state."""
-    return live_state(spark, root, entity).select(*ENTITIES[entity].column_names)
+    return live_state(spark, root, entity, count_events).select(*ENTITIES[entity].column_names)
 
 
 class Star:
@@ -104,25 +104,29 @@ class Star:
     Later plans start from those files: they are small, a lost executor
     cannot force a recomputation from the landing tables, and Catalyst sees
     the real size of every dimension when it decides on broadcast joins.
+
+    With ``count_events`` the change lines of each key are counted before they
+    are folded, which saves most of the fold's shuffles unless a key is very busy.
     """
 
     COMPONENTS = ("live_orders", "live_order_items", "customers", "products", "categories",
                   "departments", "calendar")
 
     def __init__(self, spark: SparkSession, root: str, materialize: bool = True,
-                 workers: int = len(COMPONENTS)):
+                 workers: int = len(COMPONENTS), count_events: bool = False):
         self.spark, self.root, self.materialize, self.workers = spark, root, materialize, workers
+        self.count_events = count_events
         self._cache: dict[str, DataFrame] = {}
         self._dir: str | None = None
 
     def _builder(self, name: str):
         builders = {
-            "live_orders": lambda: live_values(self.spark, self.root, "orders"),
-            "live_order_items": lambda: live_values(self.spark, self.root, "order_items"),
-            "customers": lambda: dim_customers_history(self.spark, self.root),
-            "products": lambda: dim_products_history(self.spark, self.root),
-            "categories": lambda: dim_categories_history(self.spark, self.root),
-            "departments": lambda: dim_departments_history(self.spark, self.root),
+            "live_orders": lambda: live_values(self.spark, self.root, "orders", self.count_events),
+            "live_order_items": lambda: live_values(self.spark, self.root, "order_items", self.count_events),
+            "customers": lambda: dim_customers_history(self.spark, self.root, self.count_events),
+            "products": lambda: dim_products_history(self.spark, self.root, self.count_events),
+            "categories": lambda: dim_categories_history(self.spark, self.root, self.count_events),
+            "departments": lambda: dim_departments_history(self.spark, self.root, self.count_events),
             "calendar": lambda: date_dimension(self.spark, self.root),
         }
         return builders[name]
@@ -285,7 +289,7 @@ def daily_department_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_revenue_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Order revenue per calendar month and customer state."""
-    s = Star(spark, root)
+    s = Star(spark, root, count_events=True)
     per_key = s.order_facts.groupBy(
         F.year("order_date").alias("year"), F.month("order_date").alias("month"),
         "customer_key").agg(F.count(F.lit(1)).alias("orders"),
