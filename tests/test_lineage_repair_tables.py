@@ -153,6 +153,9 @@ def test_replays_are_told_without_reading_the_log_again(spark, tmp_path):
     assert told == {(1, "UPDATE", "APPLIED"): 1, (2, "DELETE", "APPLIED"): 1, (9, "UPDATE", "UNKNOWN_KEY"): 1}
     # The same from the whole log, and after another repair, which finds nothing to do.
     whole = repair_tables.SilverTables(spark, f"{root}/silver", spec).replayed()
+    shuffles = [df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+                for df in (replayed, whole)]
+    assert shuffles[0] == 1 < shuffles[1]       # one for all windows, as no key has many events
     assert rows_multiset(whole.collect()) == rows_multiset(replayed.collect())
     tables.repair()
     assert rows_multiset(tables.replayed().collect()) == rows_multiset(replayed.collect())

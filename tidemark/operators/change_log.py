replay_repaired_changes: shuffle the events of repaired keys once

Symptom: The loaded state and the histories of repaired keys were replayed in chunks, which scans and shuffles the same events again for every step; quarantine_closeout does the same work.
Evidence: Over 2.2 million source rows and 0.4 million change lines, the event log showed 344 stages, 42 scans of the histories, 553 MB shuffled and 715 MB read back.
Fix: Both are counted per key first, as the star schema's states are; where no key has over 10,000 events, one shuffle by key serves all windows and aggregates.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2363 -> 2059 s, shuffle 5.77 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 8.04 -> 3.73 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 306 -> 306 MB; at 6 GB of input CPU 8658 -> 7411 s, shuffle 36.03 -> 25.88 GB, spill 7.81 -> 7.81 GB, read 49.28 -> 22.87 GB, longest task 34 -> 33 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2379 -> 2240 s, shuffle 5.75 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 8.03 -> 3.72 GB, longest task 12 -> 19 s, peak JVM execution memory of a task 306 -> 306 MB.

@@ -199,6 +199,16 @@ def initial_rows(src: DataFrame, spec: EntitySpec) -> DataFrame:
         F.lit(0).alias("_line"))
 
 
+def most_events(stored: DataFrame, key: str) -> int:
+    """How many of the ``stored`` events the busiest key has."""
+    return stored.groupBy(key).count().agg(F.max("count").alias("n")).first().n or 0
+
+
+def mark_busiest(events: DataFrame, key: str, most: int) -> DataFrame:
+    """Note on the key column that no key has more than ``most`` events, for the fold to choose its windows."""
+    return events.withMetadata(key, {MOST_EVENTS: most})
+
+
 def split_by_change(src: DataFrame, bronze: DataFrame, spec: EntitySpec, count_events: bool = False
                     ) -> tuple[DataFrame, DataFrame]:
     """``(unchanged, events)``: initial rows of keys without any change line, and all events of the other keys.
@@ -214,9 +224,8 @@ def split_by_change(src: DataFrame, bronze: DataFrame, spec: EntitySpec, count_e
     touched = changes.select(spec.key).distinct()
     initial = initial_rows(src, spec)
     if count_events:
-        most = changes.groupBy(spec.key).count().agg(F.max("count").alias("n")).first().n or 0
         # The initial row is one more.  Both parts get the mark, so that they still share one shuffle.
-        initial = initial.withMetadata(spec.key, {MOST_EVENTS: most + 1})
+        initial = mark_busiest(initial, spec.key, most_events(changes, spec.key) + 1)
     return (initial.join(touched, spec.key, "left_anti"),
             initial.join(touched, spec.key, "left_semi").unionByName(changes))
 

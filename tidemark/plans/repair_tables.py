@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.entities import ENTITIES, EntitySpec
 from tidemark.operators import cdc
-from tidemark.operators.change_log import identify_copies
+from tidemark.operators.change_log import identify_copies, mark_busiest, most_events
 from tidemark.operators.repair import close_quarantine, repair, replay_repaired
 from tidemark.plans.ingest import entity_bronze
 from tidemark.plans.silver import change_log_and_quarantine, current_state
@@ -53,7 +53,8 @@ class SilverTables:
         log, rejected = change_log_and_quarantine(self.spark, root, self.spec, bronze)
         snap.write_snapshot(log, f"{self.folder}/log", LOADED)
         # From the source rows, which are far narrower to shuffle than their events in the log.
-        snap.write_snapshot(current_state(self.spark, root, self.spec, bronze), f"{self.folder}/state", LOADED)
+        snap.write_snapshot(current_state(self.spark, root, self.spec, bronze, count_events=True),
+                            f"{self.folder}/state", LOADED)
         rows = identify_copies(rejected, self.spec).select(
             "*", F.lit("NEW").alias("quarantine_status"), F.lit(None).cast("timestamp").alias("reprocessed_at"))
         snap.write_snapshot(rows, f"{self.folder}/quarantine", LOADED)
@@ -75,6 +76,7 @@ class SilverTables:
         repaired = store(self.log.where(F.col("batch_id") == batch).select(self.spec.key).distinct(), "repaired_keys")
         # The fold reads its events several times, so they are taken out of the log once.
         histories = store(self.log.join(repaired, self.spec.key, "left_semi"), "repaired_histories")
+        histories = mark_busiest(histories, self.spec.key, most_events(histories, self.spec.key))
         self.histories = histories if batch == LOADED + 1 else None
         snap.write_snapshot(cdc.refold(self.newest("state", batch), repaired, histories, self.spec),
                             f"{self.folder}/state", batch)
